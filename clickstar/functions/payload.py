@@ -15,7 +15,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,33 +98,56 @@ def _array_size(text: Column) -> Column:
     return F.size(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
 
 
-def reject_reason(value: Column | str) -> Column:
-    """'null_value', 'not_utf8', 'not_json' or 'not_object' for a message value, NULL when the
-    value is one JSON object (surrounding white space allowed, repeated member names allowed)."""
+_ACCEPTED = "accepted"
+_UNDECIDED = "undecided"
+
+
+def precheck(value: Column | str) -> Column:
+    """JVM-side verdict: a reject reason, 'accepted', or 'undecided' for the rare payloads the
+    strict parser refuses but that may still be valid JSON (repeated member names)."""
     value = _as_col(value)
     text = value.cast("string")
-    utf8 = F.is_valid_utf8(text)
     one_value = ((_array_size(F.concat(F.lit("["), text, F.lit("]"))) == 1)
                  & (_array_size(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
-    fast = value.isNull() | ~utf8 | F.coalesce(one_value, F.lit(False))
-    fast_reason = (
+    return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(~utf8, F.lit(NOT_UTF8))
-        .when(text.rlike(r"^[ \t\r\n]*\{"), F.lit(None).cast("string"))
-        .otherwise(F.lit(NOT_OBJECT))
+        .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
+        .when(F.coalesce(one_value, F.lit(False)),
+              F.when(text.rlike(r"^[ \t\r\n]*\{"), F.lit(_ACCEPTED)).otherwise(F.lit(NOT_OBJECT)))
+        .otherwise(F.lit(_UNDECIDED))
     )
-    rare = _classify_rare(F.when(~fast, value))
-    return F.when(fast, fast_reason).otherwise(rare)
 
 
-def decode_event(value: Column | str, reason: Column | str) -> Column:
-    """The 32-field event struct of an accepted payload; a struct of NULLs otherwise.
+def with_reject_reason(df: DataFrame, value: str = "value", name: str = "reject_reason") -> DataFrame:
+    """Adds ``name``: 'null_value', 'not_utf8', 'not_json' or 'not_object', or NULL when the value
+    is one JSON object (surrounding white space and repeated member names allowed).
+
+    Both steps are generator outputs: each is computed once per row, and a later filter on the
+    reason is never pushed below them (where it would run the checks a second time).
+    """
+    checked = df.select("*", F.inline(F.array(F.struct(precheck(F.col(value)).alias("_pre")))))
+    pre = F.col("_pre")
+    rare = _classify_rare(F.when(pre == _UNDECIDED, F.col(value)))
+    reason = (F.when(pre == _ACCEPTED, F.lit(None).cast("string"))
+              .when(pre == _UNDECIDED, rare).otherwise(pre))
+    return checked.select(*[F.col(f"`{c}`") for c in df.columns],
+                          F.inline(F.array(F.struct(reason.alias(name)))))
+
+
+def event_schema(fields: list[str] | None = None) -> T.StructType:
+    """The event schema, or just the named fields of it, in record order."""
+    if not fields:
+        return EVENT_SCHEMA
+    wanted = set(fields)
+    return T.StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted])
+
+
+def decoded_struct(value: Column | str, reason: Column | str, fields: list[str] | None = None) -> Column:
+    """The event struct (all fields, or ``fields``) of an accepted payload; NULL otherwise.
 
     Each field takes the member with exactly its name. A STRING field keeps a string's value or
     the compact JSON text of any other value; BOOLEAN and INT fields take only a JSON value of
     that type, and a mismatch nulls just that field.
     """
     value, reason = _as_col(value), _as_col(reason)
-    parsed = F.from_json(value.cast("string"), EVENT_SCHEMA)
-    empty = F.struct(*[F.lit(None).cast(dtype).alias(name) for name, dtype in EVENT_FIELDS])
-    return F.when(reason.isNull() & parsed.isNotNull(), parsed).otherwise(empty)
+    return F.when(reason.isNull(), F.from_json(value.cast("string"), event_schema(fields)))

@@ -65,12 +65,14 @@ def agent_families(df: DataFrame, rules: dict[str, list[tuple[str, str]]],
 def with_agent_families(df: DataFrame, rules: dict[str, list[tuple[str, str]]],
                         agent_col: str = "user_agent",
                         broadcast_agents: int = DEFAULT_BROADCAST_AGENTS,
-                        per_row: bool = False) -> DataFrame:
+                        per_row: bool = True) -> DataFrame:
     """Adds os_name, os_id, browser_name and browser_id to every row of ``df``.
 
-    With ``per_row`` the rule chain runs on each row (no join; best for small batches). Otherwise
-    each distinct agent is classified once and joined back: by broadcast when the distinct count
-    is within ``broadcast_agents``, else by a shuffle join that AQE splits on skewed agents.
+    With ``per_row`` (the default) the compiled rule chain runs on each row: no extra pass over
+    the events, no shuffle and no join, at the cost of a few regex searches per event, small next
+    to decoding the event. Otherwise each distinct agent is classified once and joined back: by
+    broadcast when the distinct count is within ``broadcast_agents``, else by a shuffle join that
+    AQE splits on skewed agents; this pays off only when the input is already cached.
     """
     if per_row:
         out = classify_agents(df, rules, agent_col)

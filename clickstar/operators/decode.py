@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.functions.payload import EVENT_FIELD_NAMES, decode_event, reject_reason
+from clickstar.functions import payload
 
 KEY_COLUMNS = ["topic", "partition", "offset"]
 
 
 def with_reject_reason(messages: DataFrame) -> DataFrame:
     """Adds ``reject_reason`` (NULL for an accepted JSON object) to message envelopes."""
-    return messages.withColumn("reject_reason", reject_reason(F.col("value")))
+    return payload.with_reject_reason(messages, "value", "reject_reason")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """topic, partition, offset and reject_reason for every message."""
-    return with_reject_reason(messages).select(*KEY_COLUMNS, "reject_reason")
+    return with_reject_reason(messages.select(*KEY_COLUMNS, "value")).select(*KEY_COLUMNS, "reject_reason")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages an archive refuses, with the reason and the original bytes."""
-    return (with_reject_reason(messages)
+    return (with_reject_reason(messages.select(*KEY_COLUMNS, "value"))
             .where(F.col("reject_reason").isNotNull())
             .select(*KEY_COLUMNS, "reject_reason", "value"))
 
@@ -30,8 +30,16 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
                     fields: list[str] | None = None) -> DataFrame:
     """One row per message: topic, partition, offset, any ``keep`` envelope columns, then the
-    event fields (all 32 by default, or just ``fields``). Bad messages give all-NULL fields."""
-    fields = fields or EVENT_FIELD_NAMES
-    event = decode_event(F.col("value"), reject_reason(F.col("value")))
-    return messages.select(*KEY_COLUMNS, *keep, event.alias("e")).select(
-        *KEY_COLUMNS, *keep, *[F.col("e").getField(name).alias(name) for name in fields])
+    event fields (all 32 by default, or just ``fields``, in record order as given). Bad messages
+    give all-NULL fields.
+
+    The decoded record comes out of a generator, so it is parsed once per row and filters on
+    its fields stay above the parse.
+    """
+    names = fields or payload.EVENT_FIELD_NAMES
+    inputs = [*KEY_COLUMNS, *[c for c in keep if c not in KEY_COLUMNS], "value"]
+    checked = with_reject_reason(messages.select(*dict.fromkeys(inputs)))
+    event = payload.decoded_struct(F.col("value"), F.col("reject_reason"), names)
+    out = checked.select(*KEY_COLUMNS, *[c for c in keep if c not in KEY_COLUMNS],
+                         F.inline(F.array(event)))
+    return out.select(*KEY_COLUMNS, *[c for c in keep if c not in KEY_COLUMNS], *names)

@@ -18,5 +18,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "event_messages") -> DataFrame:
-    """Message envelopes (topic, partition, offset, value, timestamp) at rest."""
-    return read_table(spark, folder, name).select(*MESSAGE_COLUMNS)
+    """Message envelopes (topic, partition, offset, value, timestamp) at rest, spread over at
+    least the default parallelism (decoding is CPU-bound)."""
+    return spread(read_table(spark, folder, name).select(*MESSAGE_COLUMNS))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the default parallelism).
+
+    A large input already scans into many splits and passes through untouched; only an input of
+    a few Parquet row groups is spread round-robin, so CPU-heavy decoding uses every core.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

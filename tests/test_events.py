@@ -11,8 +11,16 @@ from clickstar.plans import reports as PR
 from tests import event_model as model
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    import os
+    from tests.conftest import data_root
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def world(sf001):
+def world(folder):
+    sf001 = folder
     messages = pq.read_table(f"{sf001}/event_messages.parquet").to_pylist()
     ranges = model.Ranges(pq.read_table(f"{sf001}/ip_ranges.parquet").to_pylist())
     rules = model.Rules(pq.read_table(f"{sf001}/ua_rules.parquet").to_pylist())
@@ -27,13 +35,13 @@ def key(r):
     return (r["topic"], r["partition"], r["offset"])
 
 
-def test_payload_validation(spark, sf001, world):
-    got = {key(r): r.reject_reason for r in PE.payload_validation(spark, sf001).collect()}
+def test_payload_validation(spark, folder, world):
+    got = {key(r): r.reject_reason for r in PE.payload_validation(spark, folder).collect()}
     assert got == {key(r): r["reason"] for r in world}
 
 
-def test_event_decode(spark, sf001, world):
-    got = {key(r): r.asDict() for r in PE.event_decode(spark, sf001).collect()}
+def test_event_decode(spark, folder, world):
+    got = {key(r): r.asDict() for r in PE.event_decode(spark, folder).collect()}
     assert len(got) == len(world)
     for r in world:
         g = got[key(r)]
@@ -41,42 +49,42 @@ def test_event_decode(spark, sf001, world):
             assert g[name] == r[name], (key(r), name, g[name], r[name])
 
 
-def test_ip_geolocation(spark, sf001, world):
-    got = {r.ip: (r.country, r.region, r.city, r.location_id) for r in PE.ip_geolocation(spark, sf001).collect()}
+def test_ip_geolocation(spark, folder, world):
+    got = {r.ip: (r.country, r.region, r.city, r.location_id) for r in PE.ip_geolocation(spark, folder).collect()}
     want = {r["ip"]: (r["x"]["country"], r["x"]["region"], r["x"]["city"], r["x"]["location_id"])
             for r in world if r["ip"] is not None}
     assert got == want
 
 
-def test_agent_families(spark, sf001, world):
-    got = {r.user_agent: (r.os_name, r.browser_name) for r in PE.agent_families(spark, sf001).collect()}
+def test_agent_families(spark, folder, world):
+    got = {r.user_agent: (r.os_name, r.browser_name) for r in PE.agent_families(spark, folder).collect()}
     want = {r["user_agent"]: (r["x"]["os_name"], r["x"]["browser_name"]) for r in world if r["user_agent"] is not None}
     assert got == want
 
 
-def test_small_dimensions(spark, sf001, world):
+def test_small_dimensions(spark, folder, world):
     xs = [r["x"] for r in world]
     stores = {(x["store_id"], x["store_name"]) for x in xs if x["store_id"] is not None}
-    assert {(r.store_id, r.store_name) for r in PE.load_dim_store(spark, sf001).collect()} == stores
+    assert {(r.store_id, r.store_name) for r in PE.load_dim_store(spark, folder).collect()} == stores
     refs = {(x["referrer_id"], x["referrer_name"]) for x in xs}
-    assert {(r.referrer_id, r.referrer_name) for r in PE.load_dim_referrer(spark, sf001).collect()} == refs
+    assert {(r.referrer_id, r.referrer_name) for r in PE.load_dim_referrer(spark, folder).collect()} == refs
     locs = {x["location_id"]: (x["city"], x["region"], x["country"]) for x in xs}
-    got = {r.location_id: (r.city, r.region, r.country) for r in PE.load_dim_location(spark, sf001).collect()}
+    got = {r.location_id: (r.city, r.region, r.country) for r in PE.load_dim_location(spark, folder).collect()}
     assert got == locs
-    assert {(r.os_id, r.os_name) for r in PE.load_dim_os(spark, sf001).collect()} == \
+    assert {(r.os_id, r.os_name) for r in PE.load_dim_os(spark, folder).collect()} == \
         {(x["os_id"], x["os_name"]) for x in xs}
-    assert {(r.browser_id, r.browser_name) for r in PE.load_dim_browser(spark, sf001).collect()} == \
+    assert {(r.browser_id, r.browser_name) for r in PE.load_dim_browser(spark, folder).collect()} == \
         {(x["browser_id"], x["browser_name"]) for x in xs}
 
 
-def test_dim_time(spark, sf001, world):
+def test_dim_time(spark, folder, world):
     want = {}
     for r in world:
         x = r["x"]
         cur = want.setdefault(x["time_id"], [None, x])
         if x["event_ts"] is not None and (cur[0] is None or x["event_ts"] < cur[0]):
             cur[0] = x["event_ts"]
-    got = {r.time_id: r for r in PE.load_dim_time(spark, sf001).collect()}
+    got = {r.time_id: r for r in PE.load_dim_time(spark, folder).collect()}
     assert set(got) == set(want)
     for tid, (first, x) in want.items():
         g = got[tid]
@@ -98,10 +106,10 @@ def expected_products(world):
     return out
 
 
-def test_dim_product(spark, sf001, world):
-    got = {r.product_id: r.product_name for r in PE.load_dim_product(spark, sf001).collect()}
+def test_dim_product(spark, folder, world):
+    got = {r.product_id: r.product_name for r in PE.load_dim_product(spark, folder).collect()}
     assert got == expected_products(world)
-    back = {r.product_id: r.product_name for r in PE.backfill_dim_product(spark, sf001).collect()}
+    back = {r.product_id: r.product_name for r in PE.backfill_dim_product(spark, folder).collect()}
     assert back == got
 
 
@@ -109,46 +117,46 @@ def facts(world):
     return [r["x"] for r in model.first_copies(world)]
 
 
-def test_fact_event(spark, sf001, world):
+def test_fact_event(spark, folder, world):
     want = {x["event_id"]: (x["time_id"], x["product_id"], x["store_id"], x["location_id"], x["referrer_id"],
                             x["browser_id"], x["os_id"], x["collection"]) for x in facts(world)}
     got = {r.event_id: (r.time_id, r.product_id, r.store_id, r.location_id, r.referrer_id, r.browser_id,
-                        r.os_id, r.collection) for r in PE.load_fact_event(spark, sf001).collect()}
+                        r.os_id, r.collection) for r in PE.load_fact_event(spark, folder).collect()}
     assert got == want
 
 
-def test_top_products(spark, sf001, world):
+def test_top_products(spark, folder, world):
     views = Counter(x["product_id"] for x in facts(world)
                     if x["collection"] == "view_product_detail" and x["product_id"] != "Unknown")
     ranked = sorted(views.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
     names = expected_products(world)
     want = [(i + 1, pid, names.get(pid), n) for i, (pid, n) in enumerate(ranked)]
     got = [(r.rank, r.product_id, r.product_name, r.views)
-           for r in PR.top_products(spark, sf001).orderBy("rank").collect()]
+           for r in PR.top_products(spark, folder).orderBy("rank").collect()]
     assert got == want
 
 
-def test_store_traffic_and_types(spark, sf001, world):
+def test_store_traffic_and_types(spark, folder, world):
     fs = facts(world)
     stores = Counter(x["store_id"] for x in fs)
-    got = {r.store_id: (r.events, round(r.share, 12)) for r in PR.store_traffic(spark, sf001).collect()}
+    got = {r.store_id: (r.events, round(r.share, 12)) for r in PR.store_traffic(spark, folder).collect()}
     assert got == {s: (n, round(n / len(fs), 12)) for s, n in stores.items()}
     types = Counter(x["collection"] for x in fs)
-    assert {r.collection: r.events for r in PR.event_type_counts(spark, sf001).collect()} == dict(types)
+    assert {r.collection: r.events for r in PR.event_type_counts(spark, folder).collect()} == dict(types)
 
 
-def test_geo_trends(spark, sf001, world):
+def test_geo_trends(spark, folder, world):
     want = Counter((x["local_ts"].date() if x["local_ts"] else None, x["country"], x["region"], x["city"])
                    for x in facts(world))
-    got = {(r.local_date, r.country, r.region, r.city): r.events for r in PR.geo_trends(spark, sf001).collect()}
+    got = {(r.local_date, r.country, r.region, r.city): r.events for r in PR.geo_trends(spark, folder).collect()}
     assert got == dict(want)
 
 
-def test_duplicate_event_ids(spark, sf001, world):
+def test_duplicate_event_ids(spark, folder, world):
     groups = defaultdict(list)
     for r in world:
         if r["_id"] is not None:
             groups[r["_id"]].append(r)
     want = {k: (len(v), len({bytes(m["value"]) for m in v})) for k, v in groups.items() if len(v) > 1}
-    got = {r.event_id: (r.messages, r.payloads) for r in PE.duplicate_event_ids(spark, sf001).collect()}
+    got = {r.event_id: (r.messages, r.payloads) for r in PE.duplicate_event_ids(spark, folder).collect()}
     assert got == want
