@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickstar.functions.columns import UNKNOWN, _as_col, lenient_integral
+from clickstar.functions.network import let
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: instants outside the years
 # 1-9999 are treated as unreadable.
@@ -36,11 +37,11 @@ def parse_local_time(text: Column | str) -> Column:
     """
     c = _as_col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _LOCAL_TIME, i).try_cast("int")
+    def build(p: Column) -> Column:
+        return F.try_make_timestamp_ntz(*[p[i].cast("int") for i in range(6)])
 
-    return F.when(c.rlike(_LOCAL_TIME),
-                  F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    # One format check, then one split whose pieces are bound once (see network.let).
+    return F.when(c.rlike(_LOCAL_TIME), let(F.split(c, "[- :]"), build))
 
 
 def calendar_columns(local_ts: Column | str) -> dict[str, Column]:

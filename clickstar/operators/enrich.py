@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.columns import (
@@ -19,7 +19,7 @@ from clickstar.functions.times import calendar_columns, epoch_seconds_to_timesta
 from clickstar.operators import agents as agent_ops
 from clickstar.operators import geo
 from clickstar.operators.decode import decode_messages
-from clickstar.sources.tables import read_messages, read_table
+from clickstar.sources.tables import read_messages, read_table, table_path
 
 ALL_PARTS = ("store", "referrer", "place", "agent", "time", "event_time", "product")
 
@@ -53,14 +53,39 @@ class Lookups:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, places: bool = True, agents: bool = True,
              validate_ranges: bool = True) -> "Lookups":
+        """Prepared lookups of ``folder``. Preparation (bucketing, checkpoint, overlap check, rule
+        compilation) runs once per session and table version; later calls reuse it."""
         buckets, broadcast = (None, True)
         if places:
-            buckets, broadcast = geo.prepare_ranges(read_table(spark, folder, "ip_ranges"),
-                                                    validate=validate_ranges)
-        rules = agent_ops.load_rules(read_table(spark, folder, "ua_rules")) if agents else None
+            buckets, broadcast = _cached(spark, table_path(folder, "ip_ranges"), validate_ranges, lambda: geo.prepare_ranges(
+                read_table(spark, folder, "ip_ranges"), validate=validate_ranges))
+        rules = None
+        if agents:
+            rules = _cached(spark, table_path(folder, "ua_rules"), True,
+                            lambda: agent_ops.load_rules(read_table(spark, folder, "ua_rules")))
         return cls(buckets, broadcast, rules)
 
 
+_PREPARED: dict[tuple, object] = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Modification stamp of a table (file or folder), so a rewritten table is prepared again."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    summary = fs.getContentSummary(hpath)
+    return (status.getModificationTime(), summary.getLength(), summary.getFileCount())
+
+
+def _cached(spark: SparkSession, path: str, flag: bool, prepare):
+    key = (spark.sparkContext.applicationId, path, flag, _version(spark, path))
+    if key not in _PREPARED:
+        _PREPARED[key] = prepare()
+    return _PREPARED[key]
+
+
 def fields_for(parts: tuple[str, ...]) -> list[str]:
     out = ["_id", "collection"]
     for part in parts:
@@ -95,36 +120,45 @@ def enrich(events: DataFrame, lookups: Lookups | None, parts: tuple[str, ...] =
     """Derived attributes of decoded events, named as in the enriched record.
 
     ``events`` holds decoded fields (at least those of ``parts``). The result has ``keep``,
-    event_id, collection and the attribute columns of every requested part.
+    event_id, collection and the attribute columns of every requested part. Attributes that
+    others derive from (store id, origin, local time) come out of a generator, so each is
+    computed once per row; the dependent columns then read them.
     """
-    cols = [*keep, F.col("_id").alias("event_id"), "collection"]
     df = events
+    looked_up: list[str] = []
     if "place" in parts:
         df = geo.with_places(df, "ip", lookups.buckets, lookups.broadcast_ranges)
-        cols += ["country", "region", "city", "location_id"]
+        looked_up += ["country", "region", "city", "location_id"]
     if "agent" in parts:
         df = agent_ops.with_agent_families(df, lookups.rules)
-        cols += ["os_name", "os_id", "browser_name", "browser_id"]
+        looked_up += ["os_name", "os_id", "browser_name", "browser_id"]
+    passthrough = [*keep, F.col("_id").alias("event_id"), "collection", *looked_up]
+    base: list[Column] = []
+    derived: list[Column] = []
     if "store" in parts:
-        sid = lenient_int("store_id")
-        cols += [sid.alias("store_id"), store_label(sid).alias("store_name")]
+        base.append(lenient_int("store_id").alias("store_id"))
+        derived += ["store_id", store_label("store_id").alias("store_name")]
     if "referrer" in parts:
-        origin = referrer_origin("referrer_url")
-        cols += [origin.alias("referrer_name"), nullable_hash_key(origin).alias("referrer_id")]
+        base.append(referrer_origin("referrer_url").alias("referrer_name"))
+        derived += ["referrer_name", nullable_hash_key("referrer_name").alias("referrer_id")]
     if "time" in parts:
         tid = time_key("local_time")
-        local = parse_local_time(tid)
-        cols += [tid.alias("time_id"), *[c.alias(n) for n, c in calendar_columns(local).items()],
-                 local.alias("local_ts")]
+        base += [tid.alias("time_id"), parse_local_time(tid).alias("local_ts")]
+        derived += ["time_id", *[c.alias(n) for n, c in calendar_columns("local_ts").items()], "local_ts"]
     if "event_time" in parts:
-        cols += [epoch_seconds_to_timestamp("time_stamp").alias("event_ts")]
+        base.append(epoch_seconds_to_timestamp("time_stamp").alias("event_ts"))
+        derived.append("event_ts")
     if "product" in parts:
         raw = F.col("product_id")
         name = F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string")).otherwise(
             product_name("collection", "current_url"))
-        ref = F.when(raw != "", raw)
-        cols += [fact_product_id(raw).alias("product_id"), name.alias("product_name"), ref.alias("product_ref")]
-    return df.select(*cols)
+        base += [fact_product_id(raw).alias("product_id"), name.alias("product_name"),
+                 F.when(raw != "", raw).alias("product_ref")]
+        derived += ["product_id", "product_name", "product_ref"]
+    if not base:
+        return df.select(*passthrough)
+    df = df.select(*passthrough, F.inline(F.array(F.struct(*base))))
+    return df.select(*keep, "event_id", "collection", *looked_up, *derived)
 
 
 def enriched_events(spark: SparkSession, folder: str, lookups: Lookups | None = None) -> DataFrame:

@@ -38,9 +38,10 @@ def dim_location(enriched: DataFrame) -> DataFrame:
 
 def time_rows(time_ids: DataFrame) -> DataFrame:
     """Calendar columns for rows of (time_id, timestamp)."""
-    local = parse_local_time("time_id")
-    parts = calendar_columns(local)
-    return time_ids.select("time_id", "timestamp", *[c.alias(n) for n, c in parts.items()])
+    parsed = time_ids.select("time_id", "timestamp", F.inline(F.array(F.struct(
+        parse_local_time("time_id").alias("local_ts")))))
+    parts = calendar_columns("local_ts")
+    return parsed.select("time_id", "timestamp", *[c.alias(n) for n, c in parts.items()])
 
 
 def dim_time(enriched: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from clickstar.operators import star as S
 from clickstar.operators.decode import decode_messages
 from clickstar.session import fresh_folder, path_exists
 from clickstar.sources.sinks import AUDIT_SCHEMA, WriteResult, insert_if_absent
+from clickstar.sources.tables import spread
 from clickstar.streaming.source import message_stream, with_trigger
 
 REJECTS = "fact_event_rejects"
@@ -46,7 +47,7 @@ class StarLoader:
             results = [WriteResult(t.name, 0, "skipped") for t in S.STAR_TABLES]
             self.audit(spark, batch_id, results)
             return results
-        enriched = self.enrich_batch(batch).persist()
+        enriched = self.enrich_batch(spread(batch)).persist()
         results = []
         try:
             for table in S.DIMENSIONS:
