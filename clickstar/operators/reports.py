@@ -1,7 +1,7 @@
 """Traffic reports over fact rows (one per event id, with enriched attributes).
 
-Every report is a grouped aggregation that combines map-side; shares divide by a total taken
-with a window over the already-aggregated rows, which are few (one per store, place or family),
+Every report is a grouped aggregation that combines map-side. Shares divide by a total taken with
+a window over the already-aggregated rows (partitioned by the group for shares within a group),
 so no report gathers raw events in one task.
 """
 
@@ -28,7 +28,11 @@ def local_date(facts: DataFrame) -> DataFrame:
 
 def with_share(counts: DataFrame, count_col: str = "events", within: list[str] | None = None,
                name: str = "share") -> DataFrame:
-    """Adds ``count_col`` divided by its total (over all rows, or per ``within`` group)."""
+    """Adds ``count_col`` divided by its total, per ``within`` group or over all rows.
+
+    The total is a window over the already-aggregated rows (one per store, origin or family):
+    it reads them once more in place, whereas a separate total query would decode the events
+    a second time."""
     w = Window.partitionBy(*within) if within else Window.partitionBy()
     return counts.withColumn(name, F.col(count_col) / F.sum(count_col).over(w))
 
