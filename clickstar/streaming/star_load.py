@@ -19,7 +19,7 @@ from clickstar.operators import enrich as E
 from clickstar.operators import star as S
 from clickstar.operators.decode import decode_messages
 from clickstar.session import fresh_folder, path_exists
-from clickstar.sources.sinks import AUDIT_SCHEMA, WriteResult, insert_if_absent
+from clickstar.sources.sinks import AUDIT_SCHEMA, WriteResult, insert_if_absent, jdbc_insert_if_absent
 from clickstar.sources.tables import spread
 from clickstar.streaming.source import message_stream, with_trigger
 
@@ -27,12 +27,30 @@ REJECTS = "fact_event_rejects"
 AUDIT = "load_audit"
 
 
+@dataclass
+class JdbcSink:
+    """Writes star tables into a relational database with insert-if-absent (staging table plus
+    one set-based insert per table). Needs the database's JDBC driver on the classpath."""
+
+    url: str
+    properties: dict
+
+    def __call__(self, spark: SparkSession, rows: DataFrame, table: str, key: tuple[str, ...]) -> WriteResult:
+        jdbc_insert_if_absent(rows, self.url, table, key, self.properties)
+        return WriteResult(table, None, "written")
+
+
 @dataclass
 class StarLoader:
-    """foreachBatch handler that loads one micro-batch into the star tables under ``root``."""
+    """foreachBatch handler that loads one micro-batch into the star tables.
+
+    Tables are Parquet folders under ``root``; with ``sink`` (such as ``JdbcSink``) the star
+    tables go there instead, while the audit stays under ``root``.
+    """
 
     root: str
     lookups: E.Lookups
+    sink: object | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -66,6 +84,8 @@ class StarLoader:
 
     def _write(self, spark: SparkSession, name: str, key: tuple[str, ...], build) -> WriteResult:
         try:
+            if self.sink is not None:
+                return self.sink(spark, build(), name, key)
             return insert_if_absent(spark, build(), self.path(name), key, name)
         except Exception as exc:
             return WriteResult(name, None, "failed", f"{type(exc).__name__}: {str(exc)[:500]}")
@@ -79,9 +99,10 @@ class StarLoader:
 
 
 def start_star_load(spark: SparkSession, stream: DataFrame, root: str, lookups: E.Lookups,
-                    checkpoint: str | None = None, available_now: bool = False):
-    """Start the star load query; tables land under ``root``, progress under ``checkpoint``."""
-    loader = StarLoader(root, lookups)
+                    checkpoint: str | None = None, available_now: bool = False, sink: object | None = None):
+    """Start the star load query; tables land under ``root`` (or in ``sink``), progress under
+    ``checkpoint``."""
+    loader = StarLoader(root, lookups, sink)
     writer = (stream.writeStream.queryName(f"star_load_{abs(hash(root)) % 10**8}")
               .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
               .foreachBatch(loader))
@@ -124,3 +145,10 @@ def star_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows a star load writes: per batch and table, rows written, skipped or failed."""
     root = run_star_load(spark, folder)
     return spark.read.parquet(f"{root}/{AUDIT}")
+
+
+def export_star_jdbc(spark: SparkSession, root: str, url: str, properties: dict) -> list[WriteResult]:
+    """Copy the star tables under ``root`` into a database, dimensions before the fact, inserting
+    only keys each table lacks."""
+    sink = JdbcSink(url, properties)
+    return [sink(spark, spark.read.parquet(f"{root}/{t.name}"), t.name, t.key) for t in S.STAR_TABLES]
