@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.operators import enrich as E
+from clickstar.operators.decode import decode_messages
 from clickstar.operators import reports as R
+from clickstar.operators import sessions as SE
 from clickstar.plans.events import product_dimension
+from clickstar.sources.tables import read_messages
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +80,12 @@ def store_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_event_type_cube(spark: SparkSession, folder: str) -> DataFrame:
     return R.store_event_type_cube(E.facts(spark, folder, ("store",)))
+
+
+def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor sessions per device: fact rows (one per event id) with a device and an event
+    instant, split where the device was idle for more than 30 minutes."""
+    rows = decode_messages(read_messages(spark, folder), keep=("timestamp",),
+                           fields=[*E.fields_for(("event_time",)), "device_id"])
+    facts = E.first_copies(rows)
+    return SE.sessions(E.enrich(facts, None, ("event_time",), keep=("device_id",)))

@@ -160,3 +160,27 @@ def test_duplicate_event_ids(spark, folder, world):
     want = {k: (len(v), len({bytes(m["value"]) for m in v})) for k, v in groups.items() if len(v) > 1}
     got = {r.event_id: (r.messages, r.payloads) for r in PE.duplicate_event_ids(spark, folder).collect()}
     assert got == want
+
+
+def test_device_sessions(spark, folder, world):
+    import datetime as dt
+    by_device = defaultdict(list)
+    for m in model.first_copies(world):
+        ts = m["x"]["event_ts"]
+        if m["device_id"] and ts is not None:
+            by_device[m["device_id"]].append(ts)
+    want = set()
+    gap = dt.timedelta(minutes=30)
+    for device, times in by_device.items():
+        times.sort()
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > gap:
+                want.add((device, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.add((device, start, prev, n))
+    got = {(r.device_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.events)
+           for r in PR.device_sessions(spark, folder).collect()}
+    assert got == want
