@@ -93,7 +93,7 @@ def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
     return M.offset_resets(_t(spark, folder, "end_offsets"))
 
 
-# Reference SQL (DuckDB dialect) stating what the checks above return, over tables registered
+# Equivalent SQL (DuckDB dialect) stating what the checks above return, over tables registered
 # under their own names. The test suite compares each job with its statement.
 
 _KAFKA_POLLS = "SELECT DISTINCT cluster, snapshot_ts FROM monitor_polls WHERE monitor = 'kafka'"

@@ -1,5 +1,5 @@
 """Telemetry checks: boundary cases on small made-up snapshots, and every job against its
-reference SQL in DuckDB over the sf0.01 tables."""
+equivalent SQL in DuckDB over the sf0.01 tables."""
 
 import datetime as dt
 
@@ -108,7 +108,7 @@ SQL_CHECKS = {
 
 
 @pytest.mark.parametrize("name", sorted(SQL_CHECKS))
-def test_against_reference_sql(spark, sf001, name):
+def test_against_equivalent_sql(spark, sf001, name):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
