@@ -1,11 +1,12 @@
 """Validity of raw message payloads and the typed event schema.
 
-Validation runs in the JVM for nearly every message. A payload is certainly a single JSON value
-when Spark's strict parser accepts it wrapped as ``[text]`` with exactly one element and as
-``[text,0]`` with exactly two: any non-blank text after the first value either breaks the wrapped
-parse or changes the element count. Payloads the strict parser refuses are either invalid or
-valid JSON the parser is stricter about (repeated member names); only those rare payloads go to a
-vectorized Python check that applies RFC 8259 exactly.
+Validation runs in the JVM for nearly every message. Spark's strict parser (``try_parse_json``)
+accepts a text when it *begins* with a valid JSON value; the text is certainly one JSON value
+when, in addition, ``[text]`` counts exactly one array element and ``[text,0]`` exactly two
+(``json_array_length`` only tokenizes). Any non-blank text after the first value either breaks
+the wrapped parse or changes one of the counts. Payloads the strict parser refuses are either
+invalid or valid JSON the parser is stricter about (repeated member names); only those rare
+payloads go to a vectorized Python check that applies RFC 8259 exactly.
 """
 
 from __future__ import annotations
@@ -94,10 +95,6 @@ def _classify_rare(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else classify_payload(v))
 
 
-def _array_size(text: Column) -> Column:
-    return F.size(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
-
-
 _ACCEPTED = "accepted"
 _UNDECIDED = "undecided"
 
@@ -107,8 +104,9 @@ def precheck(value: Column | str) -> Column:
     strict parser refuses but that may still be valid JSON (repeated member names)."""
     value = _as_col(value)
     text = value.cast("string")
-    one_value = ((_array_size(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-                 & (_array_size(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
+    one_value = (F.try_parse_json(text).isNotNull()
+                 & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                 & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))

@@ -105,7 +105,12 @@ def test_payload_reasons(spark):
     values = {b'{"a":1}': None, b' {"a":1}\n': None, b'{"a":1,"a":2}': None, b"{}": None,
               b'{"a":1} x': "not_json", b'{"a":1}}': "not_json", b"{'a':1}": "not_json", b'{"a":NaN}': "not_json",
               b"": "not_json", b'{"a":': "not_json", b"42": "not_object", b"null": "not_object",
-              b'[{"a":1}]': "not_object", b'"s"': "not_object", b"\xff\xfe": "not_utf8", None: "null_value"}
+              b'[{"a":1}]': "not_object", b'"s"': "not_object", b"\xff\xfe": "not_utf8", None: "null_value",
+              b'{"a":1},{"b":2}': "not_json", b'{"a":1}]': "not_json", b'{"a":1},0]': "not_json",
+              b'{"a":1}]]': "not_json", b'{"a":1}/*x*/': "not_json", b'{"a":1},': "not_json",
+              b'{"a":1}\x00': "not_json", b'{"a":1} {"b":1}': "not_json", b'{"a":1},null]': "not_json",
+              b'{"a":"\xe2\x82\xac"}': None, b'\t{"a":[1,{"b":null}]}\r\n': None, b'{"a":01}': "not_json",
+              b'{"a":1,}': "not_json", b"[1]]": "not_json", b"1]": "not_json"}
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     got = {None if r.value is None else bytes(r.value): r.reject_reason for r in with_reject_reason(df).collect()}
     assert got == values
@@ -122,3 +127,22 @@ def test_decode_types(spark):
     assert row.show_recommendation is None and row.recommendation is False and row.is_paypal is True
     assert row.recommendation_product_position is None
     assert len(row) == 3 + len(EVENT_FIELD_NAMES)
+
+
+def test_payload_reasons_random(spark):
+    import random
+
+    from tests.event_model import reason
+
+    rng = random.Random(7)
+    tokens = ['{', '}', '[', ']', ',', ':', '"a"', '"b"', '1', '-0.5', '1e3', 'true', 'null', 'NaN', "'x'",
+              ' ', '\n', '0', '01', '/*c*/', '{"a":1}', '"\\u00e9"', '"\\x"']
+    texts = set()
+    while len(texts) < 3000:
+        texts.add("".join(rng.choice(tokens) for _ in range(rng.randint(1, 9))))
+    # Valid objects with something glued after them, made up for the test.
+    texts |= {'{"a":1}' + t for t in [",", "]", ",0]", " ", "x", "{}", ",null]", "]]", "\t"]}
+    values = [t.encode("utf-8") for t in texts]
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    got = {bytes(r.value): r.reject_reason for r in with_reject_reason(df).collect()}
+    assert got == {v: reason(v) for v in values}
