@@ -46,6 +46,7 @@ def archive_documents(messages: DataFrame) -> DataFrame:
 
 
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide enriched record per message, bad and repeated ones included."""
     return E.enriched_events(spark, folder)
 
 
@@ -84,10 +85,12 @@ def all_events(spark: SparkSession, folder: str, parts: tuple[str, ...],
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension computed from every message in one pass."""
     return S.dim_product(all_events(spark, folder, ("product",)))
 
 
 def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension computed from every message in one pass."""
     return S.dim_time(all_events(spark, folder, ("time", "event_time")))
 
 
@@ -97,40 +100,48 @@ def backfill_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension rebuilt from the whole history, written over the time table."""
     return write_table(spark, time_dimension(spark, folder), "time", mode="overwrite")
 
 
 def load_dim_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the store dimension: one row per leniently read store number."""
     return write_dimension(spark, S.dim_store(all_events(spark, folder, ("store",))), "store", ("store_id",))
 
 
 def load_dim_referrer(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the referrer dimension: one row per referring origin, hashed."""
     return write_dimension(spark, S.dim_referrer(all_events(spark, folder, ("referrer",))), "referrer",
                            ("referrer_id",))
 
 
 def load_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the location dimension from each event's place."""
     lookups = E.Lookups.load(spark, folder, places=True, agents=False)
     rows = S.dim_location(all_events(spark, folder, ("place",), lookups))
     return write_dimension(spark, rows, "location", ("location_id",))
 
 
 def load_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the time dimension: one row per raw local-time text."""
     return write_dimension(spark, time_dimension(spark, folder), "time", ("time_id",))
 
 
 def load_dim_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the operating-system dimension: one row per family."""
     lookups = E.Lookups.load(spark, folder, places=False, agents=True)
     return write_dimension(spark, S.dim_os(all_events(spark, folder, ("agent",), lookups)), "os", ("os_id",))
 
 
 def load_dim_browser(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the browser dimension: one row per family."""
     lookups = E.Lookups.load(spark, folder, places=False, agents=True)
     rows = S.dim_browser(all_events(spark, folder, ("agent",), lookups))
     return write_dimension(spark, rows, "browser", ("browser_id",))
 
 
 def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the product dimension: one row per product id, named from its page URL."""
     return write_dimension(spark, product_dimension(spark, folder), "product", ("product_id",))
 
 
@@ -165,24 +176,29 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many facts lack each enrichment, and their share."""
     return R.enrichment_coverage(E.facts(spark, folder, E.ALL_PARTS))
 
 
 def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of broker arrival minus event time over the facts."""
     return R.arrival_delay_quantiles(E.facts(spark, folder, ("event_time",), keep=("timestamp",)))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The most viewed products from a bounded-memory frequent-items sketch."""
     return R.approx_top_products(E.facts(spark, folder, ("product",)))
 
 
 def approx_distinct_devices_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct devices per store from mergeable HLL sketches."""
     rows = decode_messages(read_messages(spark, folder), fields=["store_id", "device_id"])
     rows = rows.select(lenient_int("store_id").alias("store_id"), "device_id")
     return R.approx_distinct(rows, "store_id", "device_id", "devices")
 
 
 def approx_distinct_ips_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitor addresses per country from HLL sketches."""
     lookups = E.Lookups.load(spark, folder, places=True, agents=False)
     rows = decode_messages(read_messages(spark, folder), fields=["ip"])
     placed = geo.with_places(rows, "ip", lookups.buckets, lookups.broadcast_ranges)

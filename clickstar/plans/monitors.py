@@ -13,83 +13,102 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def topic_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """User topics seen at each broker poll; a poll without any fails."""
     return M.topic_presence(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"))
 
 
 def offset_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed end offsets of user-topic partitions at each broker poll."""
     return M.offset_totals(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"))
 
 
 def throughput_stall(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broker poll's total against the running high-water mark of earlier polls."""
     return M.throughput_stall(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"))
 
 
 def stall_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive failing throughput polls per cluster."""
     return M.stall_episodes(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"))
 
 
 def partition_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer group's lag per user-topic partition at each broker poll."""
     return M.partition_lag(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"),
                            _t(spark, folder, "committed_offsets"))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer group's total lag per broker poll, flagged above the threshold."""
     return M.consumer_lag(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"),
                           _t(spark, folder, "committed_offsets"))
 
 
 def lag_breach_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive polls where a group's lag stayed above the threshold."""
     return M.lag_breach_episodes(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"),
                                  _t(spark, folder, "committed_offsets"))
 
 
 def consumer_lag_hourly_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's worst total lag per UTC hour."""
     return M.consumer_lag_hourly_peak(consumer_lag(spark, folder))
 
 
 def kafka_health_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker check chain per poll: topics, growth, lag; the first failure named."""
     return M.kafka_health_check(_t(spark, folder, "monitor_polls"), _t(spark, folder, "end_offsets"),
                                 _t(spark, folder, "committed_offsets"))
 
 
 def worker_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark workers listed at each poll; too few fails."""
     return M.worker_count(_t(spark, folder, "monitor_polls"), _t(spark, folder, "workers"))
 
 
 def worker_memory(spark: SparkSession, folder: str) -> DataFrame:
+    """Memory use of each Spark worker reading, flagged at 85% or more."""
     return M.worker_memory(_t(spark, folder, "workers"))
 
 
 def worker_memory_daily_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each worker's peak memory use per UTC day."""
     return M.worker_memory_daily_peak(worker_memory(spark, folder))
 
 
 def spark_health_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The Spark worker check per poll: too few workers, else overloaded ones listed."""
     return M.spark_health_check(_t(spark, folder, "monitor_polls"), _t(spark, folder, "workers"))
 
 
 def ingest_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table at every poll against its running row-count mark."""
     return M.ingest_freshness(_t(spark, folder, "monitor_polls"), _t(spark, folder, "table_counts"))
 
 
 def ingest_growth_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest growth check per poll over the watched star tables."""
     return M.ingest_growth_check(_t(spark, folder, "monitor_polls"), _t(spark, folder, "table_counts"))
 
 
 def health_alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert row per failed broker, Spark or ingest check."""
     return M.health_alert_feed(kafka_health_check(spark, folder), spark_health_check(spark, folder),
                                ingest_growth_check(spark, folder))
 
 
 def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per UTC day, cluster and failed task."""
     return M.daily_alert_counts(health_alert_feed(spark, folder))
 
 
 def topic_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages produced per topic and UTC hour, from end-offset growth."""
     return M.topic_ingest_rate(_t(spark, folder, "end_offsets"))
 
 
 def offset_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose end offset went backwards: a recreated topic."""
     return M.offset_resets(_t(spark, folder, "end_offsets"))
 
 

@@ -18,67 +18,83 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per visitor-local day and place (country, region, city)."""
     return R.geo_trends(E.facts(spark, folder, ("place", "time")))
 
 
 def store_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and share of all events per store site (the unknown store is one row)."""
     return R.store_traffic(E.facts(spark, folder, ("store",)))
 
 
 def top_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's five most viewed products."""
     facts = E.facts(spark, folder, ("store", "product"))
     return R.top_products_per(facts.where("store_id IS NOT NULL"), "store_id")
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most viewed products per visitor country."""
     return R.top_products_per(E.facts(spark, folder, ("place", "product")), "country")
 
 
 def geo_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per city with subtotals per region, per country and overall."""
     return R.geo_rollup(E.facts(spark, folder, ("place",)))
 
 
 def store_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's events by visitor-local hour, with the hour's share of the store."""
     return R.store_hourly_traffic(E.facts(spark, folder, ("store", "time")))
 
 
 def weekday_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per visitor-local day of the week, with weekend flag and share."""
     return R.weekday_traffic(E.facts(spark, folder, ("time",)))
 
 
 def daily_event_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per visitor-local day and event type."""
     return R.daily_event_trend(E.facts(spark, folder, ("time",)))
 
 
 def store_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per store and visitor-local day."""
     return R.store_daily_traffic(E.facts(spark, folder, ("store", "time")))
 
 
 def product_daily_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per product and visitor-local day."""
     return R.product_daily_views(E.facts(spark, folder, ("product", "time")))
 
 
 def referrer_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and share per referring origin, including events without one."""
     return R.referrer_traffic(E.facts(spark, folder, ("referrer",)))
 
 
 def browser_os_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and share per operating-system and browser family pair."""
     return R.browser_os_share(E.facts(spark, folder, ("agent",)))
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and share per event type, compared exactly."""
     return R.event_type_counts(E.facts(spark, folder, ()))
 
 
 def product_event_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, events of each product event type (views, options, recommendations)."""
     return R.product_event_mix(E.facts(spark, folder, ("product",)))
 
 
 def store_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, events from each visitor country and their share of the store."""
     return R.store_country_matrix(E.facts(spark, folder, ("store", "place")))
 
 
 def store_event_type_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Events by store and event type with all subtotals, flagged."""
     return R.store_event_type_cube(E.facts(spark, folder, ("store",)))
 
 
