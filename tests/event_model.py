@@ -174,6 +174,8 @@ def enrich(e: dict, ranges: Ranges, rules: Rules) -> dict:
         "os_name": os_name, "os_id": md5(os_name), "browser_name": browser, "browser_id": md5(browser),
         "time_id": time_id, "local_ts": local, "event_ts": instant(e["time_stamp"]),
         "year": local.year if local else None, "hour": local.hour if local else None,
+        "quarter": (local.month - 1) // 3 + 1 if local else None, "month": local.month if local else None,
+        "day": local.day if local else None,
         "week": local.isocalendar()[1] if local else None,
         "day_of_week": DAYS[local.weekday()] if local else None,
         "is_weekend": bool(local and local.weekday() >= 5),

@@ -184,3 +184,19 @@ def test_device_sessions(spark, folder, world):
     got = {(r.device_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.events)
            for r in PR.device_sessions(spark, folder).collect()}
     assert got == want
+
+
+def test_enriched_events(spark, folder, world):
+    columns = ["event_id", "collection", "store_id", "store_name", "referrer_name", "referrer_id", "country",
+               "region", "city", "location_id", "os_name", "os_id", "browser_name", "browser_id", "time_id",
+               "year", "quarter", "month", "week", "day", "hour", "day_of_week", "is_weekend", "local_ts",
+               "event_ts", "product_id", "product_name"]
+    got = {key(r): r for r in PE.enriched_events(spark, folder).collect()}
+    assert len(got) == len(world)
+    for r in world:
+        g = got[key(r)]
+        for c in columns:
+            value = g[c]
+            if c == "event_ts" and value is not None:
+                value = value.replace(tzinfo=None)
+            assert value == r["x"][c], (key(r), c, value, r["x"][c])

@@ -98,3 +98,12 @@ def test_live_alerts_match_batch(spark, sf001):
     live = sorted(map(tuple, SA.live_health_alerts(spark, sf001).collect()), key=repr)
     batch = sorted(map(tuple, PM.health_alert_feed(spark, sf001).collect()), key=repr)
     assert live == batch
+
+
+def test_empty_batch_is_skipped_and_audited(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="clickstar-empty-")
+    empty = spark.read.parquet(f"{sf0001}/event_messages.parquet").limit(0)
+    results = SS.StarLoader(root, Lookups.load(spark, sf0001)).load(empty, 7)
+    assert {r.status for r in results} == {"skipped"}
+    audit = spark.read.parquet(f"{root}/{SS.AUDIT}").collect()
+    assert len(audit) == len(S.STAR_TABLES) and {r.batch_id for r in audit} == {7}
