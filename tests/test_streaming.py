@@ -107,3 +107,21 @@ def test_empty_batch_is_skipped_and_audited(spark, sf0001):
     assert {r.status for r in results} == {"skipped"}
     audit = spark.read.parquet(f"{root}/{SS.AUDIT}").collect()
     assert len(audit) == len(S.STAR_TABLES) and {r.batch_id for r in audit} == {7}
+
+
+def test_reports_from_star_tables(spark, sf0001):
+    from clickstar.operators import reports as R
+    from clickstar.operators.star_facts import read_star, star_facts
+
+    root = SS.run_star_load(spark, sf0001)
+    tables = read_star(spark, root)
+    pairs = [
+        (R.store_traffic(star_facts(tables, ("store",))), PR.store_traffic(spark, sf0001)),
+        (R.geo_trends(star_facts(tables, ("place", "time"))), PR.geo_trends(spark, sf0001)),
+        (R.browser_os_share(star_facts(tables, ("agent",))), PR.browser_os_share(spark, sf0001)),
+        (R.referrer_traffic(star_facts(tables, ("referrer",))), PR.referrer_traffic(spark, sf0001)),
+        (R.weekday_traffic(star_facts(tables, ("time",))), PR.weekday_traffic(spark, sf0001)),
+    ]
+    for from_star, from_messages in pairs:
+        cols = from_messages.columns
+        assert sorted(map(repr, from_star.select(*cols).collect())) == sorted(map(repr, from_messages.collect()))
