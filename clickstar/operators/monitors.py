@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 POLL = ["cluster", "snapshot_ts"]
 
+
+def utc_hour(ts: str) -> Column:
+    """Start of the instant's UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+def utc_date(ts: str) -> Column:
+    """The instant's UTC calendar date, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
 # Defaults of the health checks.
 LAG_GROUP = "archive-writer"
 LAG_THRESHOLD = 15000
@@ -147,7 +157,7 @@ def lag_breach_episodes(monitor_polls: DataFrame, end_offsets: DataFrame, commit
 
 
 def consumer_lag_hourly_peak(lags: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", "snapshot_ts").alias("hour_start")
+    hour = utc_hour("snapshot_ts").alias("hour_start")
     return lags.groupBy("cluster", "group_id", hour).agg(
         F.count(F.lit(1)).alias("polls"), F.max("total_lag").alias("peak_lag"),
         F.count_if("breached").cast("bigint").alias("breached_polls"))
@@ -195,7 +205,7 @@ def worker_memory(workers: DataFrame, limit: float = MEMORY_LIMIT) -> DataFrame:
 
 
 def worker_memory_daily_peak(memory: DataFrame) -> DataFrame:
-    return memory.groupBy("cluster", "worker_id", F.to_date("snapshot_ts").alias("day")).agg(
+    return memory.groupBy("cluster", "worker_id", utc_date("snapshot_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("polls"), F.max("used_ratio").alias("peak_ratio"),
         F.count_if("overloaded").cast("bigint").alias("overloaded_polls"))
 
@@ -278,7 +288,7 @@ def health_alert_feed(kafka: DataFrame, spark_checks: DataFrame, ingest: DataFra
 
 
 def daily_alert_counts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(F.to_date("snapshot_ts").alias("alert_date"), "cluster", "task").agg(
+    return alerts.groupBy(utc_date("snapshot_ts").alias("alert_date"), "cluster", "task").agg(
         F.count(F.lit(1)).alias("alerts"), F.min("snapshot_ts").alias("first_ts"),
         F.max("snapshot_ts").alias("last_ts"))
 
@@ -297,7 +307,7 @@ def topic_ingest_rate(end_offsets: DataFrame) -> DataFrame:
     rows = _readings(end_offsets).where(F.col("previous_offset").isNotNull())
     growth = F.when(F.col("end_offset") < F.col("previous_offset"), F.col("end_offset")).otherwise(
         F.col("end_offset") - F.col("previous_offset"))
-    return rows.groupBy("cluster", "topic", F.date_trunc("hour", "snapshot_ts").alias("hour_start")).agg(
+    return rows.groupBy("cluster", "topic", utc_hour("snapshot_ts").alias("hour_start")).agg(
         F.sum(growth).cast("bigint").alias("messages"))
 
 

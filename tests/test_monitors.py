@@ -119,3 +119,15 @@ def test_against_equivalent_sql(spark, sf001, name):
     got = getattr(PM, name)(spark, sf001)
     assert got.columns == columns
     assert rows_of(got.collect(), columns) == rows_of(expected, columns)
+
+
+def test_utc_buckets_ignore_session_zone(spark, sf001):
+    baseline = sorted(map(repr, PM.topic_ingest_rate(spark, sf001).collect()))
+    days = sorted(map(repr, PM.worker_memory_daily_peak(spark, sf001).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(repr, PM.topic_ingest_rate(spark, sf001).collect())) == baseline
+        assert sorted(map(repr, PM.worker_memory_daily_peak(spark, sf001).collect())) == days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
