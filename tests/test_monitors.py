@@ -108,7 +108,12 @@ SQL_CHECKS = {
 
 
 @pytest.mark.parametrize("name", sorted(SQL_CHECKS))
-def test_against_equivalent_sql(spark, sf001, name):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_against_equivalent_sql(spark, which, name):
+    import os
+
+    from tests.conftest import data_root
+    sf001 = os.path.join(data_root(), which)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:

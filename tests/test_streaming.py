@@ -125,3 +125,35 @@ def test_reports_from_star_tables(spark, sf0001):
     for from_star, from_messages in pairs:
         cols = from_messages.columns
         assert sorted(map(repr, from_star.select(*cols).collect())) == sorted(map(repr, from_messages.collect()))
+
+
+def test_crash_between_dimensions_and_fact(spark, split_messages):
+    root = tempfile.mkdtemp(prefix="clickstar-crash-")
+    lookups = Lookups.load(spark, split_messages)
+
+    class FailingFact:
+        """Writes like the default sink but fails the fact table, as a lost job would."""
+
+        def __call__(self, spark, rows, table, key):
+            if table == S.FACT.name:
+                raise OSError("simulated failure while writing the fact")
+            from clickstar.sources.sinks import insert_if_absent
+            return insert_if_absent(spark, rows, f"{root}/{table}", key, table)
+
+    query = SS.start_star_load(spark, message_stream(spark, split_messages), root, lookups,
+                               available_now=True, sink=FailingFact())
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    audit = spark.read.parquet(f"{root}/{SS.AUDIT}")
+    assert audit.where("status = 'failed' AND table_name = 'fact_event'").count() == 1
+    # The restart replays the failed batch: dimensions gain nothing twice and the fact is loaded.
+    SS.start_star_load(spark, message_stream(spark, split_messages), root, lookups,
+                       available_now=True).awaitTermination()
+    reference = tempfile.mkdtemp(prefix="clickstar-clean-")
+    SS.start_star_load(spark, message_stream(spark, split_messages), reference, lookups,
+                       available_now=True).awaitTermination()
+    assert counts(spark, root) == counts(spark, reference)
+    for table in S.STAR_TABLES:
+        got = spark.read.parquet(f"{root}/{table.name}")
+        want = spark.read.parquet(f"{reference}/{table.name}")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, table.name
