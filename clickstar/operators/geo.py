@@ -156,7 +156,12 @@ def prepare_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS,
     The bucket table is checkpointed to the session's checkpoint folder, so the size check, the
     overlap check and every later join read it instead of recomputing it.
     """
-    buckets = bucket_ranges(ranges, max_buckets).checkpoint(eager=True)
+    # Persisted first, so the checkpoint writes what was computed instead of computing it again.
+    computed = bucket_ranges(ranges, max_buckets).persist()
+    try:
+        buckets = computed.checkpoint(eager=True)
+    finally:
+        computed.unpersist()
     size = buckets.count()
     broadcast = size <= broadcast_rows
     if validate:
