@@ -140,12 +140,72 @@ def event_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted])
 
 
-def decoded_struct(value: Column | str, reason: Column | str, fields: list[str] | None = None) -> Column:
-    """The event struct (all fields, or ``fields``) of an accepted payload; NULL otherwise.
-
-    Each field takes the member with exactly its name. A STRING field keeps a string's value or
-    the compact JSON text of any other value; BOOLEAN and INT fields take only a JSON value of
-    that type, and a mismatch nulls just that field.
+# A number token with a fraction or an exponent after ':', '[' or ','. Spark's JSON reader
+# renders such numbers the Java way (1.7092513365E9) when a text field holds them; payloads
+# that may contain one are decoded exactly instead. A match inside a string only costs speed.
+_FRACTIONAL_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]+)?[eE.]"
+
+
+def _field_value(value, kind):
+    if value is None:
+        return None
+    if isinstance(kind, T.StringType):
+        return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(kind, T.BooleanType):
+        return value if isinstance(value, bool) else None
+    return value if (type(value) is int and -2**31 <= value < 2**31) else None
+
+
+def decode_payload(raw: bytes) -> dict:
+    """The 32 event fields of one accepted payload, rendered as the event record defines them."""
+    obj = json.loads(bytes(raw).decode("utf-8"))
+    return {name: _field_value(obj.get(name), kind) for name, kind in EVENT_FIELDS}
+
+
+EXACT_SCHEMA = T.StructType([T.StructField("reject_reason", T.StringType(), True), *EVENT_SCHEMA.fields])
+
+
+@F.pandas_udf(EXACT_SCHEMA)
+def _check_and_decode(values: pd.Series) -> pd.DataFrame:
+    """Reject reason and, for an accepted payload, its 32 fields, decided exactly in Python for
+    the rare payloads routed here; others arrive as NULL and give NULL."""
+    rows = []
+    for v in values:
+        if v is None:
+            rows.append({})
+            continue
+        reason = classify_payload(v)
+        rows.append({"reject_reason": reason, **(decode_payload(v) if reason is None else {})})
+    out = {"reject_reason": pd.Series([r.get("reject_reason") for r in rows], dtype=object)}
+    for name, kind in EVENT_FIELDS:
+        column = [r.get(name) for r in rows]
+        if isinstance(kind, T.IntegerType):
+            out[name] = pd.array(column, dtype="Int32")
+        elif isinstance(kind, T.BooleanType):
+            out[name] = pd.array(column, dtype="boolean")
+        else:
+            out[name] = pd.Series(column, dtype=object)
+    return pd.DataFrame(out)
+
+
+def with_decoded(df: DataFrame, fields: list[str] | None = None, value: str = "value") -> DataFrame:
+    """Adds ``reject_reason`` and the event fields (all, or ``fields``) decoded from ``value``.
+
+    The JVM decides and decodes nearly every payload. Payloads its strict parser refuses, and
+    accepted ones holding fractional or exponent numbers, take one Arrow-batched Python pass that
+    returns both the verdict and the exact fields. Both steps are generator outputs, so each runs
+    once per row and later filters stay above them.
     """
-    value, reason = _as_col(value), _as_col(reason)
-    return F.when(reason.isNull(), F.from_json(value.cast("string"), event_schema(fields)))
+    schema = event_schema(fields)
+    checked = df.select("*", F.inline(F.array(F.struct(precheck(F.col(value)).alias("_pre")))))
+    pre, text = F.col("_pre"), F.col(value).cast("string")
+    to_python = (pre == _UNDECIDED) | ((pre == _ACCEPTED) & text.rlike(_FRACTIONAL_NUMBER))
+    exact = _check_and_decode(F.when(to_python, F.col(value)))
+    reason = (F.when(pre == _ACCEPTED, F.lit(None).cast("string"))
+              .when(pre == _UNDECIDED, exact.getField("reject_reason")).otherwise(pre))
+    exact_struct = F.struct(*[exact.getField(f.name).alias(f.name) for f in schema.fields])
+    event = F.when(reason.isNull(), F.when(to_python, exact_struct).otherwise(F.from_json(text, schema)))
+    out = checked.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(F.struct(
+        reason.alias("reject_reason"), event.alias("_event")))))
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], "reject_reason",
+                      *[F.col("_event").getField(f.name).alias(f.name) for f in schema.fields])

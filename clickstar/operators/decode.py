@@ -31,15 +31,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
                     fields: list[str] | None = None) -> DataFrame:
     """One row per message: topic, partition, offset, any ``keep`` envelope columns, then the
     event fields (all 32 by default, or just ``fields``, in record order as given). Bad messages
-    give all-NULL fields.
-
-    The decoded record comes out of a generator, so it is parsed once per row and filters on
-    its fields stay above the parse.
-    """
+    give all-NULL fields. Each payload is checked and parsed once (see payload.with_decoded)."""
     names = fields or payload.EVENT_FIELD_NAMES
-    inputs = [*KEY_COLUMNS, *[c for c in keep if c not in KEY_COLUMNS], "value"]
-    checked = with_reject_reason(messages.select(*dict.fromkeys(inputs)))
-    event = payload.decoded_struct(F.col("value"), F.col("reject_reason"), names)
-    out = checked.select(*KEY_COLUMNS, *[c for c in keep if c not in KEY_COLUMNS],
-                         F.inline(F.array(event)))
-    return out.select(*KEY_COLUMNS, *[c for c in keep if c not in KEY_COLUMNS], *names)
+    extra = [c for c in keep if c not in KEY_COLUMNS]
+    inputs = list(dict.fromkeys([*KEY_COLUMNS, *extra, "value"]))
+    decoded = payload.with_decoded(messages.select(*inputs), names)
+    return decoded.select(*KEY_COLUMNS, *extra, *names)

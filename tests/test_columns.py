@@ -146,3 +146,21 @@ def test_payload_reasons_random(spark):
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     got = {bytes(r.value): r.reject_reason for r in with_reject_reason(df).collect()}
     assert got == {v: reason(v) for v in values}
+
+
+def test_decode_numbers_in_text_fields(spark):
+    import json
+
+    from clickstar.operators.decode import decode_messages
+
+    # Made-up events whose text fields hold numbers of several shapes.
+    numbers = ["1709251336.5", "1709251336123", "12.70", "1e3", "0.000001", "100000000.0", "-0.0", "7", "1.5e300"]
+    docs = [('{"_id":"e%d","time_stamp":%s,"option":[%s,{"k":%s}],"store_id":"x:1.5"}' % (i, n, n, n)).encode()
+            for i, n in enumerate(numbers)]
+    df = spark.createDataFrame([("t", 0, i, d) for i, d in enumerate(docs)],
+                               "topic string, partition int, offset bigint, value binary")
+    got = {r.offset: (r.time_stamp, r.option, r.store_id) for r in decode_messages(df).collect()}
+    for i, n in enumerate(numbers):
+        v = json.loads(n)
+        text = json.dumps(v, separators=(",", ":"))
+        assert got[i] == (text, json.dumps([v, {"k": v}], separators=(",", ":")), "x:1.5"), n
