@@ -78,6 +78,23 @@ def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("messages") >= 2))
 
 
+def shared_events(spark: SparkSession, folder: str, parts: tuple[str, ...],
+                  lookups: E.Lookups | None = None) -> DataFrame:
+    """Enriched attributes of every message plus the copy order (timestamp, partition, offset),
+    decoded once and checkpointed to the session's checkpoint folder, for jobs that derive
+    several tables from them: each reads the checkpoint instead of decoding the messages again."""
+    if lookups is None and ("place" in parts or "agent" in parts):
+        lookups = E.Lookups.load(spark, folder, places="place" in parts, agents="agent" in parts)
+    rows = E.decoded(spark, folder, parts, keep=("timestamp",))
+    enriched = E.enrich(rows, lookups, parts, keep=("topic", "timestamp", "partition", "offset"))
+    return enriched.checkpoint(eager=True)
+
+
+def first_copy_facts(shared: DataFrame) -> DataFrame:
+    """Fact rows (one per event id, earliest copy) from ``shared_events``."""
+    return E.first_copies(shared, id_col="event_id")
+
+
 def all_events(spark: SparkSession, folder: str, parts: tuple[str, ...],
                lookups: E.Lookups | None = None) -> DataFrame:
     """Enriched attributes of every message (bad and repeated ones included)."""
@@ -151,18 +168,18 @@ FACT_PARTS = ("store", "referrer", "place", "agent", "time", "product")
 def load_fact_event(spark: SparkSession, folder: str) -> DataFrame:
     """The event fact: one row per distinct event id from its earliest copy. Messages without an
     id go to a rejects table."""
-    facts = E.facts(spark, folder, FACT_PARTS)
-    out = write_dimension(spark, S.fact_event(facts), "fact_event", ("event_id",))
-    rejects = decode_messages(read_messages(spark, folder), fields=["_id"]).where(F.col("_id").isNull())
-    write_table(spark, rejects.select("topic", "partition", "offset"), "fact_event_rejects", mode="append")
+    shared = shared_events(spark, folder, FACT_PARTS)
+    out = write_dimension(spark, S.fact_event(first_copy_facts(shared)), "fact_event", ("event_id",))
+    rejects = shared.where(F.col("event_id").isNull())
+    write_table(spark, rejects.select("topic", "partition", "offset"),
+                "fact_event_rejects", mode="append")
     return out
 
 
 def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Facts whose foreign keys have no dimension row, with the star built from the whole input."""
-    lookups = E.Lookups.load(spark, folder)
-    every = all_events(spark, folder, E.ALL_PARTS, lookups)
-    fact = S.fact_event(E.facts(spark, folder, FACT_PARTS, lookups))
+    every = shared_events(spark, folder, E.ALL_PARTS, E.Lookups.load(spark, folder))
+    fact = S.fact_event(first_copy_facts(every))
     dims = {
         "time_id": (S.dim_time(every), "time_id"),
         "product_id": (S.dim_product(every), "product_id"),

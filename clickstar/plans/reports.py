@@ -8,13 +8,16 @@ from clickstar.operators import enrich as E
 from clickstar.operators.decode import decode_messages
 from clickstar.operators import reports as R
 from clickstar.operators import sessions as SE
-from clickstar.plans.events import product_dimension
+from clickstar.operators import star as S
+from clickstar.plans.events import first_copy_facts, shared_events
 from clickstar.sources.tables import read_messages
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most viewed products with their names."""
-    return R.top_products(E.facts(spark, folder, ("product",)), product_dimension(spark, folder))
+    """The ten most viewed products with their names (named as the product dimension does,
+    from every message). Messages are decoded once for both the views and the names."""
+    shared = shared_events(spark, folder, ("product",))
+    return R.top_products(first_copy_facts(shared), S.dim_product(shared))
 
 
 def geo_trends(spark: SparkSession, folder: str) -> DataFrame:

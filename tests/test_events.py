@@ -200,3 +200,20 @@ def test_enriched_events(spark, folder, world):
             if c == "event_ts" and value is not None:
                 value = value.replace(tzinfo=None)
             assert value == r["x"][c], (key(r), c, value, r["x"][c])
+
+
+def test_fact_orphan_keys(spark, folder, world):
+    xs = [r["x"] for r in world]
+    fs = facts(world)
+    dims = {
+        "time_id": {x["time_id"] for x in xs},
+        "product_id": {x["product_ref"] for x in xs if x["product_ref"] is not None},
+        "store_id": {x["store_id"] for x in xs if x["store_id"] is not None},
+        "location_id": {x["location_id"] for x in xs},
+        "referrer_id": {x["referrer_id"] for x in xs},
+        "browser_id": {x["browser_id"] for x in xs},
+        "os_id": {x["os_id"] for x in xs},
+    }
+    want = {k: (sum(1 for f in fs if f[k] is None or f[k] not in keys), len(fs)) for k, keys in dims.items()}
+    got = {r.fk_column: (r.orphan_facts, r.facts) for r in PE.fact_orphan_keys(spark, folder).collect()}
+    assert got == want
