@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.columns import (
-    fact_product_id, hash_key, lenient_int, nullable_hash_key, product_name, referrer_origin, store_label,
+    fact_product_id, lenient_int, nullable_hash_key, product_name, referrer_origin, store_label,
 )
 from clickstar.functions.times import calendar_columns, epoch_seconds_to_timestamp, parse_local_time, time_key
 from clickstar.operators import agents as agent_ops
@@ -185,5 +185,3 @@ def fact_keys(enriched: DataFrame) -> DataFrame:
     return enriched.select("event_id", "time_id", "product_id", "store_id", "location_id", "referrer_id",
                            "browser_id", "os_id", "collection")
 
-
-__all__ = ["Lookups", "decoded", "first_copies", "enrich", "enriched_events", "facts", "fact_keys", "hash_key"]

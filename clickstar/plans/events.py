@@ -221,5 +221,3 @@ def approx_distinct_ips_by_country(spark: SparkSession, folder: str) -> DataFram
     placed = geo.with_places(rows, "ip", lookups.buckets, lookups.broadcast_ranges)
     return R.approx_distinct(placed, "country", "ip", "addresses")
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]
