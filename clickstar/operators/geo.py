@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.columns import UNKNOWN, place_key
 from clickstar.functions.network import ip_key
+from clickstar.session import shared_root
 
 # Prefix lengths in hex digits, finest first: IPv4 keys have 8 hex digits, IPv6 keys 32.
 IPV4_LEVELS = (6, 4, 2, 0)
@@ -156,6 +157,7 @@ def prepare_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS,
     The bucket table is checkpointed to the session's checkpoint folder, so the size check, the
     overlap check and every later join read it instead of recomputing it.
     """
+    shared_root(ranges.sparkSession)
     # Persisted first, so the checkpoint writes what was computed instead of computing it again.
     computed = bucket_ranges(ranges, max_buckets).persist()
     try:

@@ -13,6 +13,7 @@ from clickstar.operators import enrich as E
 from clickstar.operators import reports as R
 from clickstar.operators import star as S
 from clickstar.operators.decode import decode_messages, rejected_messages, validate_messages, with_reject_reason
+from clickstar.session import shared_root
 from clickstar.sinks_io import write_dimension, write_table
 from clickstar.sources.tables import read_messages, read_table
 
@@ -87,6 +88,7 @@ def shared_events(spark: SparkSession, folder: str, parts: tuple[str, ...],
         lookups = E.Lookups.load(spark, folder, places="place" in parts, agents="agent" in parts)
     rows = E.decoded(spark, folder, parts, keep=("timestamp",))
     enriched = E.enrich(rows, lookups, parts, keep=("topic", "timestamp", "partition", "offset"))
+    shared_root(spark)
     return enriched.checkpoint(eager=True)
 
 
