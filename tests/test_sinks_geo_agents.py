@@ -89,3 +89,14 @@ def test_agent_rules(spark):
                    None: ("Unknown", "Unknown")}
     joined = A.with_agent_families(df, compiled, per_row=False).collect()
     assert {r.user_agent: (r.os_name, r.browser_name) for r in joined} == got
+
+
+def test_bucket_table_stays_bounded(spark, sf001):
+    ranges = spark.read.parquet(f"{sf001}/ip_ranges.parquet")
+    buckets = geo.bucket_ranges(ranges)
+    n = ranges.count()
+    per_range = buckets.groupBy("range_id").count()
+    assert per_range.count() == n
+    assert per_range.agg(F.max("count")).first()[0] <= geo.DEFAULT_MAX_BUCKETS
+    # A bucket holds few ranges, so each probe checks only a handful of candidates.
+    assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 256 // geo.DEFAULT_MAX_BUCKETS + 2
