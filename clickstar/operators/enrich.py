@@ -49,21 +49,26 @@ class Lookups:
     buckets: DataFrame | None = None
     broadcast_ranges: bool = True
     rules: dict | None = None
+    range_levels: list[int] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, places: bool = True, agents: bool = True,
              validate_ranges: bool = True) -> "Lookups":
         """Prepared lookups of ``folder``. Preparation (bucketing, checkpoint, overlap check, rule
         compilation) runs once per session and table version; later calls reuse it."""
-        buckets, broadcast = (None, True)
+        buckets, broadcast, levels = (None, True, None)
         if places:
-            buckets, broadcast = _cached(spark, table_path(folder, "ip_ranges"), validate_ranges, lambda: geo.prepare_ranges(
-                read_table(spark, folder, "ip_ranges"), validate=validate_ranges))
+            def prepare():
+                prepared, may_broadcast = geo.prepare_ranges(read_table(spark, folder, "ip_ranges"),
+                                                             validate=validate_ranges)
+                return prepared, may_broadcast, geo.used_levels(prepared)
+
+            buckets, broadcast, levels = _cached(spark, table_path(folder, "ip_ranges"), validate_ranges, prepare)
         rules = None
         if agents:
             rules = _cached(spark, table_path(folder, "ua_rules"), True,
                             lambda: agent_ops.load_rules(read_table(spark, folder, "ua_rules")))
-        return cls(buckets, broadcast, rules)
+        return cls(buckets, broadcast, rules, levels)
 
 
 _PREPARED: dict[tuple, object] = {}
@@ -127,7 +132,7 @@ def enrich(events: DataFrame, lookups: Lookups | None, parts: tuple[str, ...] =
     df = events
     looked_up: list[str] = []
     if "place" in parts:
-        df = geo.with_places(df, "ip", lookups.buckets, lookups.broadcast_ranges)
+        df = geo.with_places(df, "ip", lookups.buckets, lookups.broadcast_ranges, lookups.range_levels)
         looked_up += ["country", "region", "city", "location_id"]
     if "agent" in parts:
         df = agent_ops.with_agent_families(df, lookups.rules)

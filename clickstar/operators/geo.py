@@ -96,8 +96,13 @@ def _side(buckets: DataFrame, broadcast: bool) -> DataFrame:
     return F.broadcast(side) if broadcast else side
 
 
+def used_levels(buckets: DataFrame) -> list[int]:
+    """The levels that hold ranges (at most nine small integers), so probes skip empty levels."""
+    return sorted(r[0] for r in buckets.select("level").distinct().collect())
+
+
 def locate(df: DataFrame, key_col: str, buckets: DataFrame, broadcast: bool = True,
-           keep_range_id: bool = False) -> DataFrame:
+           keep_range_id: bool = False, levels: list[int] | None = None) -> DataFrame:
     """Adds country, region and city (NULL when no range holds the key) to ``df``.
 
     One left equi-join per level on the level-tagged bucket, with ``lo <= key <= hi`` as the
@@ -107,14 +112,19 @@ def locate(df: DataFrame, key_col: str, buckets: DataFrame, broadcast: bool = Tr
     side = _side(buckets, broadcast)
     key = F.col(key_col)
     out = df
-    for index in range(LEVEL_COUNT):
+    probed = list(range(LEVEL_COUNT)) if levels is None else list(levels)
+    for index in probed:
         g = f"_g{index}"
         cond = ((probe_bucket(key, index) == F.col(f"{g}.bucket"))
                 & (key >= F.col(f"{g}.lo")) & (key <= F.col(f"{g}.hi")))
         out = out.join(side.alias(g), cond, "left")
-    levels = [f"_g{i}" for i in range(LEVEL_COUNT)]
-    places = [F.coalesce(*[F.col(f"{g}.{c}") for g in levels]).alias(c) for c in PLACE_COLUMNS]
-    extra = [F.coalesce(*[F.col(f"{g}.range_id") for g in levels]).alias("range_id")] if keep_range_id else []
+    if not probed:
+        nothing = F.lit(None).cast("string")
+        extra = [nothing.alias("range_id")] if keep_range_id else []
+        return out.select(*[F.col(f"`{c}`") for c in df.columns], *[nothing.alias(c) for c in PLACE_COLUMNS], *extra)
+    aliases = [f"_g{i}" for i in probed]
+    places = [F.coalesce(*[F.col(f"{g}.{c}") for g in aliases]).alias(c) for c in PLACE_COLUMNS]
+    extra = [F.coalesce(*[F.col(f"{g}.range_id") for g in aliases]).alias("range_id")] if keep_range_id else []
     return out.select(*[F.col(f"`{c}`") for c in df.columns], *places, *extra)
 
 
@@ -171,14 +181,15 @@ def prepare_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS,
     return buckets, broadcast
 
 
-def with_places(df: DataFrame, ip_col: str, buckets: DataFrame, broadcast: bool = True) -> DataFrame:
+def with_places(df: DataFrame, ip_col: str, buckets: DataFrame, broadcast: bool = True,
+                levels: list[int] | None = None) -> DataFrame:
     """Adds country, region, city and location_id for the address text in ``ip_col``.
 
     Each attribute is 'Unknown' on its own when the address is NULL, empty or invalid, when no
     range holds it, or when the range's value is empty; '-' placeholders pass through.
     """
     keyed = df.withColumn("_ip_key", ip_key(F.col(ip_col)))
-    located = locate(keyed, "_ip_key", buckets, broadcast)
+    located = locate(keyed, "_ip_key", buckets, broadcast, levels=levels)
     cols = [c for c in df.columns]
     placed = located.select(*cols, *place_columns(F.col("country"), F.col("region"), F.col("city")))
     return placed.withColumn("location_id", place_key("city", "region", "country"))

@@ -53,10 +53,10 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def ip_geolocation(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct visitor address text with its place and location key."""
-    buckets, broadcast = geo.prepare_ranges(read_table(spark, folder, "ip_ranges"))
+    lookups = E.Lookups.load(spark, folder, places=True, agents=False)
     ips = decode_messages(read_messages(spark, folder), fields=["ip"]).select("ip").where(
         F.col("ip").isNotNull()).distinct()
-    return geo.with_places(ips, "ip", buckets, broadcast).select("ip", "country", "region", "city", "location_id")
+    return geo.with_places(ips, "ip", lookups.buckets, lookups.broadcast_ranges, lookups.range_levels).select("ip", "country", "region", "city", "location_id")
 
 
 def agent_families(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +220,6 @@ def approx_distinct_ips_by_country(spark: SparkSession, folder: str) -> DataFram
     """Estimated distinct visitor addresses per country from HLL sketches."""
     lookups = E.Lookups.load(spark, folder, places=True, agents=False)
     rows = decode_messages(read_messages(spark, folder), fields=["ip"])
-    placed = geo.with_places(rows, "ip", lookups.buckets, lookups.broadcast_ranges)
+    placed = geo.with_places(rows, "ip", lookups.buckets, lookups.broadcast_ranges, lookups.range_levels)
     return R.approx_distinct(placed, "country", "ip", "addresses")
 

@@ -62,7 +62,7 @@ def live_top_products_counts(stream: DataFrame) -> DataFrame:
 
 def live_geo_counts(stream: DataFrame, lookups: Lookups) -> DataFrame:
     events = distinct_events(stream, ["ip", "local_time"])
-    placed = geo.with_places(events, "ip", lookups.buckets, lookups.broadcast_ranges)
+    placed = geo.with_places(events, "ip", lookups.buckets, lookups.broadcast_ranges, lookups.range_levels)
     day = F.to_date(parse_local_time(time_key("local_time")))
     return placed.groupBy(day.alias("local_date"), "country", "region", "city").agg(
         F.count(F.lit(1)).alias("events"))

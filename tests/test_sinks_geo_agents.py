@@ -52,8 +52,11 @@ def test_range_join_matches_scan(spark, seed):
     probes += [str(ipaddress.IPv4Address(rng.getrandbits(32))) for _ in range(50)] + ["::ffff:" + str(next(a for a, _, _ in parsed if a.version == 4))]
     df = spark.createDataFrame(ranges, "ip_from string, ip_to string, country string, region string, city string")
     buckets, broadcast = geo.prepare_ranges(df)
-    got = {r.ip: r.country for r in geo.with_places(
-        spark.createDataFrame([(p,) for p in probes], "ip string"), "ip", buckets, broadcast).collect()}
+    probe_df = spark.createDataFrame([(p,) for p in probes], "ip string")
+    got = {r.ip: r.country for r in geo.with_places(probe_df, "ip", buckets, broadcast).collect()}
+    used = {r.ip: r.country for r in geo.with_places(
+        probe_df, "ip", buckets, broadcast, levels=geo.used_levels(buckets)).collect()}
+    assert used == got
 
     def scan(text):
         a = ipaddress.ip_address(text)
