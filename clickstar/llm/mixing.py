@@ -136,12 +136,12 @@ def curriculum(docs: DataFrame, budget: float = 1.5, repeats: int = 2) -> DataFr
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What the mix takes of each of all ``documents``, in the order of first use."""
+    """What the mix takes of each of all ``documents``, in the order of first use; unused ones last."""
     docs = read_table(spark, folder, "documents")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "words")
     first = F.get(F.col("passes"), F.lit(0))["position"]
     return (
         scheduled(sized)
         .select("doc_id", "size", "source_size", "target", "taken", first.alias("first_position"))
-        .orderBy(F.col("first_position").asc_nulls_last())
+        .orderBy(F.col("first_position").asc_nulls_last(), F.xxhash64("doc_id"))
     )
