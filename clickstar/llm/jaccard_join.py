@@ -15,8 +15,8 @@ from clickstar.llm.storage import stored
 from clickstar.llm.words import SPACED, hashed_words, mix
 from clickstar.sources.tables import read_table
 
-#: Documents per tile.
-TILE = 512
+#: Documents and shingles per tile, about.
+TILE_DOCS, TILE_SHINGLES = 4096, 1 << 20
 #: Bits of a set's bitmap.
 BITS = 1024
 #: Documents and bytes handled at a time; 12 bits number the documents of a piece.
@@ -140,24 +140,25 @@ def tile_links(nodes: np.ndarray, side: np.ndarray, sets: list[np.ndarray], perc
         apart = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1, dtype=np.int64)
         both = sizes[later] + sizes[i]
         # overlap is at most (both - apart) / 2, and union is what is left of both
-        likely = later[100 * (both - apart) >= percent * (both + apart)]
-        for j in likely:
-            if group[i] == group[j]:
-                continue
+        likely = later[(100 * (both - apart) >= percent * (both + apart)) & (group[later] != group[i])]
+        while len(likely):
+            j, likely = likely[0], likely[1:]
             a, b = sets[i], sets[j]
             place = np.searchsorted(a, b)
             shared = int((a[np.minimum(place, len(a) - 1)] == b).sum())
             if 100 * shared >= percent * (len(a) + len(b) - shared):
                 links.append((int(nodes[i]), int(nodes[j])))
                 group[group == group[j]] = group[i]
+                likely = likely[group[likely] != group[i]]
     return links
 
 
-def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int, tile: int = TILE) -> DataFrame:
+def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int,
+               tile: tuple[int, int] = (TILE_DOCS, TILE_SHINGLES)) -> DataFrame:
     """``a, b``: links between different sets, enough to connect all that are linked.
 
     Sets that agree in a signature are gathered in clusters; every link lies within one. A cluster's
-    sets are dealt by size band into tiles of about ``tile``, and each pair of tiles whose sizes can
+    sets are dealt by size band into tiles of about ``tile`` (sets, shingles), and each pair of tiles whose sizes can
     match is a task of its own, however large the cluster.
     """
     exploded = signed.select("node", F.explode("signatures").alias("signature"))
@@ -168,10 +169,11 @@ def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int, tile: i
     members = stored(
         signed.join(clusters, "node").groupBy("node", "component")
         .agg(F.min(F.struct("text_key", "doc_id")).alias("of"), F.max("n_shingles").alias("n_shingles"))
-        .select("node", "component", "of.*", band.alias("band")),
+        .select("node", "component", "of.*", "n_shingles", band.alias("band")),
         "members",
     )
-    counts = members.groupBy("component", "band").agg(F.ceil(F.count("*") / tile).cast("int").alias("slices"))
+    slices = F.ceil(F.greatest(F.count("*") / tile[0], F.sum("n_shingles") / tile[1])).cast("int")
+    counts = members.groupBy("component", "band").agg(slices.alias("slices"))
     tiles = counts.select("component", "band", "slices", F.explode(F.sequence(F.lit(1), "slices")).alias("slice"))
     one, two = tiles.alias("one"), tiles.alias("two")
     least = F.array(*(F.lit(int(e)) for e in ends))

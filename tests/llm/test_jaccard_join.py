@@ -24,7 +24,7 @@ def groups(rows, n, percent):
     return {d: (len(sets[d]), least[d]) for d in sets}
 
 
-@pytest.mark.parametrize(("n", "percent", "tile"), [(3, 90, 512), (3, 90, 4), (5, 80, 6), (2, 80, 3)])
+@pytest.mark.parametrize(("n", "percent", "tile"), [(3, 90, (512, 10**6)), (3, 90, (4, 10**6)), (5, 80, (100, 300)), (2, 80, (3, 500))])
 def test_groups_match_all_pairs(spark, n, percent, tile, monkeypatch):
     monkeypatch.setattr(J.near_links, "__defaults__", (tile,))
     rng = random.Random(n * percent)
