@@ -49,21 +49,29 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 @lru_cache(maxsize=4)
-def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower ends of size bands that grow by 1.4, and how many classes a band's sets are split into.
+def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower ends of size bands that grow by a quarter, into how many classes the sets of a band are
+    split, and how many of the classes a set must show.
 
-    Two sets of the band (or one from below) with enough overlap differ in fewer shingles than there
-    are classes, so they agree in one class at least.
+    Two sets of the band (or one from below) with enough overlap differ in fewer shingles than they
+    show classes, so they agree in one of these at least. There are some classes to spare, so that
+    sparse ones needn't be shown.
     """
     ends = [1]
     while ends[-1] < 1 << 40:
-        ends.append(max(ends[-1] + 1, ends[-1] * 7 // 5))
+        ends.append(max(ends[-1] + 1, ends[-1] * 5 // 4))
     ends = np.array(ends, dtype=np.int64)
-    return ends[:-1], 2 * (ends[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    shown = 2 * (ends[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    return ends[:-1], shown + shown * 3 // 20, shown
 
 
 def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A key for each whole set, and signatures of its classes with the document each belongs to."""
+    """A key for each whole set, and signatures of its classes with the document each belongs to.
+
+    A set shows its classes of three members or more; if these are too few, those that aren't empty;
+    if these are too few as well, all. Of two sets, the one that shows more kinds shows whatever the
+    other does where they agree.
+    """
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     scrambled = mix(sets + np.uint64(1))
@@ -74,7 +82,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         return mix(one + two * np.uint64(0x9E3779B97F4A7C15))
 
     keys = mix(summed(owner, slice(None), len(sizes)) + sizes.astype(np.uint64))
-    ends, classes = size_bands(percent)
+    ends, classes, shown = size_bands(percent)
     band = np.searchsorted(ends, np.maximum(sizes, 1), side="right") - 1
     found, owners = [], []
     for above in range(3):  # sets also meet those of the bands above that they can match
@@ -87,8 +95,11 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
         total = summed(place, of, int(split.sum()))
         doc = np.repeat(np.arange(len(sizes)), split)
         nth = np.arange(len(doc)) - first[doc]
-        found.append(mix(total ^ mix((home[doc] * (1 << 40) + nth).astype(np.uint64))))
-        owners.append(doc)
+        members = np.bincount(place, minlength=len(doc))
+        enough = [np.bincount(doc[members >= least], minlength=len(sizes)) >= shown[home] for least in (3, 1)]
+        show = members >= np.where(enough[0], 3, np.where(enough[1], 1, 0))[doc]
+        found.append(mix(total ^ mix((home[doc] * (1 << 40) + nth).astype(np.uint64)))[show])
+        owners.append(doc[show])
     return keys, np.concatenate(found), np.concatenate(owners)
 
 
