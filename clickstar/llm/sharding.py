@@ -115,6 +115,15 @@ def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     return docs.join(place_groups(groups, shards), "group_key")
 
 
+def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """``docs`` with the shard of each document, equal texts together; a column ``shard`` is replaced."""
+    packed = docs.select(
+        F.struct("*").alias("document"), text_key(F.col("text")).alias("group_key"), text_bytes(F.col("text")).alias("bytes")
+    )
+    columns = [F.col(f"document.`{c}`") for c in docs.columns if c != "shard"]
+    return with_shards(packed, shards).select(*columns, "shard")
+
+
 def with_slots(placed: DataFrame, order: list[str], slices: int = SLICES) -> DataFrame:
     """Number the rows of each shard from 0 without a gap, as column ``slot``.
 
