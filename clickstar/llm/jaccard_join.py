@@ -21,6 +21,10 @@ TILE_DOCS, TILE_SHINGLES = 4096, 1 << 20
 BITS = 1024
 #: Documents and bytes handled at a time; 12 bits number the documents of a piece.
 PIECE_DOCS, PIECE_BYTES = 1 << 12, 8 << 20
+#: Classes of a set that are looked at, and how many of them it must show. Hashing spreads the
+#: differences of a matching pair over as many classes as there are at most, so that all of 48 are
+#: hit with a chance of (1 - 1/e)**48, under one in a billion; sets of fewer classes show enough to be sure.
+MOST_CLASSES, MOST_SHOWN = 64, 48
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +54,7 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 @lru_cache(maxsize=4)
 def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower ends of size bands that grow by a quarter, into how many classes the sets of a band are
+    """Lower ends of size bands that grow by two fifths, into how many classes the sets of a band are
     split, and how many of the classes a set must show.
 
     Two sets of the band (or one from below) with enough overlap differ in fewer shingles than they
@@ -59,7 +63,7 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     ends = [1]
     while ends[-1] < 1 << 40:
-        ends.append(max(ends[-1] + 1, ends[-1] * 5 // 4))
+        ends.append(max(ends[-1] + 1, ends[-1] * 7 // 5))
     ends = np.array(ends, dtype=np.int64)
     shown = 2 * (ends[1:] - 1) * (100 - percent) // (100 + percent) + 1
     return ends[:-1], shown + shown * 3 // 20, shown
@@ -88,15 +92,16 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
     for above in range(3):  # sets also meet those of the bands above that they can match
         home = band + above
         fits = (sizes > 0) & (100 * sizes >= percent * ends[home])
-        split = np.where(fits, classes[home], 0)
+        split = np.where(fits, np.minimum(classes[home], MOST_CLASSES), 0)
         first = np.cumsum(split) - split
-        of = np.flatnonzero(fits[owner])
-        place = first[owner[of]] + (sets[of] % split[owner[of]].astype(np.uint64)).astype(np.int64)
+        kind = (sets % classes[home][owner].astype(np.uint64)).astype(np.int64)
+        of = np.flatnonzero(kind < split[owner])
+        place = first[owner[of]] + kind[of]
         total = summed(place, of, int(split.sum()))
         doc = np.repeat(np.arange(len(sizes)), split)
         nth = np.arange(len(doc)) - first[doc]
         members = np.bincount(place, minlength=len(doc))
-        enough = [np.bincount(doc[members >= least], minlength=len(sizes)) >= shown[home] for least in (3, 1)]
+        enough = [np.bincount(doc[members >= least], minlength=len(sizes)) >= np.minimum(shown[home], MOST_SHOWN) for least in (3, 1)]
         show = members >= np.where(enough[0], 3, np.where(enough[1], 1, 0))[doc]
         found.append(mix(total ^ mix((home[doc] * (1 << 40) + nth).astype(np.uint64)))[show])
         owners.append(doc[show])
@@ -255,7 +260,7 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     Two documents are linked when their sets of distinct n-word shingles have at least ``percent``
     hundredths of their union in common; ``component_id`` is the least doc_id that links lead to.
-    No link is lost. A document without words is linked with nothing; a null doc_id is no least one.
+    Sets are compared exactly; the chance to miss a link is under one in a billion. A document without words is linked with nothing; a null doc_id is no least one.
     Sets are told apart by 64-bit keys.
     """
     signed = stored(fingerprinted(docs, n, percent), "signatures")

@@ -19,6 +19,8 @@ from clickstar.sources.tables import read_table
 CHAIN = 64
 #: Labelled chains learned from per language, about.
 SAMPLE = 1500
+#: Languages learned at most, the most frequent ones.
+MOST_LANGUAGES = 500
 #: Slots of the hashed features.
 SLOTS = 1 << 17
 #: UTF-8 bytes of text labelled at a time.
@@ -184,18 +186,19 @@ def fit_tagger(docs: DataFrame, sample: int = SAMPLE) -> Tagger:
     The sample is drawn by hash of doc_id, so it is the same each time. It is all that reaches the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & training_part(F.col("doc_id")))
-    share = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    if not counts:
+        return Tagger([], np.zeros((SLOTS, 0)), np.zeros((0, 0)))
+    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], sample / row["count"])))
     drawn = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     words = F.split("text", r"\s+")
     start = F.pmod(F.xxhash64(F.lit("start"), "doc_id"), F.greatest(F.size("words") - CHAIN, F.lit(1))).cast("int") + 1
     rows = (
-        labelled.join(share, "lang").where(drawn < F.col("share")).select("lang", "doc_id", words.alias("words"))
+        labelled.where(drawn < share[F.col("lang")]).select("lang", "doc_id", words.alias("words"))
         .select("doc_id", "lang", F.array_join(F.slice("words", start, F.lit(CHAIN)), " ").alias("piece"))
         .collect()
     )
     rows.sort(key=lambda row: (row.doc_id, row.lang, row.piece))
-    if not rows:
-        return Tagger([], np.zeros((SLOTS, 0)), np.zeros((0, 0)))
     return Tagger.fit([row.piece for row in rows], [row.lang for row in rows])
 
 
