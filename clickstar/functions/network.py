@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clickstar.functions.columns import _as_col
 
 _OCTET = r"(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
-_HEX_GROUP = r"^[0-9a-f]{1,4}$"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+_HEX_GROUP = r"^[0-9a-f]{1,4}\z"
 # Prefix of IPv4-mapped IPv6 addresses (::ffff:0:0/96) as 24 hex digits.
 _MAPPED_PREFIX = "00000000000000000000ffff"
 
@@ -65,7 +65,7 @@ def _ipv6_from_text(s2: Column) -> Column:
                 F.array().cast("array<string>")).alias("r"))
         return let(halves, lambda h: _ipv6_from_groups(parts, h))
 
-    return F.when(s2.rlike(r"^[0-9a-f:]+$"), let(F.split(s2, "::", -1), on_parts))
+    return F.when(s2.rlike(r"^[0-9a-f:]+\z"), let(F.split(s2, "::", -1), on_parts))
 
 
 def _ipv6_hex(text: Column) -> Column:

@@ -142,15 +142,17 @@ def event_schema(fields: list[str] | None = None) -> T.StructType:
 
 # A number token with a fraction or an exponent after ':', '[' or ','. Spark's JSON reader
 # renders such numbers the Java way (1.7092513365E9) when a text field holds them; payloads
-# that may contain one are decoded exactly instead. A match inside a string only costs speed.
-_FRACTIONAL_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]+)?[eE.]"
+# that may contain one are decoded exactly instead. A member's colon follows its closing quote, so
+# agents ("rv:109.0") and IPv6 addresses don't match. A match inside a string only costs speed.
+_FRACTIONAL_NUMBER = r'(?:"\s*:|[\[,])\s*-?[0-9]+(\.[0-9]+)?[eE.]'
 
 
 def _field_value(value, kind):
     if value is None:
         return None
     if isinstance(kind, T.StringType):
-        return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return text.encode("utf-8", "replace").decode("utf-8")  # half of a surrogate pair becomes "?"
     if isinstance(kind, T.BooleanType):
         return value if isinstance(value, bool) else None
     return value if (type(value) is int and -2**31 <= value < 2**31) else None

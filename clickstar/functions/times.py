@@ -14,7 +14,7 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 # Visitor wall clock: yyyy-MM-dd H:mm:ss with a one- or two-digit hour.
-_LOCAL_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):([0-5]\d):([0-5]\d)$"
+_LOCAL_TIME = r"^(?!0000)(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):([0-5]\d):([0-5]\d)\z"
 
 
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:

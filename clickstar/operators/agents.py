@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 from clickstar.functions.columns import UNKNOWN, hash_key
 
 KINDS = ("os", "browser")
-# The compiled chain must stay within what code generation handles comfortably.
-DEFAULT_MAX_RULES = 5000
 # Largest distinct-agent table joined back by broadcast; beyond it the join shuffles.
 DEFAULT_BROADCAST_AGENTS = 2_000_000
 
 
-def load_rules(rules: DataFrame, max_rules: int = DEFAULT_MAX_RULES) -> dict[str, list[tuple[str, str]]]:
+def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Ordered (pattern, family) lists per kind. Rows equal in kind and priority are copies."""
-    size = rules.count()
-    if size > max_rules:
-        raise ValueError(f"user-agent rule table has {size} rows, more than {max_rules}")
     rows = rules.select("kind", "priority", "pattern", "family").distinct().collect()
     out: dict[str, list[tuple[str, str]]] = {k: [] for k in KINDS}
     for row in sorted(rows, key=lambda r: (r["kind"], r["priority"], r["pattern"], r["family"])):

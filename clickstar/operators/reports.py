@@ -190,19 +190,21 @@ def arrival_delay_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def approx_top_products(facts: DataFrame, n: int = TOP_N, tracked: int = 10000) -> DataFrame:
-    """Most viewed products from a mergeable frequent-items sketch (bounded memory per task)."""
-    sketch = views(facts).agg(F.expr(f"approx_top_k(product_id, {n}, {tracked})").alias("top"))
-    items = sketch.select(F.posexplode("top").alias("pos", "item"))
+    """Most viewed products from a mergeable frequent-items sketch (bounded memory per task), of those
+    with at least a fiftieth of all views."""
+    sketch = views(facts).agg(F.expr(f"approx_top_k(product_id, {n}, {tracked})").alias("top"),
+                              F.count("*").alias("views"))
+    items = sketch.select("views", F.posexplode("top").alias("pos", "item")).where("50 * item.count >= views")
     return items.select((F.col("pos") + 1).cast("int").alias("rank"),
                         F.col("item.item").alias("product_id"),
                         F.col("item.count").cast("bigint").alias("est_views"))
 
 
-def approx_distinct(rows: DataFrame, group: str, value: str, out: str, lg_k: int = 12) -> DataFrame:
+def approx_distinct(rows: DataFrame, group: str, value: str, out: str, lg_k: int = 14) -> DataFrame:
     """Distinct non-NULL, non-empty ``value`` texts per group from mergeable HLL sketches.
 
-    Sketches are exact while a group holds few values and about 1.6% off beyond that.
+    Sketches are exact while a group holds few values and about 0.8% off beyond that.
     """
-    kept = rows.where(F.col(value).isNotNull() & (F.col(value) != ""))
-    return kept.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("bigint").alias(out))
+    present = F.when(F.col(value) != "", F.col(value))
+    return rows.groupBy(group).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(present, lg_k)), F.lit(0)).cast("bigint").alias(out))

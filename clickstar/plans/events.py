@@ -29,8 +29,8 @@ def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages an archive refuses, with the reason and the original bytes."""
-    return rejected_messages(read_messages(spark, folder))
+    """Write the messages an archive refuses to a table, with the reason and the original bytes."""
+    return write_table(spark, rejected_messages(read_messages(spark, folder)), "rejects")
 
 
 def archive_documents(messages: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def start_live_alerts(spark: SparkSession, folder: str, root: str, available_now
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    alerts = spark.read.parquet(f"{root}/alerts").where(F.col("dag") != _MARKER)
+    texts = ", ".join(f"{c} string" for c in M.ALERT_COLUMNS if c not in ("cluster", "snapshot_ts"))
+    # an explicit schema keeps cluster names text, whatever they look like
+    alerts = spark.read.schema(f"cluster string, snapshot_ts timestamp, {texts}").parquet(f"{root}/alerts").where(F.col("dag") != _MARKER)
     return alerts.select(*M.ALERT_COLUMNS)
 
 
