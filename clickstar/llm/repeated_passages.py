@@ -87,6 +87,13 @@ def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: lis
     if frame.empty:
         return
     unique = frame.groupby(["name", "text"], sort=False)["doc"].min().reset_index()
+    alone = unique.groupby("name")["text"].transform("size") == 1
+    copies = frame.merge(unique[alone], on=["name", "text"], suffixes=("", "_least"))  # whole fragments alike
+    copies = copies[copies["doc"] > copies["doc_least"]]
+    yield from zip(copies["doc"], copies["start"], copies["start"] + copies["text"].str.len())
+    unique = unique[~alone].reset_index(drop=True)
+    if unique.empty:
+        return
     classes = equal_strings(unique["text"].tolist())
     sizes = unique["text"].str.len().to_numpy() + 1
     owner = np.repeat(unique["doc"].to_numpy(), sizes)
