@@ -35,7 +35,6 @@ class FMIndex:
 
     def __init__(self, text: np.ndarray, symbols: int, sample: int = SAMPLE):
         order = suffix_order(text)
-        self.order = order
         self.last = text[order - 1]  # the Burrows-Wheeler transform
         symbols += 1
         self.first = np.zeros(symbols + 1, np.int64)

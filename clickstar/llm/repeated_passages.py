@@ -10,15 +10,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.fm_index import FMIndex
-from clickstar.llm.words import mix, utf8
+from clickstar.llm.words import mix, powers, utf8
 from clickstar.sources.tables import read_table
 
 #: Bytes that make a match, and bytes of the grams whose least hash names a match.
-LEAST, GRAM = 50, 12
-#: Text bytes that one task compares, about, and that are cut up at a time.
-RANGE_BYTES, PIECE_BYTES = 4 << 20, 4 << 20
-_LAST = (1 << 63) - 1
+LEAST, GRAM = 50, 20
+#: Text bytes that one task compares, about.
+RANGE_BYTES = 4 << 20
+#: Bytes hashed at a time and bytes sorted at a time; a longer document or more strings of one name make more.
+PIECE_BYTES, BLOCK_BYTES = 1 << 18, 1 << 20
+_BASE = 0x9E3779B97F4A7C15
+
+
+def grams(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on, put together from lengths that double."""
+    power, width, done = data.astype(np.uint64) + np.uint64(1), 1, 0
+    out, count = np.zeros(len(data) - length + 1, np.uint64), len(data) - length + 1
+    while done < length:
+        if length & width:
+            out = out * np.uint64(pow(_BASE, width, 1 << 64)) + power[done : done + count]
+            done += width
+        if done < length:
+            power = power[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + power[width:]
+            width *= 2
+    return mix(out)
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,149 +44,223 @@ def fragments(data: np.ndarray, offsets: np.ndarray, least: int = LEAST) -> tupl
     count = len(data) - least + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    wide, grams = data.astype(np.uint64), np.zeros(len(data) - GRAM + 1, np.uint64)
-    for k in range(GRAM):
-        grams = grams * np.uint64(0x100000001B3) + wide[k : k + len(grams)]
-    lowest, width, window = mix(grams), 1, least - GRAM + 1
+    lowest, width, window = grams(data, GRAM), 1, least - GRAM + 1
     while 2 * width <= window:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
     lowest = np.minimum(lowest[:count], lowest[window - width : window - width + count])
-    doc = np.searchsorted(offsets, np.arange(count), side="right") - 1
-    whole = np.arange(count) + least <= offsets[doc + 1]
     fresh = np.ones(count, bool)
-    fresh[1:] = (lowest[1:] != lowest[:-1]) | (doc[1:] != doc[:-1])
-    starts = np.flatnonzero(fresh & whole)
-    ends = np.flatnonzero(whole & np.append(fresh[1:] | ~whole[1:], True)) + least
-    return lowest[starts], starts, ends
+    fresh[1:] = lowest[1:] != lowest[:-1]
+    fresh[offsets[offsets < count]] = True
+    starts = np.flatnonzero(fresh)
+    ends = np.minimum(np.append(starts[1:], count) + least - 1, offsets[np.searchsorted(offsets, starts, side="right")])
+    whole = ends - starts >= least
+    return lowest[starts[whole]], starts[whole], ends[whole]
+
+
+def marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of ``data``; the ranges ascend."""
+    out, at = np.zeros(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE_BYTES)))
+        base, piece = starts[at], data[starts[at] : ends[at:to].max()].astype(np.uint64) + np.uint64(1)
+        up, down = powers(max(2 * PIECE_BYTES, 1 << len(piece).bit_length()))
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(piece * up[: len(piece)], out=total[1:])
+        first, last = starts[at:to] - base, ends[at:to] - base
+        out[at:to] = mix((total[last] - total[first]) * down[first])
+        at = to
+    return out
 
 
-def equal_strings(pieces: list[bytes], least: int = LEAST) -> np.ndarray:
-    """A class for each place of the joined pieces (each with an end mark): equal for places where the
-    same ``least`` bytes start, -1 where fewer are left.
+def bounded_order(text: np.ndarray, least: int) -> np.ndarray:
+    """The suffixes of ``text`` (bytes) in the order of their first ``least`` bytes or more."""
+    key = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
+    for width in (1, 2, 4):
+        key = (key[:-width] << np.uint64(8 * width)) | key[width:]
+    key, depth = key[: len(text)], 8
+    while True:
+        order = np.argsort(key)
+        if depth >= least:
+            return order
+        ordered = key[order]
+        rank = np.zeros(len(text), np.uint64)
+        rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+        key = rank << np.uint64(32)
+        key[:-depth] |= rank[depth:]
+        depth *= 2
 
-    Intervals of the Burrows-Wheeler transform are extended backwards, breadth first. Each ends at a
-    place whose common prefix with the next is thereby known, shorter ones first; what is open when
-    the length is reached has at least that much in common.
+
+def equal_strings(text: np.ndarray, least: int = LEAST) -> np.ndarray:
+    """A class for each place of ``text``, where zeros end the strings: equal for places where the same
+    ``least`` bytes start. Places with fewer bytes left before a zero have classes of no meaning.
+
+    All intervals of the Burrows-Wheeler transform are extended backwards by one symbol at a time,
+    breadth first. A border between neighbours that appears in a step tells their common prefix, shorter
+    ones first; neighbours without one when the length is reached have at least that much in common.
     """
-    text = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int32) + 1, 0) for p in pieces])
-    index, size = FMIndex(text, 256), len(text)
-    known = np.zeros(size + 1, bool)
-    known[[0, size]] = True
-    low, high = np.array([0]), np.array([size])
-    for _ in range(least):
-        lengths = high - low
-        which = np.repeat(np.arange(len(low)), lengths)
-        rows = np.arange(len(which)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + low[which]
-        pairs = np.unique(which * 257 + index.last[rows])  # each interval with the symbols before it
-        pairs = pairs[pairs % 257 > 0]
-        low, high = (index.step(pairs % 257, side[pairs // 257]) for side in (low, high))
-        new = ~(known[low] & known[high])
-        low, high = low[new], high[new]
-        known[low] = known[high] = True
-        if not len(low):
+    order = bounded_order(text, least)
+    before = text[order - 1]  # the Burrows-Wheeler transform
+    source = np.argsort(before, kind="stable")  # the row that, extended backwards, becomes this row
+    border = np.zeros(len(text), bool)
+    border[0] = True
+    border[1:] = np.diff(before[source]) != 0
+    open_ = np.flatnonzero(~border)
+    above, below = source[open_ - 1], source[open_]
+    for _ in range(least - 1):
+        interval = np.cumsum(border, dtype=np.int32)
+        split = interval[above] != interval[below]
+        if not split.any():
             break
-    left = np.repeat(np.cumsum([len(p) + 1 for p in pieces]), [len(p) + 1 for p in pieces]) - 1 - np.arange(size)
-    order = index.order
-    short = left[order] < least
-    classes = np.cumsum(known[:-1] | short | np.concatenate([[False], short[:-1]]))
-    out = np.full(size, -1)
-    out[order] = np.where(short, -1, classes)
+        border[open_[split]] = True
+        open_, above, below = open_[~split], above[~split], below[~split]
+    out = np.empty(len(text), np.int64)
+    out[order] = np.cumsum(border) - 1
     return out
 
 
-def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
-    """(document, first byte, end) of the strings in fragments that an earlier document holds too."""
-    frame = pd.DataFrame({"name": names, "doc": docs, "start": starts, "text": texts})
-    frame = frame[frame.groupby("name")["doc"].transform("nunique") > 1]
-    if frame.empty:
-        return
-    unique = frame.groupby(["name", "text"], sort=False)["doc"].min().reset_index()
-    alone = unique.groupby("name")["text"].transform("size") == 1
-    copies = frame.merge(unique[alone], on=["name", "text"], suffixes=("", "_least"))  # whole fragments alike
-    copies = copies[copies["doc"] > copies["doc_least"]]
-    yield from zip(copies["doc"], copies["start"], copies["start"] + copies["text"].str.len())
-    unique = unique[~alone].reset_index(drop=True)
-    if unique.empty:
-        return
-    classes = equal_strings(unique["text"].tolist())
-    sizes = unique["text"].str.len().to_numpy() + 1
-    owner = np.repeat(unique["doc"].to_numpy(), sizes)
-    first = np.full(classes.max() + 2, _LAST)
-    np.minimum.at(first, classes, owner)
-    begins = np.cumsum(sizes) - sizes
-    unique["at"] = begins
-    for _, text, doc, start, at in frame.merge(unique[["name", "text", "at"]], on=["name", "text"])[["name", "text", "doc", "start", "at"]].itertuples(index=False):
-        hit = np.flatnonzero(first[classes[at : at + len(text) - LEAST + 1]] < doc)
-        if len(hit):
-            cut = np.flatnonzero(np.diff(hit) > 1) + 1
-            for a, b in zip(hit[np.r_[0, cut]], hit[np.r_[cut - 1, len(hit) - 1]]):
-                yield doc, int(start + a), int(start + b + LEAST)
+def first_holders(names: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by name and hash, and in that order: the least document of the fragment's text, and
+    whether its name has several texts in several documents."""
+    order = np.lexsort((docs, hashes, names))
+    name, text, doc = names[order], hashes[order], docs[order]
+    new_name = np.ones(len(order), bool)
+    new_name[1:] = name[1:] != name[:-1]
+    new_text = new_name.copy()
+    new_text[1:] |= text[1:] != text[:-1]
+    least = doc[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
+    at = np.flatnonzero(new_name)
+    mixed = (np.add.reduceat(new_text.astype(np.int64), at) > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at))
+    return order, least, mixed[np.cumsum(new_name) - 1]
+
+
+def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(documents, first bytes, ends) of the strings in fragments that an earlier document holds too.
+
+    ``data`` holds the texts of the fragments one after another.
+    """
+    ends = np.cumsum(sizes)
+    order, least, mixed = first_holders(names, marks(data, ends - sizes, ends), docs)
+    copies = order[docs[order] > least]  # the whole fragment stands in an earlier document
+    yield docs[copies], starts[copies], starts[copies] + sizes[copies]
+    rest = order[mixed & (docs[order] == least)]
+    at, total, name = 0, np.cumsum(sizes[rest] + 1), names[rest]
+    while at < len(rest):
+        to = int(np.searchsorted(total, total[at] + BLOCK_BYTES))
+        to = int(np.searchsorted(name, name[min(max(to, at + 1), len(rest)) - 1], side="right"))  # no name is torn
+        block = rest[at:to]
+        size = sizes[block] + 1
+        begins = np.cumsum(size) - size
+        inside = np.arange(size.sum()) - np.repeat(begins, size)
+        left = np.repeat(size - 1, size) - inside
+        text = np.where(left > 0, data[np.minimum(np.repeat(ends[block] - sizes[block], size) + inside, len(data) - 1)] + np.uint8(1), np.uint8(0))
+        classes, owner, whole = equal_strings(text), np.repeat(docs[block], size), left >= LEAST
+        holder = np.full(len(text), np.iinfo(np.int64).max)
+        np.minimum.at(holder, classes[whole], owner[whole])
+        hit = np.zeros(len(text) + 2, np.int8)
+        hit[1:-1] = whole & (holder[classes] < owner)
+        turns = np.diff(hit)
+        first, last = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+        of = np.searchsorted(begins, first, side="right") - 1
+        shift = starts[block][of] - begins[of]
+        yield docs[block][of], first + shift, last + shift + LEAST - 1
+        at = to
+
+
+def runs(places: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The ranges (place, first, end), ascending, with those that touch made one."""
+    fresh = np.ones(len(places), bool)
+    fresh[1:] = (places[1:] != places[:-1]) | (first[1:] > end[:-1])
+    at = np.flatnonzero(fresh)
+    return np.stack([places[at], first[at], end[np.append(at[1:], len(places))[: len(at)] - 1]])
+
+
+def packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    parts = [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in column if x]
+    return np.frombuffer(b"".join(parts), kind)
 
 
 def removals(docs: DataFrame) -> DataFrame:
-    """``place, first, end``: byte ranges to remove, by ``place`` (a document's order)."""
+    """``place, first, end``: byte ranges to remove, by ``place`` (a document's order).
+
+    What an earlier document of the same batch holds is settled there, so that a passage of many
+    documents leaves a batch once.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, -(-total // RANGE_BYTES))
-    packed = "range long, names binary, docs binary, starts binary, sizes binary, texts binary"
+    ranges = np.uint64(max(1, -(-total // RANGE_BYTES)))
+    kinds = {"range": pa.int64()} | dict.fromkeys(("names", "docs", "starts", "sizes", "texts", "settled"), pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, int(len(batch) * PIECE_BYTES / max(1, batch.nbytes)))
-            for at in range(0, len(batch), rows):
-                part = batch.slice(at, rows)
-                data, offsets = utf8(part.column("text"))
-                names, starts, ends = fragments(data, offsets)
-                doc = np.searchsorted(offsets, starts, side="right") - 1
-                of = (mix(names) % np.uint64(ranges)).astype(np.int64)
-                order = np.argsort(of, kind="stable")
-                bounds = np.flatnonzero(np.diff(of[order])) + 1
-                places = part.column("place").to_numpy()
-                out = []
-                for rows_of in np.split(order, bounds) if len(order) else []:
-                    text = b"".join(data[a:b].tobytes() for a, b in zip(starts[rows_of], ends[rows_of]))
-                    out.append((int(of[rows_of[0]]), names[rows_of].tobytes(), places[doc[rows_of]].tobytes(),
-                                (starts - offsets[doc])[rows_of].tobytes(), (ends - starts)[rows_of].tobytes(),
-                                len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)))
-                if out:
-                    kinds = [pa.int64()] + [pa.binary()] * 5
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=[f.split()[0] for f in packed.split(", ")])
+            data, offsets = utf8(batch.column("text"))
+            parts, at = [fragments(data[:0], offsets[:1])], 0
+            while at < len(batch):
+                to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
+                name, start, end = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+                parts.append((name, start + offsets[at], end + offsets[at]))
+                at = to
+            names, starts, ends = (np.concatenate(c) for c in zip(*parts))
+            if not len(names):
+                continue
+            doc = np.searchsorted(offsets, starts, side="right") - 1
+            places, within, sizes = batch.column("place").to_numpy()[doc], starts - offsets[doc], ends - starts
+            order, least, _ = first_holders(names, marks(data, starts, ends), places)
+            again = places[order] > least
+            known, order = np.sort(order[again]), order[~again]
+            settled = packed(runs(places[known], within[known], (within + sizes)[known]).T.tobytes())
+            rows = [(int(names[0] % ranges), None, None, None, None, None, settled)]
+            of = (names[order] % ranges).astype(np.int64)
+            by_range = np.argsort(of, kind="stable")
+            order, of, view = order[by_range], of[by_range], memoryview(data)
+            for mine in np.split(order, np.flatnonzero(np.diff(of)) + 1):
+                text = b"".join([view[a:b] for a, b in zip(starts[mine].tolist(), ends[mine].tolist())])
+                numbers = (packed(x[mine].astype(k).tobytes()) for x, k in ((names, np.uint64), (places, np.int64), (within, np.int32), (sizes, np.int32)))
+                rows.append((int(names[mine[0]] % ranges), *numbers, packed(text), None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=list(kinds))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda column, kind: np.concatenate([np.frombuffer(x, kind) for x in group[column]])
-        raw = b"".join(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in group["texts"])
-        ends = np.cumsum(joined("sizes", np.int64))
-        texts = [raw[a:b] for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
-        found = repeated(joined("names", np.uint64), joined("docs", np.int64), joined("starts", np.int64), texts)
-        return pd.DataFrame(list(found), columns=["place", "first", "end"]).astype("int64")
+        found = [unpacked(group["settled"], np.int64).reshape(-1, 3).T]
+        names = unpacked(group["names"], np.uint64)
+        if len(names):
+            starts, sizes = (unpacked(group[c], np.int32).astype(np.int64) for c in ("starts", "sizes"))
+            found += map(np.stack, repeated(names, unpacked(group["docs"], np.int64), starts, sizes, unpacked(group["texts"], np.uint8)))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["place", "first", "end"])
 
-    return docs.mapInArrow(cut, packed).groupBy("range").applyInPandas(compare, "place long, first long, end long")
+    fields = ", ".join(f"{name} {'long' if name == 'range' else 'binary'}" for name in kinds)
+    return docs.mapInArrow(cut, fields).groupBy("range").applyInPandas(compare, "place long, first long, end long")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of each document, ``kept`` being the bytes left.
 
-    A byte goes if 50 bytes around it also stand in a document with a smaller doc_id; a null doc_id
-    comes last and a null text counts as empty.
+    A byte goes if 50 bytes around it also stand in a document with a smaller doc_id. Rows of one doc_id
+    count as one document; a row without doc_id stays whole and takes nothing from others. A null text
+    counts as empty.
     """
-    placed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST - 1)).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = removals(placed.select("place", "text")).groupBy("place").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = removals(texts.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("place"), "text"))
+    spans = found.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
     def strip(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, found in zip(frame["doc_id"].astype("Int64"), frame["text"], frame["spans"]):
+            for doc_id, text, first, end in zip(frame["doc_id"].astype("Int64"), frame["text"], frame["first"], frame["end"]):
                 data, kept, at, n_spans = text.encode(), [], 0, 0
-                for span in found if found is not None else []:
-                    if span["first"] > at or not n_spans:
-                        kept.append(data[at : span["first"]])
-                        n_spans += 1
-                    at = max(at, span["end"])
+                if first is not None:
+                    reach = np.maximum.accumulate(end)
+                    fresh = np.flatnonzero(np.append(True, first[1:] > reach[:-1]))
+                    for a, b in zip(first[fresh].tolist(), reach[np.append(fresh[1:], len(first)) - 1].tolist()):
+                        kept.append(data[at:a])
+                        at, n_spans = b, n_spans + 1
                 kept = b"".join([*kept, data[at:]])
                 rows.append((doc_id, len(data), len(data) - len(kept), n_spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
-    return placed.join(spans, "place", "left").select("doc_id", "text", "spans").mapInPandas(
+    return texts.join(spans, F.col("doc_id").cast("long") == F.col("place"), "left").select("doc_id", "text", "spans.first", "spans.end").mapInPandas(
         strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

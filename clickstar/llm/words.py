@@ -48,7 +48,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -77,7 +77,7 @@ def hashed_words(column: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np
         cuts = cuts[cuts > 0] - 1
         last[cuts] = inside[cuts]
         first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = _powers(max(PIECE, 1 << int(len(piece)).bit_length()))
+        up, down = powers(max(PIECE, 1 << int(len(piece)).bit_length()))
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
         hashes.append(mix((total[last] - total[first]) * down[first]))
