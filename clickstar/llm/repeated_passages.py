@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,15 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.llm.storage import stored
 from clickstar.llm.words import mix, powers, utf8
 from clickstar.sources.tables import read_table
 
 #: Bytes that make a match, and bytes of the grams whose least hash names a match.
 LEAST, GRAM = 50, 20
-#: Text bytes that one task compares, about.
-RANGE_BYTES = 4 << 20
+#: Text bytes whose fragments one task compares, about, and bytes cut into fragments at a time.
+RANGE_BYTES, BATCH_BYTES = 8 << 20, 12 << 20
 #: Bytes hashed at a time and bytes sorted at a time; a longer document or more strings of one name make more.
 PIECE_BYTES, BLOCK_BYTES = 1 << 18, 1 << 20
+#: Place of rows without doc_id, and name of ranges that need no more comparing.
+NOWHERE, SETTLED = -(1 << 63), -1
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -134,36 +137,30 @@ def first_holders(names: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> tu
     return order, least, mixed[np.cumsum(new_name) - 1]
 
 
-def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(documents, first bytes, ends) of the strings in fragments that an earlier document holds too.
+def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Rows (document, first byte, end) of the strings in fragments that an earlier document holds too.
 
-    ``data`` holds the texts of the fragments one after another.
+    The fragments ascend by name.
     """
-    ends = np.cumsum(sizes)
-    order, least, mixed = first_holders(names, marks(data, ends - sizes, ends), docs)
-    copies = order[docs[order] > least]  # the whole fragment stands in an earlier document
-    yield docs[copies], starts[copies], starts[copies] + sizes[copies]
-    rest = order[mixed & (docs[order] == least)]
-    at, total, name = 0, np.cumsum(sizes[rest] + 1), names[rest]
-    while at < len(rest):
-        to = int(np.searchsorted(total, total[at] + BLOCK_BYTES))
-        to = int(np.searchsorted(name, name[min(max(to, at + 1), len(rest)) - 1], side="right"))  # no name is torn
-        block = rest[at:to]
-        size = sizes[block] + 1
+    data = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8) + np.uint8(1)  # no UTF-8 holds 255: zeros end the texts
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    ends, at = np.cumsum(sizes), 0
+    while at < len(texts):
+        to = min(int(np.searchsorted(ends, ends[at] + BLOCK_BYTES)), len(texts) - 1)
+        to = int(np.searchsorted(names, names[to], side="right"))  # no name is torn
+        size = sizes[at:to]
         begins = np.cumsum(size) - size
-        inside = np.arange(size.sum()) - np.repeat(begins, size)
-        left = np.repeat(size - 1, size) - inside
-        text = np.where(left > 0, data[np.minimum(np.repeat(ends[block] - sizes[block], size) + inside, len(data) - 1)] + np.uint8(1), np.uint8(0))
-        classes, owner, whole = equal_strings(text), np.repeat(docs[block], size), left >= LEAST
-        holder = np.full(len(text), np.iinfo(np.int64).max)
+        left = np.repeat(begins + size - 1, size) - np.arange(size.sum())
+        classes, owner, whole = equal_strings(data[ends[at] - sizes[at] : ends[to - 1]]), np.repeat(docs[at:to], size), left >= LEAST
+        holder = np.full(len(left), np.iinfo(np.int64).max)
         np.minimum.at(holder, classes[whole], owner[whole])
-        hit = np.zeros(len(text) + 2, np.int8)
+        hit = np.zeros(len(left) + 2, np.int8)
         hit[1:-1] = whole & (holder[classes] < owner)
         turns = np.diff(hit)
         first, last = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
         of = np.searchsorted(begins, first, side="right") - 1
-        shift = starts[block][of] - begins[of]
-        yield docs[block][of], first + shift, last + shift + LEAST - 1
+        shift = starts[at:to][of] - begins[of]
+        yield np.stack([docs[at:to][of], first + shift, last + shift + LEAST - 1])
         at = to
 
 
@@ -175,63 +172,100 @@ def runs(places: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack([places[at], first[at], end[np.append(at[1:], len(places))[: len(at)] - 1]])
 
 
-def packed(data: bytes) -> bytes:
+def packed(values: np.ndarray) -> bytes:
+    data = values.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def unpacked(column: pd.Series, kind: type) -> np.ndarray:
+def unpacked(column: Iterable[bytes | None], kind: type) -> np.ndarray:
     parts = [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in column if x]
     return np.frombuffer(b"".join(parts), kind)
 
 
-def removals(docs: DataFrame) -> DataFrame:
-    """``place, first, end``: byte ranges to remove, by ``place`` (a document's order).
+def compared(docs: DataFrame) -> DataFrame:
+    """``place, first, end, name`` of the byte ranges that need removing (name ``SETTLED``) or a closer look.
 
-    What an earlier document of the same batch holds is settled there, so that a passage of many
-    documents leaves a batch once.
+    Only hashes of fragments are shuffled. A fragment that stands in an earlier document as a whole goes;
+    one needs a closer look if its name has other texts too. What an earlier document of the same batch
+    holds is settled there, so that a passage of many documents leaves a batch once.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = np.uint64(max(1, -(-total // RANGE_BYTES)))
-    kinds = {"range": pa.int64()} | dict.fromkeys(("names", "docs", "starts", "sizes", "texts", "settled"), pa.binary())
+    kinds = {"range": pa.int64()} | dict.fromkeys(("names", "hashes", "docs", "starts", "sizes", "settled"), pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            parts, at = [fragments(data[:0], offsets[:1])], 0
-            while at < len(batch):
-                to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
-                name, start, end = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
-                parts.append((name, start + offsets[at], end + offsets[at]))
-                at = to
-            names, starts, ends = (np.concatenate(c) for c in zip(*parts))
-            if not len(names):
-                continue
-            doc = np.searchsorted(offsets, starts, side="right") - 1
-            places, within, sizes = batch.column("place").to_numpy()[doc], starts - offsets[doc], ends - starts
-            order, least, _ = first_holders(names, marks(data, starts, ends), places)
-            again = places[order] > least
-            known, order = np.sort(order[again]), order[~again]
-            settled = packed(runs(places[known], within[known], (within + sizes)[known]).T.tobytes())
-            rows = [(int(names[0] % ranges), None, None, None, None, None, settled)]
-            of = (names[order] % ranges).astype(np.int64)
-            by_range = np.argsort(of, kind="stable")
-            order, of, view = order[by_range], of[by_range], memoryview(data)
-            for mine in np.split(order, np.flatnonzero(np.diff(of)) + 1):
-                text = b"".join([view[a:b] for a, b in zip(starts[mine].tolist(), ends[mine].tolist())])
-                numbers = (packed(x[mine].astype(k).tobytes()) for x, k in ((names, np.uint64), (places, np.int64), (within, np.int32), (sizes, np.int32)))
-                rows.append((int(names[mine[0]] % ranges), *numbers, packed(text), None))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=list(kinds))
+            count = max(1, int(len(batch) * BATCH_BYTES / max(1, batch.nbytes)))
+            for at in range(0, len(batch), count):
+                rows = list(hashed(batch.slice(at, count)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=list(kinds))
+
+    def hashed(batch: pa.RecordBatch) -> Iterator[tuple]:
+        data, offsets = utf8(batch.column("text"))
+        parts, at = [], 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
+            name, start, end = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+            parts.append((name, start + offsets[at], end + offsets[at]))
+            at = to
+        names, starts, ends = (np.concatenate(c) for c in zip(*parts))
+        if not len(names):
+            return
+        hashes, doc = marks(data, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
+        places, within, sizes = batch.column("place").to_numpy()[doc], starts - offsets[doc], ends - starts
+        order, least, _ = first_holders(names, hashes, places)
+        again = places[order] > least
+        known, order = np.sort(order[again]), np.sort(order[~again])
+        yield int(names[0] % ranges), *[None] * 5, packed(runs(places[known], within[known], (within + sizes)[known]).T)
+        of = (names[order] % ranges).astype(np.int64)
+        by_range = np.argsort(of, kind="stable")
+        order, of = order[by_range], of[by_range]
+        for mine in np.split(order, np.flatnonzero(np.diff(of)) + 1):
+            short = (names[mine] // ranges).astype(np.uint32)  # with the range, enough to tell names apart
+            steps = np.diff(places[mine], prepend=0)
+            yield int(names[mine[0]] % ranges), packed(short), packed(hashes[mine]), packed(steps), packed(within[mine].astype(np.int32)), packed(sizes[mine].astype(np.int32)), None
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = [unpacked(group["settled"], np.int64).reshape(-1, 3).T]
-        names = unpacked(group["names"], np.uint64)
+        known = unpacked(group["settled"], np.int64).reshape(-1, 3).T
+        found = [np.vstack([known, np.full(known.shape[1], SETTLED)])]
+        names, hashes = unpacked(group["names"], np.uint32), unpacked(group["hashes"], np.uint64)
         if len(names):
+            docs = np.concatenate([np.cumsum(unpacked([x], np.int64)) for x in group["docs"] if x])
             starts, sizes = (unpacked(group[c], np.int32).astype(np.int64) for c in ("starts", "sizes"))
-            found += map(np.stack, repeated(names, unpacked(group["docs"], np.int64), starts, sizes, unpacked(group["texts"], np.uint8)))
-        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["place", "first", "end"])
+            order, least, mixed = first_holders(names, hashes, docs)
+            again = docs[order] > least
+            of = np.where(again, SETTLED, names[order].astype(np.int64) * int(ranges) + int(group["range"].iloc[0]))
+            take = again | mixed
+            order = order[take]
+            found.append(np.stack([docs[order], starts[order], starts[order] + sizes[order], of[take]]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["place", "first", "end", "name"])
 
     fields = ", ".join(f"{name} {'long' if name == 'range' else 'binary'}" for name in kinds)
-    return docs.mapInArrow(cut, fields).groupBy("range").applyInPandas(compare, "place long, first long, end long")
+    return docs.mapInArrow(cut, fields).groupBy("range").applyInPandas(compare, "place long, first long, end long, name long")
+
+
+def closer_look(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``place, first, end`` of what earlier documents hold of the ``ranges`` that share a name."""
+    wanted = ranges.groupBy("place").agg(F.collect_list(F.struct("first", "end", "name")).alias("ranges"))
+
+    def taken(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for place, text, first, end, name in frame.itertuples(index=False):
+                data = text.encode()
+                rows += [(n, place, a, data[a:b]) for a, b, n in zip(first.tolist(), end.tolist(), name.tolist())]
+            yield pd.DataFrame(rows, columns=["name", "place", "start", "text"])
+
+    def indexed(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("name")
+        found = repeated(*(group[c].to_numpy() for c in ("name", "place", "start")), group["text"].tolist())
+        return pd.DataFrame(np.concatenate(list(found), axis=1).T, columns=["place", "first", "end"])
+
+    groups = 1 + (ranges.agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0) // BLOCK_BYTES
+    pieces = texts.join(wanted, "place").select("place", "text", "ranges.first", "ranges.end", "ranges.name")
+    pieces = pieces.mapInPandas(taken, "name long, place long, start long, text binary")
+    return pieces.groupBy(F.pmod(F.xxhash64("name"), F.lit(groups))).applyInPandas(indexed, "place long, first long, end long")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -241,14 +275,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     count as one document; a row without doc_id stays whole and takes nothing from others. A null text
     counts as empty.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = removals(texts.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("place"), "text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NOWHERE)).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
+    ranges = stored(compared(texts.where(F.col("place") != NOWHERE)), "ranges")
+    settled = F.col("name") == SETTLED
+    found = ranges.where(settled).drop("name").union(closer_look(texts, ranges.where(~settled)))
     spans = found.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
 
     def strip(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, first, end in zip(frame["doc_id"].astype("Int64"), frame["text"], frame["first"], frame["end"]):
+            for place, text, first, end in frame.itertuples(index=False):
                 data, kept, at, n_spans = text.encode(), [], 0, 0
                 if first is not None:
                     reach = np.maximum.accumulate(end)
@@ -257,12 +293,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         kept.append(data[at:a])
                         at, n_spans = b, n_spans + 1
                 kept = b"".join([*kept, data[at:]])
-                rows.append((doc_id, len(data), len(data) - len(kept), n_spans, kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
+                rows.append((place, len(data), len(data) - len(kept), n_spans, kept))
+            yield pd.DataFrame(rows, columns=["place", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, F.col("doc_id").cast("long") == F.col("place"), "left").select("doc_id", "text", "spans.first", "spans.end").mapInPandas(
-        strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    kept = texts.join(spans, "place", "left").select("place", "text", "spans.first", "spans.end")
+    kept = kept.mapInPandas(strip, "place long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return kept.select(F.when(F.col("place") != NOWHERE, F.col("place")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
