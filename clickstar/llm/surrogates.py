@@ -126,10 +126,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     mentions = stored(docs.select(F.xxhash64("text").alias("text_key"), F.explode(found).alias("mention")), "mentions")
     named = mentions.withColumn("entity", canonical(F.col("mention")))
     again = retries(named.groupBy("entity").agg(F.min("mention").alias("mention")), key)
-    by_text = named.join(again, "entity").groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts"))
+    tried = F.when(F.col("attempt").isNotNull(), F.struct("entity", "attempt"))
+    by_text = named.join(again, "entity", "left").groupBy("text_key").agg(F.map_from_entries(F.collect_set(tried)).alias("attempts"))
     packed = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_key")).join(by_text, "text_key", "left")
-    text = F.col("document.text")
-    every = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    text, every = F.col("document.text"), F.col("every")
+    # Texts without a mention have no row in by_text and aren't searched again.
+    packed = packed.withColumn("every", F.when(F.col("attempts").isNotNull(), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))))
     attempt = lambda mention: F.coalesce(F.col("attempts")[canonical(mention)], F.lit(0))
     new = F.transform(every, lambda mention: surrogate(mention, key, attempt(mention)))
     between = F.split(text, ENTITY, -1)
