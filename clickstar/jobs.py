@@ -60,6 +60,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "store_country_matrix": reports.store_country_matrix,
     "store_event_type_cube": reports.store_event_type_cube,
     "device_sessions": reports.device_sessions,
+    "session_entry_pages": reports.session_entry_pages,
+    "abandoned_carts": reports.abandoned_carts,
+    "funnel_conversion": reports.funnel_conversion,
+    "referrer_conversion": reports.referrer_conversion,
     "approx_distinct_devices_by_store": events.approx_distinct_devices_by_store,
     "approx_distinct_ips_by_country": events.approx_distinct_ips_by_country,
     "arrival_delay_quantiles": events.arrival_delay_quantiles,

@@ -1,9 +1,8 @@
 """Operating-system and browser families of user agents, by ordered regex rules.
 
 The rule table (kind, priority, pattern, family) is lookup data, a few dozen to a few thousand
-rows that do not grow with traffic. After a size check it is compiled into one CASE chain per kind,
-in priority order, so every pattern is a literal regex compiled once per task and the first
-match wins. Agents are classified once per distinct text, and the small result is joined back.
+rows that do not grow with traffic. It is compiled into one CASE chain per kind, in priority order,
+so every pattern is a literal regex compiled once per task and the first match wins.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 from clickstar.functions.columns import UNKNOWN, hash_key
 
 KINDS = ("os", "browser")
-# Largest distinct-agent table joined back by broadcast; beyond it the join shuffles.
-DEFAULT_BROADCAST_AGENTS = 2_000_000
 
 
 def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
@@ -58,27 +55,11 @@ def agent_families(df: DataFrame, rules: dict[str, list[tuple[str, str]]],
 
 
 def with_agent_families(df: DataFrame, rules: dict[str, list[tuple[str, str]]],
-                        agent_col: str = "user_agent",
-                        broadcast_agents: int = DEFAULT_BROADCAST_AGENTS,
-                        per_row: bool = True) -> DataFrame:
+                        agent_col: str = "user_agent") -> DataFrame:
     """Adds os_name, os_id, browser_name and browser_id to every row of ``df``.
 
-    With ``per_row`` (the default) the compiled rule chain runs on each row: no extra pass over
-    the events, no shuffle and no join, at the cost of a few regex searches per event, small next
-    to decoding the event. Otherwise each distinct agent is classified once and joined back: by
-    broadcast when the distinct count is within ``broadcast_agents``, else by a shuffle join that
-    AQE splits on skewed agents; this pays off only when the input is already cached.
+    The compiled rule chain runs on each row: no extra pass over the events, no shuffle and no join,
+    at the cost of a few regex searches per event, small next to decoding the event.
     """
-    if per_row:
-        out = classify_agents(df, rules, agent_col)
-    else:
-        families = agent_families(df, rules, agent_col).select(
-            F.col(agent_col).alias("_agent"), F.col("os_name").alias("_os"), F.col("browser_name").alias("_browser"))
-        n_agents = df.select(F.approx_count_distinct(agent_col, 0.05)).first()[0]
-        side = F.broadcast(families) if n_agents <= broadcast_agents else families
-        joined = df.join(side, F.col(agent_col) == F.col("_agent"), "left")
-        unknown = F.lit(UNKNOWN)
-        out = joined.select(*df.columns,
-                            F.coalesce("_os", unknown).alias("os_name"),
-                            F.coalesce("_browser", unknown).alias("browser_name"))
+    out = classify_agents(df, rules, agent_col)
     return out.withColumn("os_id", hash_key("os_name")).withColumn("browser_id", hash_key("browser_name"))

@@ -21,7 +21,7 @@ from clickstar.operators import geo
 from clickstar.operators.decode import decode_messages
 from clickstar.sources.tables import read_messages, read_table, table_path
 
-ALL_PARTS = ("store", "referrer", "place", "agent", "time", "event_time", "product")
+ALL_PARTS = ("store", "referrer", "place", "agent", "time", "event_time", "product", "product_name")
 
 # Decoded fields each attribute group reads.
 PART_FIELDS = {
@@ -31,7 +31,8 @@ PART_FIELDS = {
     "agent": ["user_agent"],
     "time": ["local_time"],
     "event_time": ["time_stamp"],
-    "product": ["product_id", "collection", "current_url"],
+    "product": ["product_id"],
+    "product_name": ["product_id", "current_url"],
 }
 
 ENRICHED_COLUMNS = [
@@ -155,11 +156,11 @@ def enrich(events: DataFrame, lookups: Lookups | None, parts: tuple[str, ...] =
         derived.append("event_ts")
     if "product" in parts:
         raw = F.col("product_id")
-        name = F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string")).otherwise(
-            product_name("collection", "current_url"))
-        base += [fact_product_id(raw).alias("product_id"), name.alias("product_name"),
-                 F.when(raw != "", raw).alias("product_ref")]
-        derived += ["product_id", "product_name", "product_ref"]
+        base += [fact_product_id(raw).alias("product_id"), F.when(raw != "", raw).alias("product_ref")]
+        derived += ["product_id", "product_ref"]
+    if "product_name" in parts:
+        base.append(F.when(F.col("product_id") != "", product_name("collection", "current_url")).alias("product_name"))
+        derived.append("product_name")
     if not base:
         return df.select(*passthrough)
     df = df.select(*passthrough, F.inline(F.array(F.struct(*base))))
@@ -183,10 +184,3 @@ def facts(spark: SparkSession, folder: str, parts: tuple[str, ...], lookups: Loo
         lookups = Lookups.load(spark, folder, places=needs["place"], agents=needs["agent"])
     events = first_copies(decoded(spark, folder, parts, keep=("timestamp",)))
     return enrich(events, lookups, parts, keep=keep)
-
-
-def fact_keys(enriched: DataFrame) -> DataFrame:
-    """The fact's columns from fully enriched rows."""
-    return enriched.select("event_id", "time_id", "product_id", "store_id", "location_id", "referrer_id",
-                           "browser_id", "os_id", "collection")
-

@@ -5,8 +5,8 @@ therefore given a *level*: the longest address prefix (in hex digits) at which i
 ``max_buckets`` prefixes, and it is exploded to those prefixes. An address probes each level with
 its own prefix through an equi-join, and ``between`` runs only on the few ranges sharing that
 prefix. Ranges never overlap, so at most one level matches. The bucketed range table is bounded by
-the address plan rather than by the traffic; after a size check it is broadcast, so the events are
-never shuffled. Wide ranges (a /10, an fd00::/8) stay cheap because they sit at a short level.
+the address plan rather than by the traffic; while it is small it is broadcast, so the events are
+never shuffled, and beyond that only distinct addresses are. Wide ranges (a /10, an fd00::/8) stay cheap because they sit at a short level.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.columns import UNKNOWN, place_key
 from clickstar.functions.network import ip_key
 from clickstar.session import shared_root
+from clickstar.sources.tables import fits_broadcast
 
 # Prefix lengths in hex digits, finest first: IPv4 keys have 8 hex digits, IPv6 keys 32.
 IPV4_LEVELS = (6, 4, 2, 0)
@@ -25,8 +26,6 @@ LEVEL_COUNT = max(len(IPV4_LEVELS), len(IPV6_LEVELS))
 # A range spans at most this many buckets of its level, and a bucket holds at most about
 # 256 / DEFAULT_MAX_BUCKETS ranges of that level beyond its narrow neighbours.
 DEFAULT_MAX_BUCKETS = 16
-# Largest bucketed range table that is broadcast; beyond it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 5_000_000
 
 PLACE_COLUMNS = ["country", "region", "city"]
 
@@ -48,7 +47,7 @@ def bucket_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS) ->
 
     ``ranges`` has ip_from, ip_to, country, region, city. Bounds are read like addresses; a bound
     that is not an address, bounds of different families or reversed bounds are an error, raised
-    when the result is evaluated.
+    when the result is evaluated. Copies of a range, however its bounds are written, count once.
     """
     keyed = ranges.select(
         ip_key("ip_from").alias("lo"), ip_key("ip_to").alias("hi"),
@@ -59,7 +58,7 @@ def bucket_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS) ->
     keyed = keyed.withColumn(
         "lo", F.when(bad_bounds, F.raise_error(F.concat(
             F.lit("invalid geolocation range: "), F.coalesce("ip_from", F.lit("NULL")), F.lit(" - "),
-            F.coalesce("ip_to", F.lit("NULL"))))).otherwise(F.col("lo")))
+            F.coalesce("ip_to", F.lit("NULL"))))).otherwise(F.col("lo"))).dropDuplicates(["lo", "hi", *PLACE_COLUMNS])
     keyed = keyed.withColumn("lengths", F.when(
         F.substring("lo", 1, 1) == "4", F.array(*[F.lit(n) for n in IPV4_LEVELS])
     ).otherwise(F.array(*[F.lit(n) for n in IPV6_LEVELS])))
@@ -74,7 +73,7 @@ def bucket_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS) ->
     level = F.array_min(F.filter(candidates, lambda i: span_at(F.element_at("lengths", i + 1)) <= max_buckets))
     with_level = keyed.withColumn("level", level).withColumn("length", F.element_at("lengths", F.col("level") + 1))
     with_level = with_level.withColumn("first", _prefix_number(lo_hex, F.col("length"))).withColumn(
-        "range_id", F.concat_ws("-", "lo", "hi"))
+        "range_id", F.concat_ws(" ", F.concat_ws("-", "lo", "hi"), *PLACE_COLUMNS))
     count = (_prefix_number(hi_hex, F.col("length")) - F.col("first")).cast("int")
     exploded = with_level.select("*", F.explode(F.sequence(F.lit(0), count)).alias("step"))
     bucket_hex = F.when(F.col("length") == 0, F.lit("")).otherwise(
@@ -160,8 +159,7 @@ def check_ranges(buckets: DataFrame, broadcast: bool = True) -> None:
 
 
 def prepare_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS, validate: bool = True
-                   ) -> tuple[DataFrame, bool]:
+                   validate: bool = True) -> tuple[DataFrame, bool]:
     """Bucketed ranges and whether they may be broadcast, after checking size and overlaps.
 
     The bucket table is checkpointed to the session's checkpoint folder, so the size check, the
@@ -174,8 +172,7 @@ def prepare_ranges(ranges: DataFrame, max_buckets: int = DEFAULT_MAX_BUCKETS,
         buckets = computed.checkpoint(eager=True)
     finally:
         computed.unpersist()
-    size = buckets.count()
-    broadcast = size <= broadcast_rows
+    broadcast = fits_broadcast(buckets)
     if validate:
         check_ranges(buckets, broadcast)
     return buckets, broadcast
@@ -189,7 +186,11 @@ def with_places(df: DataFrame, ip_col: str, buckets: DataFrame, broadcast: bool
     range holds it, or when the range's value is empty; '-' placeholders pass through.
     """
     keyed = df.withColumn("_ip_key", ip_key(F.col(ip_col)))
-    located = locate(keyed, "_ip_key", buckets, broadcast, levels=levels)
+    if broadcast or df.isStreaming:
+        located = locate(keyed, "_ip_key", buckets, broadcast, levels=levels)
+    else:
+        keys = keyed.select("_ip_key").where(F.col("_ip_key").isNotNull()).distinct()
+        located = keyed.join(locate(keys, "_ip_key", buckets, broadcast, levels=levels), "_ip_key", "left")
     cols = [c for c in df.columns]
     placed = located.select(*cols, *place_columns(F.col("country"), F.col("region"), F.col("city")))
     return placed.withColumn("location_id", place_key("city", "region", "country"))

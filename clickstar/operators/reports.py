@@ -2,7 +2,8 @@
 
 Every report is a grouped aggregation that combines map-side. Shares divide by a total taken with
 a window over the already-aggregated rows (partitioned by the group for shares within a group),
-so no report gathers raw events in one task.
+so no report gathers raw events in one task. Origins and pages are free text and grow with the
+traffic, so their counts are stored once and totalled apart.
 """
 
 from __future__ import annotations
@@ -11,9 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.columns import PRODUCT_EVENT_TYPES, UNKNOWN, VIEW_EVENT
+from clickstar.session import shared_root
 
 TOP_N = 10
 TOP_N_PER_GROUP = 5
+# Event types of the steps after a product view, of the cart and of an order.
+OPTION_EVENTS = ("select_product_option", "select_product_option_quality")
+RECOMMENDATION_EVENT = "product_detail_recommendation_clicked"
+CART_EVENTS = ("add_to_cart_action", "view_shopping_cart", "checkout")
+ORDER_EVENT = "checkout_success"
 
 
 def views(facts: DataFrame) -> DataFrame:
@@ -106,7 +113,46 @@ def product_daily_views(facts: DataFrame) -> DataFrame:
 def referrer_traffic(facts: DataFrame) -> DataFrame:
     counts = facts.groupBy("referrer_id").agg(F.first("referrer_name", ignorenulls=True).alias("referrer_name"),
                                               F.count(F.lit(1)).alias("events"))
-    return with_share(counts).select("referrer_id", "referrer_name", "events", "share")
+    shared_root(facts.sparkSession)
+    counts = counts.checkpoint()
+    total = counts.agg(F.sum("events")).first()[0]
+    return counts.select("referrer_id", "referrer_name", "events", (F.col("events") / F.lit(total)).alias("share"))
+
+
+def referrer_conversion(facts: DataFrame) -> DataFrame:
+    """Per referring origin, its events and the product views among them."""
+    counts = facts.groupBy("referrer_id").agg(
+        F.first("referrer_name", ignorenulls=True).alias("referrer_name"), F.count("*").alias("events"),
+        F.count_if(F.col("collection") == VIEW_EVENT).alias("product_views"))
+    return counts.withColumn("view_share", F.col("product_views") / F.col("events"))
+
+
+def entry_pages(sessions: DataFrame) -> DataFrame:
+    """Sessions (with ``first`` and ``last`` events) and how many of all sessions share their first page."""
+    shared_root(sessions.sparkSession)
+    pages = sessions.select(
+        "device_id", F.col("session_start").alias("start_ts"), F.col("session_end").alias("end_ts"), "events",
+        F.col("first.current_url").alias("entry_page"), F.col("last.current_url").alias("exit_page")).checkpoint()
+    counts = pages.groupBy(F.col("entry_page").alias("page")).agg(F.count("*").alias("entry_sessions"))
+    return pages.join(counts, F.col("entry_page").eqNullSafe(F.col("page")), "left").drop("page")
+
+
+def funnel_conversion(facts: DataFrame) -> DataFrame:
+    """Devices per product and day by how far they went: view, option, clicked recommendation, in this order.
+
+    A device's option times are whole seconds of one day, so their set stays small.
+    """
+    known = local_date(facts).where((F.col("product_id") != UNKNOWN) & F.col("local_ts").isNotNull())
+    at = lambda *types: F.when(F.col("collection").isin(*types), F.col("local_ts"))
+    devices = known.groupBy("product_id", "local_date", "device_id").agg(
+        F.min(at(VIEW_EVENT)).alias("viewed"), F.collect_set(at(*OPTION_EVENTS)).alias("options"),
+        F.max(at(RECOMMENDATION_EVENT)).alias("clicked")).where("viewed IS NOT NULL")
+    chosen = F.array_min(F.filter("options", lambda option: option >= F.col("viewed")))
+    steps = devices.select("product_id", "local_date", "clicked", chosen.alias("chosen")).groupBy("product_id", "local_date").agg(
+        F.count("*").alias("viewers"), F.count("chosen").alias("selectors"),
+        F.count_if(F.col("clicked") >= F.col("chosen")).alias("clickers"))
+    return steps.select("*", (F.col("selectors") / F.col("viewers")).alias("select_rate"),
+                        F.try_divide("clickers", "selectors").alias("click_rate"))
 
 
 def browser_os_share(facts: DataFrame) -> DataFrame:
@@ -163,15 +209,15 @@ def enrichment_coverage(facts: DataFrame) -> DataFrame:
 def fact_orphan_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Facts whose foreign key is NULL or missing from its dimension, per key column.
 
-    ``dims`` maps a fact column to (dimension table, key column). Each check is a left join to
-    the dimension's distinct keys, counting facts without a partner (a NULL key never matches).
+    ``dims`` maps a fact column to (dimension table, key column). Facts are counted per key first, so
+    a frequent key is one row in the join to the dimension's distinct keys. A NULL key never matches.
     """
     parts = []
     for fk, (dim, key) in dims.items():
         keys = dim.select(F.col(key).alias("_k")).distinct()
-        joined = fact.select(fk).join(keys, F.col(fk) == F.col("_k"), "left")
-        parts.append(joined.agg(F.count_if(F.col("_k").isNull()).cast("bigint").alias("orphan_facts"),
-                                F.count(F.lit(1)).alias("facts"))
+        joined = fact.groupBy(fk).agg(F.count("*").alias("n")).join(keys, F.col(fk) == F.col("_k"), "left")
+        parts.append(joined.agg(F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("n"))), F.lit(0)).alias("orphan_facts"),
+                                F.coalesce(F.sum("n"), F.lit(0)).alias("facts"))
                      .select(F.lit(fk).alias("fk_column"), "orphan_facts", "facts"))
     out = parts[0]
     for p in parts[1:]:

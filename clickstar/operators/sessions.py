@@ -9,32 +9,44 @@ when it begins more than the gap after everything before it ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 30 * 60
 DEFAULT_CHUNK_SECONDS = 60 * 60
+# What orders the events of a session.
+ORDER = ("event_ts", "timestamp", "partition", "offset")
 
 
 def sessions(events: DataFrame, device_col: str = "device_id", ts_col: str = "event_ts",
-             gap_seconds: int = DEFAULT_GAP_SECONDS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """(device_id, session_start, session_end, events) for rows with a device and an instant."""
+             gap_seconds: int = DEFAULT_GAP_SECONDS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+             measures: dict[str, tuple[Callable[[str], Column], Column]] | None = None) -> DataFrame:
+    """(device_id, session_start, session_end, events) for rows with a device and an instant.
+
+    ``measures`` adds columns by name: an aggregate that may be taken in steps (``F.min`` or ``F.max``)
+    and the expression over an event that it takes.
+    """
+    measures = measures or {}
+    combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
     gap = gap_seconds * 1_000_000
     rows = (events.where(F.col(device_col).isNotNull() & (F.col(device_col) != "") & F.col(ts_col).isNotNull())
-            .select(F.col(device_col).alias("device_id"), F.unix_micros(ts_col).alias("t")))
+            .select(F.col(device_col).alias("device_id"), F.unix_micros(ts_col).alias("t"),
+                    *[value.alias(name) for name, (_, value) in measures.items()]))
     rows = rows.withColumn("chunk", F.floor(F.col("t") / (chunk_seconds * 1_000_000)))
     in_chunk = Window.partitionBy("device_id", "chunk").orderBy("t")
     rows = rows.withColumn("_new", F.coalesce(F.col("t") - F.lag("t").over(in_chunk) > gap, F.lit(True)))
     rows = rows.withColumn("piece", F.sum(F.col("_new").cast("int")).over(
         in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = rows.groupBy("device_id", "chunk", "piece").agg(
-        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("events"))
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("events"), *combined)
     chain = Window.partitionBy("device_id").orderBy("start", "end")
     before = F.max("end").over(chain.rowsBetween(Window.unboundedPreceding, -1))
     pieces = pieces.withColumn("_new", F.coalesce(F.col("start") - before > gap, F.lit(True)))
     pieces = pieces.withColumn("session", F.sum(F.col("_new").cast("int")).over(
         chain.rowsBetween(Window.unboundedPreceding, 0)))
     out = pieces.groupBy("device_id", "session").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"))
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"), *combined)
     return out.select("device_id", F.timestamp_micros("start").alias("session_start"),
-                      F.timestamp_micros("end").alias("session_end"), F.col("events").cast("bigint"))
+                      F.timestamp_micros("end").alias("session_end"), F.col("events").cast("bigint"), *measures)

@@ -2,20 +2,17 @@
 
 Reports need each fact's attributes (place, families, calendar, referrer). Reading them back from
 the star tables avoids decoding the raw messages again: the fact joins its dimensions on their
-keys. Dimensions that stay small (places, families, origins, products) are broadcast after a row
-count; the time dimension has one row per second of wall clock and grows with the data, so it is
-broadcast only under the same bound and otherwise joined by shuffle.
+keys. Dimensions are broadcast while their bytes are few, as those of places and families stay;
+one that has grown with the data, such as time, is joined by shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickstar.functions.times import parse_local_time
 from clickstar.operators.star import STAR_TABLES
-
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from clickstar.sources.tables import small_side
 
 # Attribute group -> (dimension, key, dimension columns it adds).
 _JOINS = {
@@ -31,13 +28,7 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t.name: spark.read.parquet(f"{root}/{t.name}") for t in STAR_TABLES}
 
 
-def _side(dim: DataFrame, key: str, cols: list[str], broadcast_rows: int) -> DataFrame:
-    side = dim.select(key, *cols)
-    return F.broadcast(side) if side.count() <= broadcast_rows else side
-
-
-def star_facts(tables: dict[str, DataFrame], parts: tuple[str, ...],
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def star_facts(tables: dict[str, DataFrame], parts: tuple[str, ...]) -> DataFrame:
     """Fact rows with the attributes of ``parts`` (any of place, agent, referrer, time, store,
     product), as the reports read them. ``local_ts`` is rebuilt from the time key."""
     out = tables["fact_event"]
@@ -46,7 +37,7 @@ def star_facts(tables: dict[str, DataFrame], parts: tuple[str, ...],
         if specs is None:
             continue
         for dim_name, key, cols in specs if isinstance(specs, list) else [specs]:
-            out = out.join(_side(tables[dim_name], key, cols, broadcast_rows), key, "left")
+            out = out.join(small_side(tables[dim_name].select(key, *cols)), key, "left")
         if part == "time":
             out = out.withColumn("local_ts", parse_local_time("time_id"))
     return out

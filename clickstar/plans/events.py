@@ -12,7 +12,7 @@ from clickstar.operators import geo
 from clickstar.operators import enrich as E
 from clickstar.operators import reports as R
 from clickstar.operators import star as S
-from clickstar.operators.decode import decode_messages, rejected_messages, validate_messages, with_reject_reason
+from clickstar.operators.decode import decode_messages, rejected_messages, validate_messages
 from clickstar.session import shared_root
 from clickstar.sinks_io import write_dimension, write_table
 from clickstar.sources.tables import read_messages, read_table
@@ -33,19 +33,6 @@ def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, rejected_messages(read_messages(spark, folder)), "rejects")
 
 
-def archive_documents(messages: DataFrame) -> DataFrame:
-    """Accepted documents keyed on their _id (or topic/partition/offset when it has none), the
-    earliest copy of each id kept whole."""
-    valid = with_reject_reason(messages).where(F.col("reject_reason").isNull())
-    valid = valid.withColumn("_id", F.from_json(F.col("value").cast("string"), "_id STRING").getField("_id"))
-    doc_id = F.coalesce("_id", F.concat_ws("/", "topic", F.col("partition").cast("string"),
-                                             F.col("offset").cast("string")))
-    docs = valid.select(doc_id.alias("doc_id"), F.col("value").cast("string").alias("document"),
-                        "topic", "partition", "offset", "timestamp")
-    first = E.first_copies(docs, id_col="doc_id")
-    return first.select("doc_id", "document", "topic", "partition", "offset")
-
-
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     """One wide enriched record per message, bad and repeated ones included."""
     return E.enriched_events(spark, folder)
@@ -105,7 +92,7 @@ def all_events(spark: SparkSession, folder: str, parts: tuple[str, ...],
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension computed from every message in one pass."""
-    return S.dim_product(all_events(spark, folder, ("product",)))
+    return S.dim_product(all_events(spark, folder, ("product", "product_name")))
 
 
 def time_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,58 +110,59 @@ def backfill_dim_time(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, time_dimension(spark, folder), "time", mode="overwrite")
 
 
-def load_dim_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Appends the store dimension: one row per leniently read store number."""
-    return write_dimension(spark, S.dim_store(all_events(spark, folder, ("store",))), "store", ("store_id",))
+def load_dim_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Appends the store dimension: one row per leniently read store number. Like every load, it goes to
+    the table under ``root``, or to a new one."""
+    return write_dimension(spark, S.dim_store(all_events(spark, folder, ("store",))), "store", ("store_id",), root)
 
 
-def load_dim_referrer(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_referrer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends the referrer dimension: one row per referring origin, hashed."""
     return write_dimension(spark, S.dim_referrer(all_events(spark, folder, ("referrer",))), "referrer",
-                           ("referrer_id",))
+                           ("referrer_id",), root)
 
 
-def load_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_location(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends the location dimension from each event's place."""
     lookups = E.Lookups.load(spark, folder, places=True, agents=False)
     rows = S.dim_location(all_events(spark, folder, ("place",), lookups))
-    return write_dimension(spark, rows, "location", ("location_id",))
+    return write_dimension(spark, rows, "location", ("location_id",), root)
 
 
-def load_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_time(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends the time dimension: one row per raw local-time text."""
-    return write_dimension(spark, time_dimension(spark, folder), "time", ("time_id",))
+    return write_dimension(spark, time_dimension(spark, folder), "time", ("time_id",), root)
 
 
-def load_dim_os(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_os(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends the operating-system dimension: one row per family."""
     lookups = E.Lookups.load(spark, folder, places=False, agents=True)
-    return write_dimension(spark, S.dim_os(all_events(spark, folder, ("agent",), lookups)), "os", ("os_id",))
+    return write_dimension(spark, S.dim_os(all_events(spark, folder, ("agent",), lookups)), "os", ("os_id",), root)
 
 
-def load_dim_browser(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_browser(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends the browser dimension: one row per family."""
     lookups = E.Lookups.load(spark, folder, places=False, agents=True)
     rows = S.dim_browser(all_events(spark, folder, ("agent",), lookups))
-    return write_dimension(spark, rows, "browser", ("browser_id",))
+    return write_dimension(spark, rows, "browser", ("browser_id",), root)
 
 
-def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_product(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Appends the product dimension: one row per product id, named from its page URL."""
-    return write_dimension(spark, product_dimension(spark, folder), "product", ("product_id",))
+    return write_dimension(spark, product_dimension(spark, folder), "product", ("product_id",), root)
 
 
 FACT_PARTS = ("store", "referrer", "place", "agent", "time", "product")
 
 
-def load_fact_event(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_event(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The event fact: one row per distinct event id from its earliest copy. Messages without an
-    id go to a rejects table."""
+    id go to a rejects table, with the columns that the fact would have had."""
     shared = shared_events(spark, folder, FACT_PARTS)
-    out = write_dimension(spark, S.fact_event(first_copy_facts(shared)), "fact_event", ("event_id",))
+    out = write_dimension(spark, S.fact_event(first_copy_facts(shared)), "fact_event", ("event_id",), root)
     rejects = shared.where(F.col("event_id").isNull())
-    write_table(spark, rejects.select("topic", "partition", "offset"),
-                "fact_event_rejects", mode="append")
+    write_dimension(spark, rejects.select("topic", "partition", "offset", *S.FACT_COLUMNS),
+                    "fact_event_rejects", ("topic", "partition", "offset"), root)
     return out
 
 
@@ -196,7 +184,7 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many facts lack each enrichment, and their share."""
-    return R.enrichment_coverage(E.facts(spark, folder, E.ALL_PARTS))
+    return R.enrichment_coverage(E.facts(spark, folder, (*FACT_PARTS, "event_time")))
 
 
 def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,4 +210,3 @@ def approx_distinct_ips_by_country(spark: SparkSession, folder: str) -> DataFram
     rows = decode_messages(read_messages(spark, folder), fields=["ip"])
     placed = geo.with_places(rows, "ip", lookups.buckets, lookups.broadcast_ranges, lookups.range_levels)
     return R.approx_distinct(placed, "country", "ip", "addresses")
-

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.operators import monitors as M
+from clickstar.sinks_io import write_table
 from clickstar.sources.tables import read_table
 
 
@@ -91,15 +92,19 @@ def ingest_growth_check(spark: SparkSession, folder: str) -> DataFrame:
     return M.ingest_growth_check(_t(spark, folder, "monitor_polls"), _t(spark, folder, "table_counts"))
 
 
-def health_alert_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """One alert row per failed broker, Spark or ingest check."""
+def failed_checks(spark: SparkSession, folder: str) -> DataFrame:
     return M.health_alert_feed(kafka_health_check(spark, folder), spark_health_check(spark, folder),
                                ingest_growth_check(spark, folder))
 
 
+def health_alert_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Writes one alert row per failed broker, Spark or ingest check to a table for delivery."""
+    return write_table(spark, failed_checks(spark, folder), "alerts", root=root)
+
+
 def daily_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts per UTC day, cluster and failed task."""
-    return M.daily_alert_counts(health_alert_feed(spark, folder))
+    return M.daily_alert_counts(failed_checks(spark, folder))
 
 
 def topic_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:

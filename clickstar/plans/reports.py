@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickstar.operators import enrich as E
 from clickstar.operators.decode import decode_messages
@@ -16,7 +17,7 @@ from clickstar.sources.tables import read_messages
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most viewed products with their names (named as the product dimension does,
     from every message). Messages are decoded once for both the views and the names."""
-    shared = shared_events(spark, folder, ("product",))
+    shared = shared_events(spark, folder, ("product", "product_name"))
     return R.top_products(first_copy_facts(shared), S.dim_product(shared))
 
 
@@ -104,7 +105,49 @@ def store_event_type_cube(spark: SparkSession, folder: str) -> DataFrame:
 def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visitor sessions per device: fact rows (one per event id) with a device and an event
     instant, split where the device was idle for more than 30 minutes."""
+    return SE.sessions(device_facts(spark, folder, ("event_time",)))
+
+
+def device_facts(spark: SparkSession, folder: str, parts: tuple[str, ...], fields: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows of the events that name a device, with ``parts``, the decoded ``fields`` and the
+    order of their messages. Of a page's address only what precedes its query is kept."""
     rows = decode_messages(read_messages(spark, folder), keep=("timestamp",),
-                           fields=[*E.fields_for(("event_time",)), "device_id"])
-    facts = E.first_copies(rows)
-    return SE.sessions(E.enrich(facts, None, ("event_time",), keep=("device_id",)))
+                           fields=[*E.fields_for(parts), "device_id", *fields])
+    if "current_url" in fields:
+        rows = rows.withColumn("current_url", F.regexp_replace("current_url", r"(?s)[?#].*", ""))
+    facts = E.first_copies(rows).where("device_id != ''")
+    return E.enrich(facts, None, parts, keep=("device_id", "timestamp", "partition", "offset", *fields))
+
+
+def session_entry_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device session with the pages it began and ended on, and how many sessions began there."""
+    facts = device_facts(spark, folder, ("event_time",), ("current_url",))
+    return R.entry_pages(SE.sessions(facts, measures={
+        "first": (F.min, F.struct(*SE.ORDER, "current_url")),
+        "last": (F.max, F.struct(*SE.ORDER, "current_url")),
+    }))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Device sessions that used the cart but placed no order, with the last cart step and contents."""
+    facts = device_facts(spark, folder, ("event_time", "store"), ("cart_products",))
+    step = F.col("collection").isin(*R.CART_EVENTS)
+    found = SE.sessions(facts, measures={
+        "step": (F.max, F.when(step, F.struct(*SE.ORDER, "collection", "store_id"))),
+        "cart": (F.max, F.when(step & F.col("cart_products").isNotNull(), F.struct(*SE.ORDER, "cart_products"))),
+        "ordered": (F.max, F.coalesce(F.col("collection") == R.ORDER_EVENT, F.lit(False))),
+    })
+    return found.where("step IS NOT NULL AND NOT ordered").select(
+        "device_id", F.col("session_start").alias("start_ts"), F.col("step.collection").alias("last_step"),
+        F.col("step.event_ts").alias("last_step_ts"), "step.store_id", "cart.cart_products")
+
+
+def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and visitor-local day, devices that viewed it, then chose an option, then followed a
+    recommendation, with the rates from step to step."""
+    return R.funnel_conversion(device_facts(spark, folder, ("product", "time")))
+
+
+def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per referring origin, and the share of them that are product views."""
+    return R.referrer_conversion(E.facts(spark, folder, ("referrer",)))

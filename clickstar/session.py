@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "clickstar", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session configured the way the library expects: UTC clock, AQE on, UI off."""
+    """A session configured the way the library expects: UTC clock, AQE on, checkpoints compressed
+    and cleaned up, streaming state on disk, UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -19,6 +20,10 @@ def build_session(master: str = "local[*]", app_name: str = "clickstar", shuffle
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.checkpoint.compress", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

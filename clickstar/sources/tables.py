@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
 ENVELOPE_SCHEMA = "topic STRING, partition INT, offset BIGINT, value BINARY, timestamp TIMESTAMP"
+# Largest table, in bytes of data, that joins broadcast.
+BROADCAST_BYTES = 64 << 20
+# An input of fewer splits than this is spread over more tasks, so at most this many splits of data move.
+FEW_SPLITS = 64
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,18 +24,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "event_messages") -> DataFrame:
-    """Message envelopes (topic, partition, offset, value, timestamp) at rest, spread over at
-    least the default parallelism (decoding is CPU-bound)."""
+    """Message envelopes (topic, partition, offset, value, timestamp) at rest, spread over
+    the cores if the scan has few splits (decoding is CPU-bound)."""
     return spread(read_table(spark, folder, name).select(*MESSAGE_COLUMNS))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: the default parallelism).
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over the default parallelism, or ``FEW_SPLITS`` partitions where that is more.
 
-    A large input already scans into many splits and passes through untouched; only an input of
-    a few Parquet row groups is spread round-robin, so CPU-heavy decoding uses every core.
+    An input of a few Parquet row groups is spread round-robin, so CPU-heavy decoding uses every core.
+    One of ``FEW_SPLITS`` splits or more is never shuffled, however many cores there are.
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, FEW_SPLITS)
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the data of ``df``, of plain columns, is small enough to send to every executor."""
+    sizes = [F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(0)
+             for f in df.schema.fields]
+    size = df.agg(F.sum(sum(sizes, F.lit(16 * len(sizes))).cast("long"))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it fits; otherwise the join shuffles."""
+    return F.broadcast(df) if fits_broadcast(df) else df

@@ -21,7 +21,7 @@ from clickstar.operators.decode import decode_messages
 from clickstar.session import fresh_folder, path_exists
 from clickstar.sources.sinks import AUDIT_SCHEMA, WriteResult, insert_if_absent, jdbc_insert_if_absent
 from clickstar.sources.tables import spread
-from clickstar.streaming.source import message_stream, with_trigger
+from clickstar.streaming.source import BATCH_FILES, message_stream, with_trigger
 
 REJECTS = "fact_event_rejects"
 AUDIT = "load_audit"
@@ -45,12 +45,14 @@ class StarLoader:
     """foreachBatch handler that loads one micro-batch into the star tables.
 
     Tables are Parquet folders under ``root``; with ``sink`` (such as ``JdbcSink``) the star
-    tables go there instead, while the audit stays under ``root``.
+    tables go there instead, while the audit stays under ``root``. ``dimensions`` are written in order,
+    before the fact.
     """
 
     root: str
     lookups: E.Lookups
     sink: object | None = None
+    dimensions: tuple[S.StarTable, ...] = S.DIMENSIONS
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -62,17 +64,17 @@ class StarLoader:
     def load(self, batch: DataFrame, batch_id: int) -> list[WriteResult]:
         spark = batch.sparkSession
         if batch.isEmpty():
-            results = [WriteResult(t.name, 0, "skipped") for t in S.STAR_TABLES]
+            results = [WriteResult(t.name, 0, "skipped") for t in (*self.dimensions, S.FACT)]
             self.audit(spark, batch_id, results)
             return results
         enriched = self.enrich_batch(spread(batch)).persist()
         results = []
         try:
-            for table in S.DIMENSIONS:
+            for table in self.dimensions:
                 results.append(self._write(spark, table.name, table.key, lambda t=table: t.build(enriched)))
             first = E.first_copies(enriched, id_col="event_id")
             results.append(self._write(spark, S.FACT.name, S.FACT.key, lambda: S.fact_event(first)))
-            rejects = enriched.where(F.col("event_id").isNull()).select("topic", "partition", "offset")
+            rejects = enriched.where(F.col("event_id").isNull()).select("topic", "partition", "offset", *S.FACT_COLUMNS)
             results.append(self._write(spark, REJECTS, ("topic", "partition", "offset"), lambda: rejects))
         finally:
             enriched.unpersist()
@@ -99,10 +101,11 @@ class StarLoader:
 
 
 def start_star_load(spark: SparkSession, stream: DataFrame, root: str, lookups: E.Lookups,
-                    checkpoint: str | None = None, available_now: bool = False, sink: object | None = None):
+                    checkpoint: str | None = None, available_now: bool = False, sink: object | None = None,
+                    dimensions: tuple[S.StarTable, ...] = S.DIMENSIONS):
     """Start the star load query; tables land under ``root`` (or in ``sink``), progress under
     ``checkpoint``."""
-    loader = StarLoader(root, lookups, sink)
+    loader = StarLoader(root, lookups, sink, dimensions)
     writer = (stream.writeStream.queryName(f"star_load_{abs(hash(root)) % 10**8}")
               .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
               .foreachBatch(loader))
@@ -126,7 +129,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_star_load(spark: SparkSession, folder: str, root: str | None = None,
-                  max_files_per_trigger: int | None = None) -> str:
+                  max_files_per_trigger: int = BATCH_FILES) -> str:
     """Drain the message table into a star schema under ``root`` (new when not given)."""
     root = root or fresh_folder(spark, "star")
     lookups = E.Lookups.load(spark, folder)

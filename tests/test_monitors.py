@@ -136,3 +136,45 @@ def test_utc_buckets_ignore_session_zone(spark, sf001):
         assert sorted(map(repr, PM.worker_memory_daily_peak(spark, sf001).collect())) == days
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_health_chain_and_summaries(spark, sf001):
+    at = lambda r: (r.cluster, r.snapshot_ts)
+    topics = {at(r): r.user_topics for r in PM.topic_presence(spark, sf001).collect()}
+    growth = {at(r): r for r in PM.throughput_stall(spark, sf001).collect()}
+    lags = PM.consumer_lag(spark, sf001).collect()
+    archive = {at(r): r.total_lag for r in lags if r.group_id == "archive-writer"}
+    want = {}
+    for poll, n in topics.items():
+        g, lag = growth[poll], archive.get(poll, 0)
+        if n == 0:
+            want[poll] = ("topic_check", "No user topics found in Kafka cluster.")
+        elif g.total_end_offset <= g.mark:
+            want[poll] = ("throughput_check", f"No new messages: previous={g.mark}, current={g.total_end_offset}")
+        elif lag > 15000:
+            want[poll] = ("consumer_lag_check", f"Total consumer lag {lag} exceeds threshold 15000")
+        else:
+            want[poll] = (None, None)
+    assert {at(r): (r.failed_task, r.detail) for r in PM.kafka_health_check(spark, sf001).collect()} == want
+
+    hours, runs, last = {}, [], {}
+    for r in sorted(lags, key=lambda r: r.snapshot_ts):
+        hour = hours.setdefault((r.cluster, r.group_id, r.snapshot_ts.replace(minute=0, second=0, microsecond=0)), [0, 0, 0])
+        hour[:] = hour[0] + 1, max(hour[1], r.total_lag), hour[2] + r.breached
+        group = (r.cluster, r.group_id)
+        if r.breached and last.get(group):
+            run = last[group]
+            run[3:] = r.snapshot_ts, run[4] + 1, max(run[5], r.total_lag)
+        elif r.breached:
+            last[group] = [*group, r.snapshot_ts, r.snapshot_ts, 1, r.total_lag]
+            runs.append(last[group])
+        else:
+            last[group] = None
+    assert {tuple(r)[:3]: list(r)[3:] for r in PM.consumer_lag_hourly_peak(spark, sf001).collect()} == hours
+    assert sorted(map(list, PM.lag_breach_episodes(spark, sf001).collect())) == sorted(runs)
+
+    days = {}
+    for r in PM.health_alert_feed(spark, sf001).collect():
+        days.setdefault((r.snapshot_ts.date(), r.cluster, r.task), []).append(r.snapshot_ts)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in PM.daily_alert_counts(spark, sf001).collect()} == \
+        {k: (len(v), min(v), max(v)) for k, v in days.items()}

@@ -77,6 +77,19 @@ def test_overlapping_ranges_rejected(spark):
         geo.prepare_ranges(df)
 
 
+def test_copies_of_a_range(spark):
+    schema = "ip_from string, ip_to string, country string, region string, city string"
+    rows = [("10.0.0.0", "10.0.0.255", "A", "a", "a"), ("::ffff:10.0.0.0", "10.0.0.255", "A", "a", "a")]
+    buckets, broadcast = geo.prepare_ranges(spark.createDataFrame(rows, schema))
+    probe = spark.createDataFrame([("10.0.0.7",), ("11.0.0.1",), (None,)], "ip string")
+    for way in (broadcast, False):
+        assert {(r.ip, r.country) for r in geo.with_places(probe, "ip", buckets, way).collect()} == \
+            {("10.0.0.7", "A"), ("11.0.0.1", "Unknown"), (None, "Unknown")}
+        assert geo.with_places(probe, "ip", buckets, way).count() == 3
+    with pytest.raises(ValueError, match="overlapping"):
+        geo.prepare_ranges(spark.createDataFrame([rows[0], (*rows[1][:2], "B", "b", "b")], schema))
+
+
 def test_agent_rules(spark):
     rules = spark.createDataFrame(
         [("os", 10, "Windows NT", "Windows"), ("os", 999, ".", "Other"), ("browser", 10, "Edg/", "Edge"),
@@ -90,8 +103,6 @@ def test_agent_rules(spark):
     assert got == {agents[0]: ("Windows", "Edge"), agents[1]: ("Windows", "Chrome"), "curl/8.0": ("Unknown", "Unknown"),
                    "zz": ("Unknown", "Unknown"), "": ("Unknown", "Unknown"), " ": ("Unknown", "Unknown"),
                    None: ("Unknown", "Unknown")}
-    joined = A.with_agent_families(df, compiled, per_row=False).collect()
-    assert {r.user_agent: (r.os_name, r.browser_name) for r in joined} == got
 
 
 def test_bucket_table_stays_bounded(spark, sf001):

@@ -17,6 +17,7 @@ from clickstar.streaming import live as SL
 from clickstar.streaming import relay as SR
 from clickstar.streaming import star_load as SS
 from clickstar.streaming.source import message_stream
+from tests import event_model as model
 
 
 @pytest.fixture(scope="module")
@@ -88,12 +89,46 @@ def test_scan_relay_archive(spark, sf0001):
     assert source.select("value").exceptAll(relayed).count() == 0
     archived = SR.raw_event_archive(spark, sf0001)
     assert archived.count() == archived.select("doc_id").distinct().count()
-    batch = PE.archive_documents(source)
-    assert sorted(map(tuple, archived.collect())) == sorted(map(tuple, batch.collect()))
+    first = {}
+    for m in pq.read_table(f"{sf0001}/event_messages.parquet").to_pylist():
+        if model.reason(m["value"]) is None:
+            place = (m["topic"], m["partition"], m["offset"])
+            found = model.decode(m["value"])["_id"]
+            key = found if found is not None else "/".join(map(str, place))
+            row = (m["timestamp"], *place[1:]), (key, bytes(m["value"]).decode(), *place)
+            first[key] = min(first.get(key, row), row)
+    assert sorted(map(tuple, archived.collect())) == sorted(row for _, row in first.values())
     valid = PE.payload_validation(spark, sf0001).where(F.col("reject_reason").isNull())
     assert archived.count() <= valid.count()
 
 
+def test_archive_keeps_number_ids_exact(spark):
+    rows = spark.createDataFrame([("t", 0, 1, b'{"_id": 1709251336.5}', None), ("t", 0, 2, b"[]", None)],
+                                 "topic string, partition int, offset bigint, value binary, timestamp timestamp")
+    root = tempfile.mkdtemp(prefix="clickstar-archive-")
+    SR.ArchiveWriter(f"{root}/documents", f"{root}/quarantine")(rows, 0)
+    assert [r.doc_id for r in spark.read.parquet(f"{root}/documents").collect()] == ["1709251336.5"]
+    assert [r.reject_reason for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["not_object"]
+
+
+def test_loads_into_an_existing_star(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="clickstar-again-")
+    once = [PE.load_dim_store(spark, sf0001, root).count(), PE.load_fact_event(spark, sf0001, root).count()]
+    rejects = spark.read.parquet(f"{root}/fact_event_rejects").count()
+    assert [PE.load_dim_store(spark, sf0001, root).count(), PE.load_fact_event(spark, sf0001, root).count()] == once
+    assert spark.read.parquet(f"{root}/fact_event_rejects").count() == rejects > 0
+
+
+def test_star_with_a_table_of_ones_own(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="clickstar-extra-")
+    types = S.StarTable("event_type", ("collection",), lambda rows: rows.where("collection IS NOT NULL").select("collection").distinct())
+    loader = SS.StarLoader(root, Lookups.load(spark, sf0001), dimensions=(types,))
+    written = {r.table_name: r.status for r in loader.load(spark.read.parquet(f"{sf0001}/event_messages.parquet"), 0)}
+    assert written == {"event_type": "written", "fact_event": "written", SS.REJECTS: "written"}
+    kinds = {r.collection for r in PR.event_type_counts(spark, sf0001).collect()} - {None}
+    assert kinds <= {r.collection for r in spark.read.parquet(f"{root}/event_type").collect()}
+
+
 def test_live_alerts_match_batch(spark, sf001):
     live = sorted(map(tuple, SA.live_health_alerts(spark, sf001).collect()), key=repr)
     batch = sorted(map(tuple, PM.health_alert_feed(spark, sf001).collect()), key=repr)
