@@ -50,12 +50,37 @@ def canonical(mention: Column) -> Column:
     )
 
 
-def _pick(digest: Column, at: int, values) -> Column:
+def _gender(mention: Column) -> Column:
+    return F.when(mention.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b"), "female").otherwise("male")
+
+
+def _script(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+
+
+def person(mention: Column) -> Column:
+    """Gender and full name of a person, in lower case; null if the mention doesn't give a first name.
+    No canonical form of another entity holds a space."""
+    name = F.regexp_replace(mention, rf"^(?:{_TITLE})\.? ", "")
+    return F.when((name != mention) & name.contains(" "), F.concat_ws(" ", _gender(mention), F.lower(name)))
+
+
+def _digest(key: str, entity: Column, attempt: Column) -> Column:
+    return F.sha2(F.concat_ws("\u001f", F.lit(key), entity, attempt.cast("string")), 512)
+
+
+def _pick(digest: Column, at: int | Column, values) -> Column:
     """One of ``values`` by four hex digits of the digest."""
     number = F.conv(F.substring(digest, at, 4), 16, 10).cast("int")
     return F.get(F.array(*map(F.lit, values)), number % len(values))
 
 
+def _more(digest: Column, attempt: Column, script: str) -> Column:
+    """Two more syllables for each attempt after the first, up to 28: free names don't run out."""
+    steps = F.sequence(F.lit(4), F.least(2 * attempt, F.lit(28)) + 3)
+    return F.when(attempt > 0, F.array_join(F.transform(steps, lambda i: _pick(digest, 4 * i + 1, SYLLABLES[script])), "")).otherwise("")
+
+
 def _reformed(mention: Column, digest: Column) -> Column:
     """``mention`` with each digit and letter replaced by the digest's, signs and case as they are."""
     stream = F.concat(digest, F.sha2(digest, 512))
@@ -74,39 +99,43 @@ def _reformed(mention: Column, digest: Column) -> Column:
 
 
 def surrogate(mention: Column, key: str, attempt: Column) -> Column:
-    """The replacement of a mention. It depends on the key, the entity and the attempt, so all mentions of
-    an entity are replaced alike, each in its own form. First names follow gender and script; those of
-    one family may coincide."""
-    digest = F.sha2(F.concat_ws("\u001f", F.lit(key), canonical(mention), attempt.cast("string")), 512)
+    """The replacement of a mention, for persons without the first name. It depends on the key, the entity
+    and the attempt, so all mentions of an entity are replaced alike, each in its own form."""
+    digest = _digest(key, canonical(mention), attempt)
     byte = lambda at: F.conv(F.substring(digest, at, 2), 16, 10)
-    script = F.when(mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(mention.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b"), "female").otherwise("male")
-    family = {s: F.initcap(F.concat(*(_pick(digest, at, SYLLABLES[s]) for at in (1, 5, 9, 13)))) for s in SYLLABLES}
-    own = F.sha2(F.concat(digest, F.regexp_replace(mention, rf"^(?:{_TITLE})\.? ", "")), 256)
-    first = reduce(lambda other, of: F.when((gender == of[0]) & (script == of[1]), _pick(own, 1, NAMES[of])).otherwise(other), NAMES, F.lit(None))
-    last = F.when(script == "cyrillic", family["cyrillic"]).otherwise(family["latin"])
-    title = F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0)
-    both = F.regexp_replace(mention, rf"^(?:{_TITLE})\.? ", "").contains(" ")
+    family = {s: F.initcap(F.concat(*(_pick(digest, at, SYLLABLES[s]) for at in (1, 5, 9, 13)), _more(digest, attempt, s))) for s in SYLLABLES}
+    last = F.when(_script(F.substring_index(mention, " ", -1)) == "cyrillic", family["cyrillic"]).otherwise(family["latin"])
     hexed = F.substr(F.concat(digest, digest), F.lit(1), F.char_length(mention))
     kind = kind_of(mention)
     return (
         F.when(kind == "address", F.concat_ws(".", byte(1), byte(3), byte(5), byte(7)))
         .when(kind == "email", F.concat(_reformed(F.substring_index(mention, "@", 1), digest), F.lit("@"), F.substring(digest, 65, 8), F.lit(".example")))
         .when(kind == "secret", F.when(mention.rlike("[A-F]"), F.upper(hexed)).otherwise(hexed))
-        .when(kind == "person", F.concat(title, F.when(both, F.concat(first, F.lit(" "), last)).otherwise(last)))
+        .when(kind == "person", F.concat(F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0), last))
         .otherwise(_reformed(mention, digest))
     )
 
 
+def first_name(who: Column, key: str, attempt: Column) -> Column:
+    """The surrogate first name of a ``person``, by gender and script."""
+    digest = _digest(key, who, attempt)
+    gender, script = F.substring_index(who, " ", 1), _script(F.get(F.split(who, " "), F.lit(1)))
+    made = lambda of: F.concat(_pick(digest, 1, NAMES[of]), _more(digest, attempt, of[1]))
+    return reduce(lambda other, of: F.when((gender == of[0]) & (script == of[1]), made(of)).otherwise(other), NAMES, F.lit(None))
+
+
 def retries(entities: DataFrame, key: str) -> DataFrame:
     """``entity, attempt`` of the entities whose first surrogate is taken.
 
     ``entities`` has one ``mention`` per ``entity``. A surrogate that two entities share, or that is
-    itself an entity, is tried again for all but the first of them until none is left.
+    itself an entity, is tried again for all but the first of them until none is left. Full names are
+    entities beside the family name: no two first names of a family get the same surrogate.
     """
+    entity, attempt = F.col("entity"), F.col("attempt")
+    full = F.concat_ws(" ", first_name(entity, key, attempt), F.substring_index(entity, " ", -1))
     now = entities.withColumn("attempt", F.lit(0))
     while True:
-        made = stored(now.withColumn("made", canonical(surrogate(F.col("mention"), key, F.col("attempt")))), "surrogates")
+        made = stored(now.withColumn("made", F.when(entity.contains(" "), full).otherwise(canonical(surrogate(F.col("mention"), key, attempt)))), "surrogates")
         first = made.groupBy("made").agg(F.min("entity").alias("first"), F.count("*").alias("n")).where("n > 1")
         shared = made.join(first, "made").where("entity != first").select("entity")
         real = made.join(entities.select(F.col("entity").alias("made")), "made", "left_semi").select("entity")
@@ -124,7 +153,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     mentions = stored(docs.select(F.xxhash64("text").alias("text_key"), F.explode(found).alias("mention")), "mentions")
-    named = mentions.withColumn("entity", canonical(F.col("mention")))
+    entities = F.array_compact(F.array(canonical(F.col("mention")), person(F.col("mention"))))
+    named = mentions.withColumn("entity", F.explode(entities))
     again = retries(named.groupBy("entity").agg(F.min("mention").alias("mention")), key)
     tried = F.when(F.col("attempt").isNotNull(), F.struct("entity", "attempt"))
     by_text = named.join(again, "entity", "left").groupBy("text_key").agg(F.map_from_entries(F.collect_set(tried)).alias("attempts"))
@@ -132,8 +162,14 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     text, every = F.col("document.text"), F.col("every")
     # Texts without a mention have no row in by_text and aren't searched again.
     packed = packed.withColumn("every", F.when(F.col("attempts").isNotNull(), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))))
-    attempt = lambda mention: F.coalesce(F.col("attempts")[canonical(mention)], F.lit(0))
-    new = F.transform(every, lambda mention: surrogate(mention, key, attempt(mention)))
+    attempt = lambda entity: F.coalesce(F.col("attempts")[entity], F.lit(0))
+
+    def replaced(mention: Column) -> Column:
+        made, who = surrogate(mention, key, attempt(canonical(mention))), person(mention)
+        named = F.concat(F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0), first_name(who, key, attempt(who)), F.lit(" "), F.substring_index(made, " ", -1))
+        return F.when(who.isNotNull(), named).otherwise(made)
+
+    new = F.transform(every, replaced)
     between = F.split(text, ENTITY, -1)
     joined = F.array_join(F.zip_with(between, new, lambda gap, made: F.concat(gap, F.coalesce(made, F.lit("")))), "")
     return packed.select(
