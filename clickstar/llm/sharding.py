@@ -6,7 +6,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.storage import stored
@@ -115,21 +115,34 @@ def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     return docs.join(place_groups(groups, shards), "group_key")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a column ``document`` beside ``file`` and ``row``, which ascend in the order of its rows.
+
+    A table that is just read has its order in its files; anything else is written first.
+    """
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    read = docs._jdf.queryExecution().analyzed().children().isEmpty() and docs.inputFiles()
+    packed = F.struct("*").alias("document")
+    return docs.select(packed, *place) if read else stored(docs.select(packed), "ordered").select("document", *place)
+
+
 def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """``docs`` with the shard of each document, equal texts together; a column ``shard`` is replaced."""
-    packed = docs.select(
-        F.struct("*").alias("document"), text_key(F.col("text")).alias("group_key"), text_bytes(F.col("text")).alias("bytes")
-    )
-    columns = [F.col(f"document.`{c}`") for c in docs.columns if c != "shard"]
-    return with_shards(packed, shards).select(*columns, "shard")
+    """``docs`` with the shard of each document, equal texts together, and its ``slot``: the rows of a
+    shard are numbered from 0 in the order of ``docs``. Columns ``shard`` and ``slot`` are replaced."""
+    rows, text = numbered(docs), F.col("document.text")
+    sized = stored(rows.select("file", "row", text_key(text).alias("group_key"), text_bytes(text).alias("bytes")), "sizes")
+    placed = with_slots(stored(with_shards(sized, shards), "placed"), ["row"], F.col("file"))
+    columns = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(placed.select("file", "row", "shard", "slot"), ["file", "row"]).select(*columns, "shard", "slot")
 
 
-def with_slots(placed: DataFrame, order: list[str], slices: int = SLICES) -> DataFrame:
+def with_slots(placed: DataFrame, order: list[str], piece: Column | None = None, slices: int = SLICES) -> DataFrame:
     """Number the rows of each shard from 0 without a gap, as column ``slot``.
 
     Rows are numbered within (shard, slice) pieces, and each piece starts where the ones before it end.
+    The slices are the values of ``piece``, in their order, or else dealt by hash.
     """
-    dealt = placed.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
+    dealt = placed.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(slices)) if piece is None else piece)
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("shard", "slice").count().select(
         "shard", "slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")

@@ -5,7 +5,8 @@
 3. ``benchmarks``: documents that repeat ten consecutive words of a benchmark item go.
 4. ``mix``: sources are taken to their target weights, in training order; a document stands as often
    as the mix takes it.
-5. ``shards``: documents are dealt to eight shards of near equal bytes, equal texts together.
+5. ``shards``: documents are dealt to eight shards of near equal bytes, equal texts together; ``slot``
+   numbers a shard's documents in training order.
 
 ``run(spark, folder)`` applies them to the folder's ``documents`` table and returns the last result.
 """

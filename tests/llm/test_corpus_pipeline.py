@@ -5,7 +5,7 @@ from clickstar.sources.tables import read_table
 def test_stages_keep_the_columns_and_shard_the_rest(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     out = corpus_pipeline.run(spark, sf0001)
-    assert out.columns == [*docs.columns, "shard"]
+    assert out.columns == [*docs.columns, "shard", "slot"]
     rows = out.collect()
     assert rows and {r.shard for r in rows} <= set(range(8))
     homes = {}

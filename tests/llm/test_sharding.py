@@ -45,3 +45,14 @@ def test_slots_have_no_gap_and_odd_rows_count(spark, odd_docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len({r.shard for r in out if r.doc_id in (2, 3)}) == 1  # null and empty are equal texts
     assert sharding.with_shards(sized.limit(0), 3).count() == 0
+
+
+def test_shards_keep_the_order_of_their_input(spark):
+    docs = spark.range(400).selectExpr("id", "id * 7919 % 400 as position", "concat('text ', id % 150) as text").repartition(5)
+    ordered = docs.orderBy("position")
+    for given in (ordered, sharding.stored(ordered, "ordered")):
+        shards = defaultdict(list)
+        for r in sharding.sharded(given, 3).orderBy("slot").collect():
+            assert r.slot == len(shards[r.shard])
+            shards[r.shard].append(r.position)
+        assert sum(map(len, shards.values())) == 400 and all(s == sorted(s) for s in shards.values())
