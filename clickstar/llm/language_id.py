@@ -226,8 +226,12 @@ def with_language(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The documents whose language can be told, as they are; texts without a letter go."""
-    return with_language(docs, fit_tagger(docs, sample)).where("found.lang != 'und'").select("document.*")
+    """The documents whose language can be told, as they are; texts without a letter go. Where no label
+    is there to learn from, all others stay."""
+    tagger = fit_tagger(docs, sample)
+    if not tagger.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return with_language(docs, tagger).where("found.lang != 'und'").select("document.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
