@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Renders a list of (role, text) as one string.
 Template = Callable[[list[tuple[str, str]]], str]
-#: Turns rendered together; a longer conversation is formatted in parts, one after the other.
-PART = 64
+#: Turns rendered as a whole. A longer conversation is formatted in parts of so many turns, each behind the
+#: part before it, so a task holds the texts of twice as many turns at most.
+PART = 512
 #: Stands in for a text to see where the template puts it.
 PROBE = "\ue000"
 _TURN = re.compile(r"<turn ([^<\n]*)>\n([^<]*)</turn>\n")
@@ -60,23 +61,30 @@ def same_start(a: str, b: str) -> int:
     return low
 
 
-def render(messages: list[tuple[str, str]], template: Template) -> Rendered:
+def render(messages: list[tuple[str, str]], template: Template, behind: int = 0) -> Rendered:
     """Render longer and longer beginnings of ``messages``, and compare each with the last.
 
+    The first ``behind`` messages only come before: the result holds what the others add to them.
+
     What a turn adds is its span. Its text lies where renderings with an empty text and with a probe
     part. A template that rewrites history has no lasting spans, so none are given from there on.
     """
-    out = Rendered(template([]))
-    for i, (role, text) in enumerate(messages):
+    before = template(messages[:behind])
+    out = Rendered(before)
+    for i, (role, text) in enumerate(messages[behind:], behind):
         now = template(messages[: i + 1])
         if out.rewritten < 0 and not now.startswith(out.text):
-            out.rewritten, out.turns, out.contents = i, [], []
+            out.rewritten, out.turns, out.contents = i - behind, [], []
         if out.rewritten < 0:
             empty = template([*messages[:i], (role, "")])
             start = same_start(empty, template([*messages[:i], (role, PROBE)]))
             out.turns.append((len(out.text), len(now)))
             out.contents.append((start, start + len(now) - len(empty)))
         out.text = now
+    if behind:
+        cut = same_start(before, out.text)
+        shifted = lambda spans: [(a - cut, b - cut) for a, b in spans]
+        out.text, out.turns, out.contents = out.text[cut:], shifted(out.turns), shifted(out.contents)
     return out
 
 
@@ -84,25 +92,35 @@ def formatted(turns: DataFrame, template: Template = turn_template, learned: str
     """``conv_id, turn, role, text`` to ``conv_id, part, n_turns, formatted, loss, rewritten``.
 
     ``loss`` lists the spans (start, end) of the texts of role ``learned``. Turns stand by turn number;
-    null roles and texts count as empty, null turn numbers as the first. A conversation of more than
-    ``part`` turns is formatted in parts, so none is gathered whole.
+    null roles and texts count as empty, null turn numbers as the first. A conversation of up to ``part``
+    turns is rendered whole. A longer one is rendered in parts, each behind the turns of the part before,
+    and of each only what it adds is kept, so that the parts joined are the conversation. A template that
+    looks further back than that sees no more of a longer conversation.
     """
 
     def rows(group: pd.DataFrame) -> Iterator[tuple]:
         messages = list(zip(group["role"].fillna(""), group["text"].fillna("")))
-        for at in range(0, len(messages), part):
-            some = messages[at : at + part]
-            made = render(some, template)
-            loss = [{"start": a, "end": b} for (a, b), (role, _) in zip(made.contents, some) if role == learned]
-            yield (group["conv_id"].iloc[0], group["part"].iloc[0] * (1 << 32) + at, len(some), made.text, loss, made.rewritten)
+        behind = int((group["nth"] < group["part"] * part).sum())
+        made, own = render(messages, template, behind), messages[behind:]
+        loss = [{"start": a, "end": b} for (a, b), (role, _) in zip(made.contents, own) if role == learned]
+        yield (group["conv_id"].iloc[0], group["part"].iloc[0], len(own), made.text, loss, made.rewritten)
 
     def all_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["conv_id", "part", "n_turns", "formatted", "loss", "rewritten"]
         for group in runs(frames, ["conv_id", "part"]):
             yield pd.DataFrame(list(rows(group)), columns=columns).astype({"conv_id": "Int64"})
 
-    keyed = turns.select(F.col("conv_id").cast("long"), F.floor(F.coalesce("turn", F.lit(0)) / part).alias("part"), "turn", "role", "text")
-    return keyed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text").mapInPandas(
+    told = Window.partitionBy("conv_id")
+    placed = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").select(
+        "conv_id", "role", "text",
+        (F.row_number().over(told.orderBy("turn", "role", "text")) - 1).cast("long").alias("nth"),
+        F.count("*").over(told).alias("of"),
+    )
+    own = F.floor(F.col("nth") / part)
+    # Turns also go to the next part, if there is one.
+    parts = F.when((own + 1) * part < F.col("of"), F.array(own, own + 1)).otherwise(F.array(own))
+    keyed = placed.select("conv_id", F.explode(parts).alias("part"), "nth", "role", "text")
+    return keyed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "nth").mapInPandas(
         all_rows, "conv_id long, part long, n_turns long, formatted string, loss array<struct<start:long,end:long>>, rewritten int"
     )
 
