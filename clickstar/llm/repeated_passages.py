@@ -20,6 +20,8 @@ LEAST, GRAM = 50, 20
 RANGE_BYTES, BATCH_BYTES = 8 << 20, 12 << 20
 #: Bytes hashed at a time and bytes sorted at a time; a longer document or more strings of one name make more.
 PIECE_BYTES, BLOCK_BYTES = 1 << 18, 1 << 20
+#: Fragments that make a name common, about, and the part of the documents in which they are counted.
+MANY, SAMPLED = 1 << 18, 64
 #: Place of rows without doc_id, and name of ranges that need no more comparing.
 NOWHERE, SETTLED = -(1 << 63), -1
 _BASE = 0x9E3779B97F4A7C15
@@ -137,30 +139,44 @@ def first_holders(names: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> tu
     return order, least, mixed[np.cumsum(new_name) - 1]
 
 
+def holders(data: np.ndarray, size: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place of ``data``, where zeros end the fragments: its document, whether ``LEAST`` bytes
+    start there, and the least document of those that hold them."""
+    left = np.repeat(np.cumsum(size) - 1, size) - np.arange(size.sum())
+    classes, owner, whole = equal_strings(data), np.repeat(docs, size), left >= LEAST
+    holder = np.full(len(left), np.iinfo(np.int64).max)
+    np.minimum.at(holder, classes[whole], owner[whole])
+    return owner, whole, holder[classes]
+
+
+def hit_ranges(hit: np.ndarray, size: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Rows (document, first byte, end) of the strings that start at the places ``hit``."""
+    turns = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
+    first, last = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+    begins = np.cumsum(size) - size
+    of = np.searchsorted(begins, first, side="right") - 1
+    shift = starts[of] - begins[of]
+    return np.stack([docs[of], first + shift, last + shift + LEAST - 1])
+
+
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as one, with zeros at their ends, and their sizes with these."""
+    data = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8) + np.uint8(1)  # no UTF-8 holds 255
+    return data, np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+
+
 def repeated(names: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
     """Rows (document, first byte, end) of the strings in fragments that an earlier document holds too.
 
     The fragments ascend by name.
     """
-    data = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8) + np.uint8(1)  # no UTF-8 holds 255: zeros end the texts
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    data, sizes = joined(texts)
     ends, at = np.cumsum(sizes), 0
     while at < len(texts):
         to = min(int(np.searchsorted(ends, ends[at] + BLOCK_BYTES)), len(texts) - 1)
         to = int(np.searchsorted(names, names[to], side="right"))  # no name is torn
-        size = sizes[at:to]
-        begins = np.cumsum(size) - size
-        left = np.repeat(begins + size - 1, size) - np.arange(size.sum())
-        classes, owner, whole = equal_strings(data[ends[at] - sizes[at] : ends[to - 1]]), np.repeat(docs[at:to], size), left >= LEAST
-        holder = np.full(len(left), np.iinfo(np.int64).max)
-        np.minimum.at(holder, classes[whole], owner[whole])
-        hit = np.zeros(len(left) + 2, np.int8)
-        hit[1:-1] = whole & (holder[classes] < owner)
-        turns = np.diff(hit)
-        first, last = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
-        of = np.searchsorted(begins, first, side="right") - 1
-        shift = starts[at:to][of] - begins[of]
-        yield np.stack([docs[at:to][of], first + shift, last + shift + LEAST - 1])
+        owner, whole, holder = holders(data[ends[at] - sizes[at] : ends[to - 1]], sizes[at:to], docs[at:to])
+        yield hit_ranges(whole & (holder < owner), sizes[at:to], docs[at:to], starts[at:to])
         at = to
 
 
@@ -182,15 +198,41 @@ def unpacked(column: Iterable[bytes | None], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
+def batch_fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``fragments`` of some texts, cut a piece at a time."""
+    parts, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    while at < len(offsets) - 1:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
+        name, start, end = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+        parts.append((name, start + offsets[at], end + offsets[at]))
+        at = to
+    return tuple(np.concatenate(c) for c in zip(*parts))
+
+
+def common_names(docs: DataFrame) -> np.ndarray:
+    """Names of ``MANY`` fragments or more, ascending, as far as a sample of the documents tells."""
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            name, count = np.unique(batch_fragments(*utf8(batch.column("text")))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(count)], names=["name", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("place"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r.name for r in counts.where(F.col("n") >= MANY / SAMPLED).collect()], np.int64).view(np.uint64))
+
+
 def compared(docs: DataFrame) -> DataFrame:
     """``place, first, end, name`` of the byte ranges that need removing (name ``SETTLED``) or a closer look.
 
     Only hashes of fragments are shuffled. A fragment that stands in an earlier document as a whole goes;
     one needs a closer look if its name has other texts too. What an earlier document of the same batch
-    holds is settled there, so that a passage of many documents leaves a batch once.
+    holds is settled there, so that a passage of many documents leaves a batch once. Fragments of common
+    names are dealt out by their texts and all get a closer look, so no task has all of such a name.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = np.uint64(max(1, -(-total // RANGE_BYTES)))
+    common = common_names(docs) if total >= MANY * LEAST else np.zeros(0, np.uint64)
     kinds = {"range": pa.int64()} | dict.fromkeys(("names", "hashes", "docs", "starts", "sizes", "settled"), pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,13 +245,7 @@ def compared(docs: DataFrame) -> DataFrame:
 
     def hashed(batch: pa.RecordBatch) -> Iterator[tuple]:
         data, offsets = utf8(batch.column("text"))
-        parts, at = [], 0
-        while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
-            name, start, end = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
-            parts.append((name, start + offsets[at], end + offsets[at]))
-            at = to
-        names, starts, ends = (np.concatenate(c) for c in zip(*parts))
+        names, starts, ends = batch_fragments(data, offsets)
         if not len(names):
             return
         hashes, doc = marks(data, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
@@ -218,13 +254,18 @@ def compared(docs: DataFrame) -> DataFrame:
         again = places[order] > least
         known, order = np.sort(order[again]), np.sort(order[~again])
         yield int(names[0] % ranges), *[None] * 5, packed(runs(places[known], within[known], (within + sizes)[known]).T)
-        of = (names[order] % ranges).astype(np.int64)
+        short = (names // ranges).astype(np.uint32)  # with the range, enough to tell names apart
+        ranged = names % ranges
+        if len(common):
+            nth = np.minimum(np.searchsorted(common, names), len(common) - 1)
+            of_many = common[nth] == names
+            short[of_many], ranged[of_many] = nth[of_many], hashes[of_many] % ranges
+        of = ranged[order].astype(np.int64)
         by_range = np.argsort(of, kind="stable")
         order, of = order[by_range], of[by_range]
         for mine in np.split(order, np.flatnonzero(np.diff(of)) + 1):
-            short = (names[mine] // ranges).astype(np.uint32)  # with the range, enough to tell names apart
             steps = np.diff(places[mine], prepend=0)
-            yield int(names[mine[0]] % ranges), packed(short), packed(hashes[mine]), packed(steps), packed(within[mine].astype(np.int32)), packed(sizes[mine].astype(np.int32)), None
+            yield int(ranged[mine[0]]), packed(short[mine]), packed(hashes[mine]), packed(steps), packed(within[mine].astype(np.int32)), packed(sizes[mine].astype(np.int32)), None
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         known = unpacked(group["settled"], np.int64).reshape(-1, 3).T
@@ -235,8 +276,11 @@ def compared(docs: DataFrame) -> DataFrame:
             starts, sizes = (unpacked(group[c], np.int32).astype(np.int64) for c in ("starts", "sizes"))
             order, least, mixed = first_holders(names, hashes, docs)
             again = docs[order] > least
-            of = np.where(again, SETTLED, names[order].astype(np.int64) * int(ranges) + int(group["range"].iloc[0]))
-            take = again | mixed
+            name = names[order].astype(np.int64)
+            of_many = name < len(common)
+            of = np.where(of_many, SETTLED - 1 - name, name * int(ranges) + int(group["range"].iloc[0]))
+            of[again] = SETTLED
+            take = again | mixed | of_many
             order = order[take]
             found.append(np.stack([docs[order], starts[order], starts[order] + sizes[order], of[take]]))
         return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["place", "first", "end", "name"])
@@ -245,27 +289,80 @@ def compared(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, fields).groupBy("range").applyInPandas(compare, "place long, first long, end long, name long")
 
 
+def in_pieces(ranges: DataFrame) -> DataFrame:
+    """``ranges`` with ``piece``: null, but for names of more than ``BLOCK_BYTES`` the number of one of
+    the pieces of about that size that their fragments are dealt to."""
+    sizes = ranges.groupBy("name").agg(F.sum(F.col("end") - F.col("first")).alias("size")).where(F.col("size") > BLOCK_BYTES)
+    count = F.ceil(F.col("size") / BLOCK_BYTES)
+    return ranges.join(F.broadcast(stored(sizes, "large_names")), "name", "left").select(
+        "place", "first", "end", "name", F.pmod(F.xxhash64("place", "first"), count).alias("piece")
+    )
+
+
 def closer_look(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     """``place, first, end`` of what earlier documents hold of the ``ranges`` that share a name."""
-    wanted = ranges.groupBy("place").agg(F.collect_list(F.struct("first", "end", "name")).alias("ranges"))
+    dealt = stored(in_pieces(ranges), "dealt")
+    wanted = dealt.groupBy("place").agg(F.collect_list(F.struct("first", "end", "name", F.coalesce("piece", F.lit(-1)).alias("piece"))).alias("ranges"))
 
     def taken(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for place, text, first, end, name in frame.itertuples(index=False):
+            for place, text, *of in frame.itertuples(index=False):
                 data = text.encode()
-                rows += [(n, place, a, data[a:b]) for a, b, n in zip(first.tolist(), end.tolist(), name.tolist())]
-            yield pd.DataFrame(rows, columns=["name", "place", "start", "text"])
+                rows += [(n, p, place, a, data[a:b]) for a, b, n, p in zip(*(x.tolist() for x in of))]
+            yield pd.DataFrame(rows, columns=["name", "piece", "place", "start", "text"])
 
     def indexed(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("name")
         found = repeated(*(group[c].to_numpy() for c in ("name", "place", "start")), group["text"].tolist())
         return pd.DataFrame(np.concatenate(list(found), axis=1).T, columns=["place", "first", "end"])
 
-    groups = 1 + (ranges.agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0) // BLOCK_BYTES
-    pieces = texts.join(wanted, "place").select("place", "text", "ranges.first", "ranges.end", "ranges.name")
-    pieces = pieces.mapInPandas(taken, "name long, place long, start long, text binary")
-    return pieces.groupBy(F.pmod(F.xxhash64("name"), F.lit(groups))).applyInPandas(indexed, "place long, first long, end long")
+    groups = 1 + (dealt.where("piece is null").agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0) // BLOCK_BYTES
+    pieces = texts.join(wanted, "place").select("place", "text", "ranges.first", "ranges.end", "ranges.name", "ranges.piece")
+    pieces = pieces.mapInPandas(taken, "name long, piece long, place long, start long, text binary")
+    large = not dealt.where("piece is not null").isEmpty()
+    if large:
+        pieces = stored(pieces, "pieces")
+    found = pieces.where("piece < 0").groupBy(F.pmod(F.xxhash64("name"), F.lit(groups))).applyInPandas(indexed, "place long, first long, end long")
+    return found.union(across_pieces(pieces.where("piece >= 0"))) if large else found
+
+
+def across_pieces(pieces: DataFrame) -> DataFrame:
+    """``place, first, end`` of what earlier documents hold of fragments whose names have several pieces.
+
+    Each piece tells the least document of each of its strings. The least of all pieces comes back to
+    those that have a later one. Between pieces, strings are told by name and a hash of 64 bits.
+    """
+
+    def searched(group: pd.DataFrame) -> tuple:
+        data, size = joined(group["text"].tolist())
+        docs = group["place"].to_numpy()
+        owner, whole, holder = holders(data, size, docs)
+        marked = np.zeros(len(data), np.int64)
+        marked[: len(data) - LEAST + 1] = grams(data, LEAST).view(np.int64)
+        return size, docs, owner, whole, holder, marked
+
+    def strings(group: pd.DataFrame) -> pd.DataFrame:
+        _, _, _, whole, holder, marked = searched(group)
+        mark, at = np.unique(marked[whole], return_index=True)
+        return pd.DataFrame({"name": group["name"].iloc[0], "piece": group["piece"].iloc[0], "mark": mark, "place": holder[whole][at]})
+
+    def settled(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        columns = ["place", "first", "end"]
+        if not len(group):
+            return pd.DataFrame(columns=columns)
+        size, docs, owner, whole, holder, marked = searched(group)
+        if len(known):
+            known = known.sort_values("mark")
+            mark, least = known["mark"].to_numpy(), known["least"].to_numpy()
+            at = np.minimum(np.searchsorted(mark, marked), len(mark) - 1)
+            holder = np.where(mark[at] == marked, np.minimum(holder, least[at]), holder)
+        return pd.DataFrame(hit_ranges(whole & (holder < owner), size, docs, group["start"].to_numpy()).T, columns=columns)
+
+    told = stored(pieces.groupBy("name", "piece").applyInPandas(strings, "name long, piece long, mark long, place long"), "strings")
+    least = told.groupBy("name", "mark").agg(F.min("place").alias("least"))
+    known = told.join(least, ["name", "mark"]).where("least < place").select("name", "piece", "mark", "least")
+    return pieces.groupBy("name", "piece").cogroup(known.groupBy("name", "piece")).applyInPandas(settled, "place long, first long, end long")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from clickstar.llm import repeated_passages as R
 
 
@@ -34,6 +36,22 @@ def test_passages_match_a_direct_search(spark, monkeypatch):
     assert all(r.n_bytes == r.n_removed + len(r.kept) for r in found)
 
 
+def test_a_passage_of_many_documents_is_searched_in_pieces(spark, monkeypatch):
+    for name, value in {"RANGE_BYTES": 2000, "BLOCK_BYTES": 1000, "MANY": 20, "SAMPLED": 2}.items():
+        monkeypatch.setattr(R, name, value)
+    rng = random.Random(7)
+    text = lambda n: "".join(rng.choices("abcdé 漢", k=n))
+    passage, near = text(120), text(30)
+    rows = [(i, text(rng.randrange(60)) + rng.choice(["", near]) + passage + text(rng.randrange(60))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(R.common_names(docs.withColumnRenamed("doc_id", "place")))
+    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in R.without_repeats(docs).collect()} == stripped(rows)
+    ranges = R.compared(docs.withColumnRenamed("doc_id", "place")).where(f"name != {R.SETTLED}")
+    total = "sum(end - first) as size"
+    assert ranges.groupBy("name").agg(F.expr(total)).agg(F.max("size")).first()[0] > 5000
+    assert R.in_pieces(ranges).groupBy("name", "piece").agg(F.expr(total)).agg(F.max("size")).first()[0] < 3000
+
+
 def test_odd_rows(spark, odd_docs):
     out = R.without_repeats(odd_docs).collect()
     assert len(out) == odd_docs.count() and all(r.n_removed == 0 for r in out)
