@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +23,29 @@ NAMES = {
 #: Syllables that surrogate family names are made of, by script.
 SYLLABLES = {"latin": "ba de fi go ku la me ni po ra se ti vo wa xe zu".split(), "cyrillic": "ба де фи го ку ла ме ни по ра се ти во за ше ру".split()}
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_IPV4 = r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
+#: All eight groups, or a shortened address of a range in use, so that times and slices of code don't count.
+_IPV6 = r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|[23Ff][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)"
+#: How keys of well-known services begin.
+_KEY_START = r"(?:(?:AKIA|ASIA)(?=[0-9A-Z]{16})|AIza(?=[\w-]{35})|(?:sk|pk|rk)[-_](?=[\w-]{20})|gh[oprsu]_(?=\w{30})|github_pat_(?=\w{20})|glpat-(?=[\w-]{20})|hf_(?=\w{30})|npm_(?=\w{30})|xox[abeprs]-(?=[\w-]{10})|eyJ(?=[\w-]+\.eyJ))"
+_PASSWORD = "[Pp]ass(?:word|wd|phrase)|PASS(?:WORD|WD|PHRASE)|[Pp]wd|PWD"
+#: A value behind a name: of passwords any in quotes, else those with a digit.
+_VALUE = (
+    r"(?<=[=:][ \"']{0,2})(?:"
+    rf"(?<=(?:{_PASSWORD})[\"']? ?[=:] ?[\"'])[^\s\"'<>]{{4,}}(?=[\"'])"
+    rf"|(?<=(?:{_PASSWORD}|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Kk]ey|KEY)[\"']? ?[=:] ?[\"']?)(?=[^\s\"'<>,;]*[0-9])[^\s\"'<>,;]{{5,}}[^\s\"'<>,;.:)\]}}])"
+)
 #: What counts as an entity, in the order in which kinds are tried; none holds a group.
 KINDS = {
+    "value": _VALUE,
+    "key": rf"(?<![0-9A-Za-z]){_KEY_START}[\w-]+(?:\.[\w-]{{10,}})*",
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
-    "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
+    "address": rf"(?<![0-9.]){_IPV4}(?![0-9]|\.[0-9])",
+    "long address": rf"(?<![0-9A-Za-z:.]){_IPV6}(?![0-9A-Za-z:]|\.[0-9])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?=(?:[A-Z ]{0,6}[0-9]){8})(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4})(?: (?=[A-Z]{0,3}[0-9])[0-9A-Z]{4}){1,6}(?: [0-9][0-9A-Z]{0,2})?)(?![0-9A-Za-z])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|\([0-9]{3}\)|[0-9]{3}(?=[.-]))[ .-]?[0-9]{3}[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4})?(?![0-9])",
-    "number": r"(?<![0-9])[0-9](?:[ -]?[0-9]){8,18}(?![0-9])",
+    "number": r"(?<![0-9])[0-9](?:(?:[ -]?[0-9]){8,18}|[0-9]{19,})(?![0-9])",
     "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
@@ -39,17 +56,31 @@ def kind_of(mention: Column) -> Column:
     return reduce(lambda other, kind: F.when(mention.rlike(f"^(?:{KINDS[kind]})$"), kind).otherwise(other), reversed(KINDS), F.lit(None))
 
 
+def _groups(address: Column) -> Column:
+    """All eight groups of a long network address, without leading zeros."""
+    part = lambda nth: F.filter(F.split(F.get(F.split(address, "::"), F.lit(nth)), ":"), lambda group: group != "")
+    front, back = F.coalesce(part(0), F.array()), F.coalesce(part(1), F.array())
+    zeros = F.array_repeat(F.lit("0"), F.greatest(8 - F.size(front) - F.size(back), F.lit(0)))
+    return F.array_join(F.transform(F.concat(front, zeros, back), lambda group: F.regexp_replace(group, "^0+(?=.)", "")), ":")
+
+
 def canonical(mention: Column) -> Column:
-    """What mentions of one entity have in common: mail and network addresses as they are, numbers and
-    secrets without separators, persons by family name, all in lower case."""
+    """What mentions of one entity have in common: mail and network addresses as they are, long ones with
+    all groups, numbers and secrets without separators, persons by family name, all in lower case."""
     plain = F.lower(mention)
     return (
-        F.when(mention.rlike(r"@|^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), plain)
+        F.when(mention.rlike(rf"@|^{_IPV4}$"), plain)
+        .when(mention.rlike(rf"^{_IPV6}$"), _let(plain, _groups))
         .when(mention.rlike(rf"^(?:{_TITLE})\.? "), F.substring_index(plain, " ", -1))
         .otherwise(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""))
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _gender(mention: Column) -> Column:
     return F.when(mention.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b"), "female").otherwise("male")
 
@@ -101,14 +132,20 @@ def _reformed(mention: Column, digest: Column) -> Column:
 def surrogate(mention: Column, key: str, attempt: Column) -> Column:
     """The replacement of a mention, for persons without the first name. It depends on the key, the entity
     and the attempt, so all mentions of an entity are replaced alike, each in its own form."""
-    digest = _digest(key, canonical(mention), attempt)
+    return _let(_digest(key, canonical(mention), attempt), lambda digest: _let(kind_of(mention), lambda kind: _made(mention, kind, digest, attempt)))
+
+
+def _made(mention: Column, kind: Column, digest: Column, attempt: Column) -> Column:
     byte = lambda at: F.conv(F.substring(digest, at, 2), 16, 10)
     family = {s: F.initcap(F.concat(*(_pick(digest, at, SYLLABLES[s]) for at in (1, 5, 9, 13)), _more(digest, attempt, s))) for s in SYLLABLES}
     last = F.when(_script(F.substring_index(mention, " ", -1)) == "cyrillic", family["cyrillic"]).otherwise(family["latin"])
-    hexed = F.substr(F.concat(digest, digest), F.lit(1), F.char_length(mention))
-    kind = kind_of(mention)
+    hexed = F.substr(F.concat(digest, digest), F.lit(1), F.char_length(mention) + attempt)
+    begin = F.regexp_extract(mention, f"^{_KEY_START}", 0)
     return (
         F.when(kind == "address", F.concat_ws(".", byte(1), byte(3), byte(5), byte(7)))
+        .when(kind == "long address", F.array_join(F.array(*(F.substring(digest, at, 4) for at in range(1, 33, 4))), ":"))
+        .when(kind == "key", F.concat(begin, _reformed(F.substr(mention, F.char_length(begin) + 1), digest)))
+        .when(kind.isNull(), hexed)  # a value, known by the name before it only
         .when(kind == "email", F.concat(_reformed(F.substring_index(mention, "@", 1), digest), F.lit("@"), F.substring(digest, 65, 8), F.lit(".example")))
         .when(kind == "secret", F.when(mention.rlike("[A-F]"), F.upper(hexed)).otherwise(hexed))
         .when(kind == "person", F.concat(F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0), last))
@@ -118,10 +155,10 @@ def surrogate(mention: Column, key: str, attempt: Column) -> Column:
 
 def first_name(who: Column, key: str, attempt: Column) -> Column:
     """The surrogate first name of a ``person``, by gender and script."""
-    digest = _digest(key, who, attempt)
     gender, script = F.substring_index(who, " ", 1), _script(F.get(F.split(who, " "), F.lit(1)))
-    made = lambda of: F.concat(_pick(digest, 1, NAMES[of]), _more(digest, attempt, of[1]))
-    return reduce(lambda other, of: F.when((gender == of[0]) & (script == of[1]), made(of)).otherwise(other), NAMES, F.lit(None))
+    made = lambda digest, of: F.concat(_pick(digest, 1, NAMES[of]), _more(digest, attempt, of[1]))
+    choice = lambda digest: reduce(lambda other, of: F.when((gender == of[0]) & (script == of[1]), made(digest, of)).otherwise(other), NAMES, F.lit(None))
+    return _let(_digest(key, who, attempt), choice)
 
 
 def retries(entities: DataFrame, key: str) -> DataFrame:
@@ -164,10 +201,14 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     packed = packed.withColumn("every", F.when(F.col("attempts").isNotNull(), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))))
     attempt = lambda entity: F.coalesce(F.col("attempts")[entity], F.lit(0))
 
+    def named(mention: Column, made: Column, who: Column) -> Column:
+        first = _let(attempt(who), lambda nth: first_name(who, key, nth))
+        whole = F.concat(F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0), first, F.lit(" "), F.substring_index(made, " ", -1))
+        return F.when(who.isNotNull(), whole).otherwise(made)
+
     def replaced(mention: Column) -> Column:
-        made, who = surrogate(mention, key, attempt(canonical(mention))), person(mention)
-        named = F.concat(F.regexp_extract(mention, rf"^(?:{_TITLE})\.? ", 0), first_name(who, key, attempt(who)), F.lit(" "), F.substring_index(made, " ", -1))
-        return F.when(who.isNotNull(), named).otherwise(made)
+        made = _let(attempt(canonical(mention)), lambda nth: surrogate(mention, key, nth))
+        return _let(made, lambda made: _let(person(mention), lambda who: named(mention, made, who)))
 
     new = F.transform(every, replaced)
     between = F.split(text, ENTITY, -1)
