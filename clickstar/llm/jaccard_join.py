@@ -1,4 +1,4 @@
-"""Exact n-gram Jaccard self-join of documents, as connected groups."""
+"""N-gram Jaccard self-join of documents, complete up to chance, as connected groups."""
 
 from __future__ import annotations
 
