@@ -5,7 +5,7 @@ ends in a single token behind the encoding of what precedes it. So one pass over
 automaton reports the tokens that end at each letter, the one that is compatible with the last token of
 the prefix before it is stored, and the ids come from following these tokens back from the end.
 
-Texts go through Spark column by column, without a shuffle. Tokens are stored as little-endian unsigned
+Texts pass through their tasks without a shuffle. Tokens are stored as little-endian unsigned
 32-bit integers, the form that training jobs read.
 """
 
@@ -15,13 +15,15 @@ import json
 import math
 import os
 import re
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,6 +31,8 @@ from clickstar.sources.tables import read_table
 
 #: Bytes of a text split into words at a time; only a longer word makes a piece longer.
 PIECE = 1 << 20
+#: Bytes of rows worked on at a time.
+PIECE_BYTES = 4 << 20
 #: Words and token pairs remembered in a Python process, and the longest word remembered.
 REMEMBERED, REMEMBERED_BYTES = 1 << 18, 64
 #: Added to the last letter of a word where the vocabulary marks word ends.
@@ -50,6 +54,9 @@ class Bpe:
         self.names = {i: token for token, i in self.rules.get_vocab(with_added_tokens=True).items()}
         # Where blanks only part words, they can be cut off before the rules see a word.
         self.spaced = [w for w, _ in self.rules.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
+        letters = string.ascii_letters
+        #: Whether a run of ASCII letters is one word and only loses its capitals; such runs need no rules.
+        self.lowers = self.spaced and self._parted(letters) == [letters.lower()]
         self.ends = model.get("end_of_word_suffix") or ""
         self._learn(model["vocab"], [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]])
         self.words = _Remembered(self._chunk)
@@ -75,8 +82,10 @@ class Bpe:
             if x in usable and y in usable and self._first_merge(x, y) == (x, y):
                 usable.add(whole)
         self.automaton = ahocorasick.Automaton()
+        self.letters = {letter: token for token, letter in text.items() if len(letter) == 1}
         for token in usable:  # others are never made, as another merge comes first
-            self.automaton.add_word(text[token], (token, len(text[token])))
+            if len(text[token]) > 1:
+                self.automaton.add_word(text[token], (token, len(text[token])))
         self.automaton.make_automaton()
         self.fits = _Remembered(lambda pair: self._first_merge(*pair) is None)
 
@@ -105,28 +114,31 @@ class Bpe:
         """Ids of one word in the byte-level alphabet."""
         if self.ends:
             word = word[:-1] + chr(ord(word[-1]) + LAST)
-        tokens, starts = [-1] * len(word), [0] * len(word)
+        tokens, sizes = [self.letters[c] for c in word], [1] * len(word)  # where no longer token fits, the letter does
         for end, (token, size) in self.automaton.iter(word):
-            if tokens[end] < 0:
-                before = end - size
-                if before < 0 or self.fits[tokens[before], token]:
-                    tokens[end], starts[end] = token, before
+            if sizes[end] == 1 and (size > end or self.fits[tokens[end - size], token]):
+                tokens[end], sizes[end] = token, size
         ids, at = array("I"), len(word) - 1
         while at >= 0:
             ids.append(tokens[at])
-            at = starts[at]
+            at -= sizes[at]
         ids.reverse()
         return ids
 
+    def _parted(self, text: str) -> list[str]:
+        """The words of a text by the file's own rules, in the byte-level alphabet."""
+        text = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
+        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(text)]
+
     def _chunk(self, chunk: bytes) -> bytes:
+        if self.lowers and chunk.isalpha():
+            return self.word(chunk.lower().decode()).tobytes()
         out = []
         for part in self.cuts.split(chunk) if self.cuts else [chunk]:
             if part in self.special:
                 out.append(self.special[part])
             elif part:
-                text = part.decode()
-                text = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
-                out += [self.word(w).tobytes() for w, _ in self.rules.pre_tokenizer.pre_tokenize_str(text)]
+                out += [self.word(w).tobytes() for w in self._parted(part.decode())]
         return b"".join(out)
 
     def encode(self, text: bytes) -> bytes:
@@ -171,34 +183,43 @@ def _built(definition: str) -> Bpe:
     return Bpe(definition)
 
 
-class Codec:
-    """Column functions for one tokenizer file, read once and sent to every executor (a few MB)."""
+def _beside(docs: DataFrame, tokenizer: str, columns: dict[str, str], work: Callable[[Bpe, pa.StructArray], list[pa.Array]]) -> DataFrame:
+    """``docs`` as a column ``document`` beside new ``columns``, worked out from a few MB of rows at a time."""
+    with open(tokenizer, encoding="utf-8") as file:
+        sent = docs.sparkSession.sparkContext.broadcast(file.read())  # a few MB, whatever the data
+    packed = docs.select(F.struct("*").alias("document"), *(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _built(sent.value)
+        for batch in batches:
+            rows = max(1, int(len(batch) * PIECE_BYTES / max(1, batch.nbytes)))
+            for at in range(0, len(batch), rows):
+                part = batch.slice(at, rows)
+                yield pa.RecordBatch.from_arrays([part.column(0), *work(bpe, part.column(0))], schema=part.schema)
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, encoding="utf-8") as file:
-            self.definition = spark.sparkContext.broadcast(file.read())
+    return packed.mapInArrow(run, packed.schema)
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text as binary; null counts as empty, and empty texts have no tokens."""
-        sent = self.definition
 
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _built(sent.value)
-            for texts in batches:
-                yield pa.array([bpe.encode(t.as_py()) for t in texts], pa.binary())
+def tokenized(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
+    """``docs`` as a column ``document`` beside ``tokens``, the ids of ``text`` as binary.
+
+    With ``decode`` there is also ``decoded``, the text that these ids give. Null counts as an empty text,
+    which has no tokens. Special tokens written in a text count as such. ``tokenizer`` is the path of a
+    ``tokenizer.json`` that the driver can open.
+    """
 
-        return F.arrow_udf(run, "binary")(F.coalesce(text, F.lit("")).cast("binary"))
+    def work(bpe: Bpe, document: pa.StructArray) -> list[pa.Array]:
+        tokens = [bpe.encode((t.as_py() or "").encode()) for t in pc.struct_field(document, "text")]
+        return [pa.array(tokens, pa.binary())] + ([pa.array(map(bpe.decode, tokens), pa.string())] if decode else [])
 
-    def decode(self, tokens: Column) -> Column:
-        """The text of token ids, with special tokens; null gives an empty text."""
-        sent = self.definition
+    return _beside(docs, tokenizer, {"tokens": "binary"} | ({"decoded": "string"} if decode else {}), work)
 
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _built(sent.value)
-            for ids in batches:
-                yield pa.array([bpe.decode(t.as_py()) for t in ids], pa.string())
 
-        return F.arrow_udf(run, "string")(F.coalesce(tokens, F.lit(b"")))
+def detokenized(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """``rows`` as a column ``document`` beside ``decoded``, the text of their ``tokens``; null gives an empty text."""
+    return _beside(rows, tokenizer, {"decoded": "string"}, lambda bpe, row: [
+        pa.array([bpe.decode(t.as_py() or b"") for t in pc.struct_field(row, "tokens")], pa.string())
+    ])
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -206,10 +227,9 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None
 
     ``tokenizer`` defaults to the word-level file in the folder that TOKENIZER_DIR names.
     """
-    codec = Codec(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokens = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("tokens"))
-    return tokens.select("doc_id", "tokens", codec.decode(F.col("tokens")).alias("decoded")).select(
-        "doc_id",
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return tokenized(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decode=True).select(
+        "document.doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

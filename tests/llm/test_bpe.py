@@ -3,7 +3,6 @@ import random
 from array import array
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickstar.llm import bpe
@@ -43,13 +42,15 @@ def test_long_texts_are_cut_at_white_space(monkeypatch):
     assert all(p[:1].isspace() for p in list(bpe.pieces(text.encode()))[1:])
 
 
-def test_columns_with_odd_rows(spark, odd_docs):
-    codec = bpe.Codec(spark, tokenizer(FILES[0]))
+def test_odd_rows(spark, odd_docs):
     theirs = Tokenizer.from_file(tokenizer(FILES[0]))
-    out = odd_docs.withColumn("tokens", codec.encode(F.col("text"))).withColumn("decoded", codec.decode(F.col("tokens")))
-    assert out.columns == odd_docs.columns + ["tokens", "decoded"]
+    out = bpe.tokenized(odd_docs, tokenizer(FILES[0]), decode=True)
+    assert out.select("document.*").columns == odd_docs.columns
+    assert out.count() == odd_docs.count()
     for row in out.collect():
-        wanted = theirs.encode(row.text or "", add_special_tokens=False).ids
+        wanted = theirs.encode(row.document.text or "", add_special_tokens=False).ids
         assert array("I", bytes(row.tokens)).tolist() == wanted
         assert row.decoded == theirs.decode(wanted, skip_special_tokens=False)
-    assert odd_docs.limit(0).select(codec.encode(F.col("text"))).count() == 0
+    again = bpe.detokenized(out.select("tokens", "decoded"), tokenizer(FILES[0]))
+    assert again.where("decoded != document.decoded").count() == 0
+    assert bpe.tokenized(odd_docs.limit(0), tokenizer(FILES[0])).count() == 0
