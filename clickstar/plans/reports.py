@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.operators import enrich as E
+from clickstar.operators import identities as I
 from clickstar.operators.decode import decode_messages
 from clickstar.operators import reports as R
 from clickstar.operators import sessions as SE
@@ -151,3 +152,8 @@ def funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Events per referring origin, and the share of them that are product views."""
     return R.referrer_conversion(E.facts(spark, folder, ("referrer",)))
+
+
+def visitor_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device with the visitor it belongs to, found through shared accounts and e-mail addresses."""
+    return I.visitor_identities(decode_messages(read_messages(spark, folder), fields=I.IDENTITY_FIELDS))
