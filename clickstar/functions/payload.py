@@ -147,12 +147,19 @@ def event_schema(fields: list[str] | None = None) -> T.StructType:
 _FRACTIONAL_NUMBER = r'(?:"\s*:|[\[,])\s*-?[0-9]+(\.[0-9]+)?[eE.]'
 
 
+def text_value(value) -> str | None:
+    """A decoded JSON value as text: strings as they are, anything else as compact JSON, null as None."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return text.encode("utf-8", "replace").decode("utf-8")  # half of a surrogate pair becomes "?"
+
+
 def _field_value(value, kind):
     if value is None:
         return None
     if isinstance(kind, T.StringType):
-        text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        return text.encode("utf-8", "replace").decode("utf-8")  # half of a surrogate pair becomes "?"
+        return text_value(value)
     if isinstance(kind, T.BooleanType):
         return value if isinstance(value, bool) else None
     return value if (type(value) is int and -2**31 <= value < 2**31) else None

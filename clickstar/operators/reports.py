@@ -8,10 +8,13 @@ traffic, so their counts are stored once and totalled apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickstar.functions.columns import PRODUCT_EVENT_TYPES, UNKNOWN, VIEW_EVENT
+from clickstar.operators import sessions as SE
 from clickstar.session import shared_root
 
 TOP_N = 10
@@ -21,6 +24,9 @@ OPTION_EVENTS = ("select_product_option", "select_product_option_quality")
 RECOMMENDATION_EVENT = "product_detail_recommendation_clicked"
 CART_EVENTS = ("add_to_cart_action", "view_shopping_cart", "checkout")
 ORDER_EVENT = "checkout_success"
+SEARCH_EVENT = "search_box_action"
+SHOWN_EVENTS = {"visible": "product_detail_recommendation_visible", "noticed": "product_detail_recommendation_noticed",
+                "clicked": RECOMMENDATION_EVENT}
 
 
 def views(facts: DataFrame) -> DataFrame:
@@ -254,3 +260,46 @@ def approx_distinct(rows: DataFrame, group: str, value: str, out: str, lg_k: int
     present = F.when(F.col(value) != "", F.col(value))
     return rows.groupBy(group).agg(
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(present, lg_k)), F.lit(0)).cast("bigint").alias(out))
+
+
+def next_products(facts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per product, the ``n`` products that visitors most often view next in the same session."""
+    viewed = F.when((F.col("collection") == VIEW_EVENT) & (F.col("product_id") != UNKNOWN), F.col("product_id"))
+    counts = with_share(SE.moves(facts, viewed), "moves", within=["item"])
+    best = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("moves"), "next_item"))
+    return counts.withColumn("rank", best).where(F.col("rank") <= n).select(
+        F.col("item").alias("product_id"), "rank", F.col("next_item").alias("next_product_id"), "moves", "share")
+
+
+def recommendation_performance(facts: DataFrame) -> DataFrame:
+    """How often each recommended product was shown, noticed and clicked at each position."""
+    shown = facts.where(F.col("collection").isin(*SHOWN_EVENTS.values()) & (F.col("recommendation_product_id") != ""))
+    counts = shown.groupBy("recommendation_product_id", F.col("recommendation_product_position").alias("position")).agg(
+        *[F.count_if(F.col("collection") == event).alias(name) for name, event in SHOWN_EVENTS.items()])
+    return counts.select("*", F.try_divide("clicked", "visible").alias("click_rate"))
+
+
+@F.pandas_udf(T.StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    return texts.str.normalize("NFC")
+
+
+def search_term(text: Column) -> Column:
+    """A search as one term whatever its case, blanks and the way its accents are written."""
+    return F.trim(F.regexp_replace(_composed(F.lower(text)), r"(?U)\s+", " "))
+
+
+def search_demand(facts: DataFrame) -> DataFrame:
+    """Per term, its searches, the devices that made them, and how many led on to a product view.
+
+    Only searches pass through Python, for the composed form of their accents.
+    """
+    search = F.coalesce((F.col("collection") == SEARCH_EVENT) & F.col("key_search").isNotNull(), F.lit(False))
+    view = F.coalesce(F.col("collection") == VIEW_EVENT, F.lit(False))
+    shared_root(facts.sparkSession)
+    facts = facts.select("device_id", *SE.ORDER, "collection", F.when(search, F.col("key_search")).alias("key_search")).checkpoint()
+    termed = lambda rows: rows.select("*", search_term(F.col("key_search")).alias("term")).where("term != ''")
+    made = termed(facts.where(search)).groupBy("term").agg(
+        F.count("*").alias("searches"), F.count_distinct(F.when(F.col("device_id") != "", F.col("device_id"))).alias("devices"))
+    led = termed(SE.followed(facts, search, view, {"key_search": F.col("key_search")})).groupBy("term").agg(F.count("*").alias("led"))
+    return made.join(led, "term", "left").select("term", "searches", "devices", F.coalesce("led", F.lit(0)).cast("bigint").alias("led_to_view"))

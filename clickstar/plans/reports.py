@@ -9,9 +9,11 @@ from clickstar.operators import enrich as E
 from clickstar.operators import identities as I
 from clickstar.operators.decode import decode_messages
 from clickstar.operators import reports as R
+from clickstar.operators import sales as SA
 from clickstar.operators import sessions as SE
 from clickstar.operators import star as S
 from clickstar.plans.events import first_copy_facts, shared_events
+from clickstar.sinks_io import write_table
 from clickstar.sources.tables import read_messages
 
 
@@ -109,6 +111,13 @@ def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return SE.sessions(device_facts(spark, folder, ("event_time",)))
 
 
+def wide_facts(spark: SparkSession, folder: str, parts: tuple[str, ...], fields: tuple[str, ...]) -> DataFrame:
+    """All fact rows with ``parts``, the decoded ``fields`` and the order of their messages."""
+    wanted = list(dict.fromkeys([*E.fields_for(parts), *fields]))
+    facts = E.first_copies(decode_messages(read_messages(spark, folder), keep=("timestamp",), fields=wanted))
+    return E.enrich(facts, None, parts, keep=("timestamp", "partition", "offset", *fields))
+
+
 def device_facts(spark: SparkSession, folder: str, parts: tuple[str, ...], fields: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows of the events that name a device, with ``parts``, the decoded ``fields`` and the
     order of their messages. Of a page's address only what precedes its query is kept."""
@@ -157,3 +166,28 @@ def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Each device with the visitor it belongs to, found through shared accounts and e-mail addresses."""
     return I.visitor_identities(decode_messages(read_messages(spark, folder), fields=I.IDENTITY_FIELDS))
+
+
+def next_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products that visitors most often view after each product."""
+    return R.next_products(device_facts(spark, folder, ("event_time", "product")))
+
+
+def recommendation_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each recommended product is shown, noticed and clicked at each position."""
+    return R.recommendation_performance(wide_facts(spark, folder, (), ("recommendation_product_id", "recommendation_product_position")))
+
+
+def search_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """What visitors search for, and how often a search leads on to a product."""
+    return R.search_demand(wide_facts(spark, folder, ("event_time",), ("device_id", "key_search")))
+
+
+def daily_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Orders, units and revenue per day, store, product and currency.
+
+    Carts and lines that can't be read go to the table ``sales_rejects`` under ``root`` (a new folder if None).
+    """
+    lines = SA.sold_lines(wide_facts(spark, folder, ("store", "time"), ("order_id", "cart_products")))
+    write_table(spark, SA.rejected_lines(lines), "sales_rejects", root=root)
+    return SA.daily_sales(lines)
