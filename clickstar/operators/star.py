@@ -12,7 +12,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.functions.columns import UNKNOWN, hash_key, nullable_hash_key, store_label
+from clickstar.functions.columns import UNKNOWN, blank_to_unknown, hash_key, nullable_hash_key, store_label
 from clickstar.functions.times import calendar_columns, parse_local_time
 
 
@@ -76,6 +76,13 @@ def dim_product(enriched: DataFrame) -> DataFrame:
     return agg.select("product_id", name.alias("product_name"))
 
 
+def dim_campaign(enriched: DataFrame) -> DataFrame:
+    """One row per campaign source and medium, 'Unknown' where an event names none; colliding ids keep any one."""
+    named = lambda field: blank_to_unknown(F.col(f"fields.{field}")).alias(field)
+    pairs = enriched.select(named("utm_source"), named("utm_medium")).distinct()
+    return pairs.select(F.md5(F.concat_ws("_", "utm_source", "utm_medium")).alias("id"), "utm_source", "utm_medium").dropDuplicates(["id"])
+
+
 FACT_COLUMNS = ["event_id", "time_id", "product_id", "store_id", "location_id", "referrer_id",
                 "browser_id", "os_id", "collection"]
 
@@ -87,11 +94,18 @@ def fact_event(enriched_first_copies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StarTable:
-    """A star table: its name, key columns and builder from enriched events."""
+    """A star table: its name, key columns and builder from enriched events.
+
+    ``fields`` names decoded event fields that the builder reads besides the enriched columns. They
+    come in a column of their own, as ``fields.utm_source``. ``source_key`` names the enriched columns that
+    become the key, where their names differ.
+    """
 
     name: str
     key: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
+    fields: tuple[str, ...] = ()
+    source_key: tuple[str, ...] | None = None
 
 
 # Tables in write order: dimensions before the fact.
@@ -102,7 +116,9 @@ DIMENSIONS = (
     StarTable("time", ("time_id",), dim_time),
     StarTable("os", ("os_id",), dim_os),
     StarTable("browser", ("browser_id",), dim_browser),
-    StarTable("product", ("product_id",), dim_product),
+    StarTable("product", ("product_id",), dim_product, source_key=("product_ref",)),
 )
 FACT = StarTable("fact_event", ("event_id",), fact_event)
 STAR_TABLES = (*DIMENSIONS, FACT)
+# A further dimension that a star load may take along.
+CAMPAIGN = StarTable("campaign", ("id",), dim_campaign, fields=("utm_source", "utm_medium"))

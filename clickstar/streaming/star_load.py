@@ -27,6 +27,15 @@ REJECTS = "fact_event_rejects"
 AUDIT = "load_audit"
 
 
+def star_events(messages: DataFrame, lookups: E.Lookups, dimensions: tuple[S.StarTable, ...] = S.DIMENSIONS) -> DataFrame:
+    """Enriched events with their message's order and, as ``fields``, what ``dimensions`` read besides."""
+    own = list(dict.fromkeys(f for table in dimensions for f in table.fields))
+    decoded = decode_messages(messages, keep=("timestamp",), fields=list(dict.fromkeys([*E.fields_for(E.ALL_PARTS), *own])))
+    if own:
+        decoded = decoded.withColumn("fields", F.struct(*own))
+    return E.enrich(decoded, lookups, E.ALL_PARTS, keep=("topic", "partition", "offset", "timestamp", *["fields"] * bool(own)))
+
+
 @dataclass
 class JdbcSink:
     """Writes star tables into a relational database with insert-if-absent (staging table plus
@@ -58,8 +67,7 @@ class StarLoader:
         return f"{self.root}/{table}"
 
     def enrich_batch(self, batch: DataFrame) -> DataFrame:
-        decoded = decode_messages(batch, keep=("timestamp",), fields=E.fields_for(E.ALL_PARTS))
-        return E.enrich(decoded, self.lookups, E.ALL_PARTS, keep=("topic", "partition", "offset", "timestamp"))
+        return star_events(batch, self.lookups, self.dimensions)
 
     def load(self, batch: DataFrame, batch_id: int) -> list[WriteResult]:
         spark = batch.sparkSession
@@ -72,7 +80,7 @@ class StarLoader:
         try:
             for table in self.dimensions:
                 results.append(self._write(spark, table.name, table.key, lambda t=table: t.build(enriched)))
-            first = E.first_copies(enriched, id_col="event_id")
+            first = E.first_copies(enriched.drop("fields"), id_col="event_id")
             results.append(self._write(spark, S.FACT.name, S.FACT.key, lambda: S.fact_event(first)))
             rejects = enriched.where(F.col("event_id").isNull()).select("topic", "partition", "offset", *S.FACT_COLUMNS)
             results.append(self._write(spark, REJECTS, ("topic", "partition", "offset"), lambda: rejects))
@@ -129,12 +137,12 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_star_load(spark: SparkSession, folder: str, root: str | None = None,
-                  max_files_per_trigger: int = BATCH_FILES) -> str:
+                  max_files_per_trigger: int = BATCH_FILES, dimensions: tuple[S.StarTable, ...] = S.DIMENSIONS) -> str:
     """Drain the message table into a star schema under ``root`` (new when not given)."""
     root = root or fresh_folder(spark, "star")
     lookups = E.Lookups.load(spark, folder)
     stream = message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    query = start_star_load(spark, stream, root, lookups, available_now=True)
+    query = start_star_load(spark, stream, root, lookups, available_now=True, dimensions=dimensions)
     query.awaitTermination()
     return root
 
@@ -144,6 +152,12 @@ def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(spark, run_star_load(spark, folder))
 
 
+def load_dim_campaign(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream every message into the star schema with a campaign dimension besides, and return that."""
+    root = run_star_load(spark, folder, root, dimensions=(*S.DIMENSIONS, S.CAMPAIGN))
+    return spark.read.parquet(f"{root}/{S.CAMPAIGN.name}")
+
+
 def star_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows a star load writes: per batch and table, rows written, skipped or failed."""
     root = run_star_load(spark, folder)
