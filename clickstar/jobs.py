@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.plans import events, monitors, reports
+from clickstar.plans import daily_load, events, monitors, reports
 from clickstar.streaming import alerts, live, relay, star_load
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -32,6 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_dim_os": events.load_dim_os,
     "load_dim_browser": events.load_dim_browser,
     "load_dim_product": events.load_dim_product,
+    "load_dim_campaign": star_load.load_dim_campaign,
+    "star_daily_load": daily_load.star_daily_load,
     "load_fact_event": events.load_fact_event,
     "backfill_dim_product": events.backfill_dim_product,
     "backfill_dim_time": events.backfill_dim_time,
@@ -64,6 +66,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "abandoned_carts": reports.abandoned_carts,
     "funnel_conversion": reports.funnel_conversion,
     "referrer_conversion": reports.referrer_conversion,
+    "visitor_identities": reports.visitor_identities,
+    "next_products": reports.next_products,
+    "recommendation_performance": reports.recommendation_performance,
+    "search_demand": reports.search_demand,
+    "daily_sales": reports.daily_sales,
     "approx_distinct_devices_by_store": events.approx_distinct_devices_by_store,
     "approx_distinct_ips_by_country": events.approx_distinct_ips_by_country,
     "arrival_delay_quantiles": events.arrival_delay_quantiles,
