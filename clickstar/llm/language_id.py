@@ -19,6 +19,8 @@ from clickstar.sources.tables import read_table
 CHAIN = 64
 #: Labelled chains learned from per language, about.
 SAMPLE = 1500
+#: Characters of a labelled chain at most, for texts without white space.
+CHAIN_CHARS = 100 * CHAIN
 #: Languages learned at most, the most frequent ones.
 MOST_LANGUAGES = 500
 #: Slots of the hashed features.
@@ -108,9 +110,12 @@ def marginals(scores: np.ndarray, switches: np.ndarray, grid: np.ndarray) -> tup
         backward[:, t] = np.where(grid[:, t + 1, None] >= 0, ahead / ahead.sum(axis=1, keepdims=True), 1.0)
     both = forward * backward
     both /= both.sum(axis=2, keepdims=True)
-    pairs = forward[:, :-1, :, None] * move * (here * backward)[:, 1:, None, :] if len(scores) < 1 << 16 else None
-    if pairs is not None:
-        pairs = (pairs / pairs.sum(axis=(2, 3), keepdims=True))[grid[:, 1:] >= 0].sum(axis=0)
+    pairs = np.zeros_like(move)
+    for t in range(1, grid.shape[1]):  # one place of all chains at a time
+        inside = grid[:, t] >= 0
+        ahead = (here[:, t] * backward[:, t])[inside]
+        behind = forward[inside, t - 1]
+        pairs += (behind / ((behind @ move) * ahead).sum(axis=1, keepdims=True)).T @ ahead * move
     out = np.empty_like(scores)
     out[grid[grid >= 0]] = both[grid >= 0]
     return out, pairs
@@ -195,7 +200,7 @@ def fit_tagger(docs: DataFrame, sample: int = SAMPLE) -> Tagger:
     start = F.pmod(F.xxhash64(F.lit("start"), "doc_id"), F.greatest(F.size("words") - CHAIN, F.lit(1))).cast("int") + 1
     rows = (
         labelled.where(drawn < share[F.col("lang")]).select("lang", "doc_id", words.alias("words"))
-        .select("doc_id", "lang", F.array_join(F.slice("words", start, F.lit(CHAIN)), " ").alias("piece"))
+        .select("doc_id", "lang", F.substring(F.array_join(F.slice("words", start, F.lit(CHAIN)), " "), 1, CHAIN_CHARS).alias("piece"))
         .collect()
     )
     rows.sort(key=lambda row: (row.doc_id, row.lang, row.piece))

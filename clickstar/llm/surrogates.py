@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -35,18 +36,22 @@ _VALUE = (
     rf"(?<=(?:{_PASSWORD})[\"']? ?[=:] ?[\"'])[^\s\"'<>]{{4,}}(?=[\"'])"
     rf"|(?<=(?:{_PASSWORD}|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Kk]ey|KEY)[\"']? ?[=:] ?[\"']?)(?=[^\s\"'<>,;]*[0-9])[^\s\"'<>,;]{{5,}}[^\s\"'<>,;.:)\]}}])"
 )
+#: A word of a name, without a genitive's ending.
+_NAME = r"\p{Lu}(?:(?!['’]s?(?!\p{L}))[\p{L}'-]){1,60}+"
 #: What counts as an entity, in the order in which kinds are tried; none holds a group.
+#: Repeated groups never give back what they took, so that texts of any length are searched in bounded stack.
+#: Dates, decimals, versions and rows of short figures are no numbers of this kind.
 KINDS = {
     "value": _VALUE,
-    "key": rf"(?<![0-9A-Za-z]){_KEY_START}[\w-]+(?:\.[\w-]{{10,}})*",
-    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "key": rf"(?<![0-9A-Za-z]){_KEY_START}[\w-]+(?:\.[\w-]{{10,}}+)*+",
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]++(?:\.[\w-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
-    "address": rf"(?<![0-9.]){_IPV4}(?![0-9]|\.[0-9])",
+    "address": rf"(?<![0-9.])(?<![Vv])(?<![Vv]ersion ){_IPV4}(?![0-9]|\.[0-9])",
     "long address": rf"(?<![0-9A-Za-z:.]){_IPV6}(?![0-9A-Za-z:]|\.[0-9])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?=(?:[A-Z ]{0,6}[0-9]){8})(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4})(?: (?=[A-Z]{0,3}[0-9])[0-9A-Z]{4}){1,6}(?: [0-9][0-9A-Z]{0,2})?)(?![0-9A-Za-z])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})|\([0-9]{3}\)|[0-9]{3}(?=[.-]))[ .-]?[0-9]{3}[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4})?(?![0-9])",
-    "number": r"(?<![0-9])[0-9](?:(?:[ -]?[0-9]){8,18}|[0-9]{19,})(?![0-9])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "number": r"(?<![0-9])(?<![0-9][.,])(?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9]))(?=[0-9](?:[ -]?[0-9]){8,18}(?![ -]?[0-9])|[0-9]{20})[0-9]{3,}+(?:[ -][0-9]{2,}+){0,8}+(?![0-9])",
+    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 
@@ -139,7 +144,8 @@ def _made(mention: Column, kind: Column, digest: Column, attempt: Column) -> Col
     byte = lambda at: F.conv(F.substring(digest, at, 2), 16, 10)
     family = {s: F.initcap(F.concat(*(_pick(digest, at, SYLLABLES[s]) for at in (1, 5, 9, 13)), _more(digest, attempt, s))) for s in SYLLABLES}
     last = F.when(_script(F.substring_index(mention, " ", -1)) == "cyrillic", family["cyrillic"]).otherwise(family["latin"])
-    hexed = F.substr(F.concat(digest, digest), F.lit(1), F.char_length(mention) + attempt)
+    size = F.char_length(mention) + attempt
+    hexed = F.substr(F.repeat(digest, F.ceil(size / 128).cast("int")), F.lit(1), size)
     begin = F.regexp_extract(mention, f"^{_KEY_START}", 0)
     return (
         F.when(kind == "address", F.concat_ws(".", byte(1), byte(3), byte(5), byte(7)))
@@ -187,6 +193,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Entities keep apart: no two get the same surrogate, and one entity gets the same everywhere. Null
     texts stay null. Without ``key`` the replacements can't be told from the originals.
+
+    Once a text names a person with a title, the bare family name and the full name are replaced all over it.
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     mentions = stored(docs.select(F.xxhash64("text").alias("text_key"), F.explode(found).alias("mention")), "mentions")
@@ -210,15 +218,33 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         made = _let(attempt(canonical(mention)), lambda nth: surrogate(mention, key, nth))
         return _let(made, lambda made: _let(person(mention), lambda who: named(mention, made, who)))
 
-    new = F.transform(every, replaced)
+    packed = packed.withColumn("new", F.transform(every, replaced))
+    # Each person's words after the title, before and after.
+    untitled = lambda mention: F.split(F.regexp_replace(mention, rf"^(?:{_TITLE})\.? ", ""), " ")
+    titled = lambda pair: pair["every"].rlike(rf"^(?:{_TITLE})\.? ")
+    persons = F.transform(F.filter(F.arrays_zip("every", "new"), titled), lambda pair: F.struct(untitled(pair["every"]).alias("real"), untitled(pair["new"]).alias("made")))
+    packed = packed.withColumn("persons", F.array_distinct(persons))
+
+    def renamed(gap: Column) -> Column:
+        whole = lambda words: F.concat(F.lit(r"(?<![\p{L}'-])"), words, F.lit(r"(?![\p{L}-])"))
+        full = lambda text, who: F.regexp_replace(text, whole(F.array_join(who["real"], " ")), F.array_join(who["made"], " "))
+        family = lambda text, who: F.regexp_replace(text, whole(F.element_at(who["real"], -1)), F.element_at(who["made"], -1))
+        return F.aggregate("persons", F.aggregate("persons", gap, full), family)
+
     between = F.split(text, ENTITY, -1)
-    joined = F.array_join(F.zip_with(between, new, lambda gap, made: F.concat(gap, F.coalesce(made, F.lit("")))), "")
+    between = F.when(F.size("persons") > 0, F.transform(between, renamed)).otherwise(between)
+    joined = F.array_join(F.zip_with(between, F.col("new"), lambda gap, made: F.concat(gap, F.coalesce(made, F.lit("")))), "")
     return packed.select(
         "document", F.when(F.size(every) > 0, joined).otherwise(text).alias("text"), F.greatest(F.size(every), F.lit(0)).cast("long").alias("n_entities")
     )
 
 
-def private_data(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
-    """All ``documents`` with personal data and secrets replaced."""
+def private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All ``documents`` with personal data and secrets replaced.
+
+    Whoever has the key can tell which surrogate stands for a known name. Without one, a key is drawn that
+    nobody keeps, and another run gives other surrogates.
+    """
+    key = key or secrets.token_hex(32)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return with_surrogates(docs, key).select("document.doc_id", "text", "n_entities", (F.col("n_entities") > 0).alias("private"))
