@@ -120,7 +120,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
     A table that is just read has its order in its files; anything else is written first.
     """
-    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
     read = docs._jdf.queryExecution().analyzed().children().isEmpty() and docs.inputFiles()
     packed = F.struct("*").alias("document")
     return docs.select(packed, *place) if read else stored(docs.select(packed), "ordered").select("document", *place)
