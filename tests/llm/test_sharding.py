@@ -61,5 +61,5 @@ def test_shards_keep_the_order_of_their_input(spark):
 def test_partitioned_tables_keep_their_rows(spark, tmp_path):
     docs = spark.range(20).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 2 = 0, 'en', 'de') as lang")
     docs.coalesce(1).write.partitionBy("lang").parquet(f"{tmp_path}/docs")  # both folders hold a file of the same name
-    out = S.sharded(spark.read.parquet(f"{tmp_path}/docs"), 2).collect()
+    out = sharding.sharded(spark.read.parquet(f"{tmp_path}/docs"), 2).collect()
     assert sorted(r.doc_id for r in out) == list(range(20))
