@@ -99,7 +99,7 @@ class Ranges:
                 if fam == a[0] and lo <= a[1] <= hi:
                     hit = (country, region, city)
                     break
-        fix = lambda v: "Unknown" if not v else v  # noqa
+        fix = lambda v: "Unknown" if not v else v
         if hit is None:
             return ("Unknown", "Unknown", "Unknown")
         return tuple(fix(v) for v in hit)
