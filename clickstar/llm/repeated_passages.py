@@ -16,6 +16,8 @@ from clickstar.sources.tables import read_table
 
 #: Bytes that make a match, and bytes of the grams whose least hash names a match.
 LEAST, GRAM = 50, 20
+#: A match reaches at least so far beyond its least gram, to the left or to the right.
+BESIDE = (LEAST - GRAM) // 2
 #: Text bytes whose fragments one task compares, about, and bytes cut into fragments at a time.
 RANGE_BYTES, BATCH_BYTES = 8 << 20, 12 << 20
 #: Bytes hashed at a time and bytes sorted at a time; a longer document or more strings of one name make more.
@@ -41,15 +43,16 @@ def grams(data: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def fragments(data: np.ndarray, offsets: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(name, first byte, end) of runs of ``least``-byte strings that have the same least gram hash.
+def fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(name, first byte, end, place of the least gram) of runs of ``LEAST``-byte strings with the same least gram hash.
 
     Equal strings have equal names, so strings need comparing only within a name.
     """
-    count = len(data) - least + 1
+    count = len(data) - LEAST + 1
     if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    lowest, width, window = grams(data, GRAM), 1, least - GRAM + 1
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    hashes, width, window = grams(data, GRAM), 1, LEAST - GRAM + 1
+    lowest = hashes
     while 2 * width <= window:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
@@ -58,9 +61,57 @@ def fragments(data: np.ndarray, offsets: np.ndarray, least: int = LEAST) -> tupl
     fresh[1:] = lowest[1:] != lowest[:-1]
     fresh[offsets[offsets < count]] = True
     starts = np.flatnonzero(fresh)
-    ends = np.minimum(np.append(starts[1:], count) + least - 1, offsets[np.searchsorted(offsets, starts, side="right")])
-    whole = ends - starts >= least
-    return lowest[starts[whole]], starts[whole], ends[whole]
+    ends = np.minimum(np.append(starts[1:], count) + LEAST - 1, offsets[np.searchsorted(offsets, starts, side="right")])
+    whole = ends - starts >= LEAST
+    names, starts, ends = lowest[starts[whole]], starts[whole], ends[whole]
+    return names, starts, ends, least_grams(hashes, names, starts, ends)
+
+
+def least_grams(lowest: np.ndarray, names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each fragment's least gram stands, -1 if it stands there several times. ``lowest`` has all gram hashes."""
+    first, last = np.full((2, len(names)), -1)
+    for step in range(LEAST - GRAM, -1, -1):
+        for place, found in ((starts + step, first), (ends - GRAM - step, last)):
+            hit = lowest[place] == names
+            found[hit] = place[hit]
+    return np.where(first == last, first, -1)
+
+
+def besides(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of each fragment's least gram with the ``BESIDE`` bytes to its left, and to its right.
+
+    Equal strings of ``LEAST`` bytes have one of both in common. Zero stands for a side that is too short, and
+    on both sides for a fragment whose least gram stands there several times.
+    """
+    found, out = np.flatnonzero(at >= 0), []
+    for first in (at[found] - BESIDE, at[found]):
+        last = first + GRAM + BESIDE
+        within = (first >= starts[found]) & (last <= ends[found])
+        side = np.zeros(len(at), np.uint32)
+        side[found[within]] = (marks(data, first[within], last[within]) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        out.append(side)
+    return out[0], out[1]
+
+
+def several(groups: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each fragment's group has several texts in several documents."""
+    if not len(groups):
+        return np.zeros(0, bool)
+    order = np.argsort(groups)
+    fresh = np.append(True, np.diff(groups[order]) != 0)
+    at, out = np.flatnonzero(fresh), np.empty(len(groups), bool)
+    differ = lambda x: np.minimum.reduceat(x[order], at) < np.maximum.reduceat(x[order], at)
+    out[order] = (differ(hashes) & differ(docs))[np.cumsum(fresh) - 1]
+    return out
+
+
+def may_match(names: np.ndarray, hashes: np.ndarray, docs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each fragment may hold a string of another document's fragment of its name, told by ``besides``."""
+    out = np.isin(names, names[(left == 0) & (right == 0)])
+    for side in (left, right):
+        long = np.flatnonzero(side)
+        out[long] |= several((names[long].astype(np.uint64) << np.uint64(32)) | side[long], hashes[long], docs[long])
+    return out
 
 
 def marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -198,13 +249,13 @@ def unpacked(column: Iterable[bytes | None], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
-def batch_fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def batch_fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The ``fragments`` of some texts, cut a piece at a time."""
-    parts, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    parts, at = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)], 0
     while at < len(offsets) - 1:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
-        name, start, end = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
-        parts.append((name, start + offsets[at], end + offsets[at]))
+        name, start, end, gram = fragments(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+        parts.append((name, start + offsets[at], end + offsets[at], np.where(gram < 0, -1, gram + offsets[at])))
         at = to
     return tuple(np.concatenate(c) for c in zip(*parts))
 
@@ -226,14 +277,15 @@ def compared(docs: DataFrame) -> DataFrame:
     """``place, first, end, name`` of the byte ranges that need removing (name ``SETTLED``) or a closer look.
 
     Only hashes of fragments are shuffled. A fragment that stands in an earlier document as a whole goes;
-    one needs a closer look if its name has other texts too. What an earlier document of the same batch
-    holds is settled there, so that a passage of many documents leaves a batch once. Fragments of common
-    names are dealt out by their texts and all get a closer look, so no task has all of such a name.
+    one needs a closer look if another text of its name goes on alike beside the least gram. What an earlier
+    document of the same batch holds is settled there, so that a passage of many documents leaves a batch
+    once. Fragments of common names are dealt out by their texts and all get a closer look, so no task has
+    all of such a name.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = np.uint64(max(1, -(-total // RANGE_BYTES)))
     common = common_names(docs) if total >= MANY * LEAST else np.zeros(0, np.uint64)
-    kinds = {"range": pa.int64()} | dict.fromkeys(("names", "hashes", "docs", "starts", "sizes", "settled"), pa.binary())
+    kinds = {"range": pa.int64()} | dict.fromkeys(("names", "hashes", "left", "right", "docs", "starts", "sizes", "settled"), pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,15 +297,16 @@ def compared(docs: DataFrame) -> DataFrame:
 
     def hashed(batch: pa.RecordBatch) -> Iterator[tuple]:
         data, offsets = utf8(batch.column("text"))
-        names, starts, ends = batch_fragments(data, offsets)
+        names, starts, ends, at = batch_fragments(data, offsets)
         if not len(names):
             return
         hashes, doc = marks(data, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
         places, within, sizes = batch.column("place").to_numpy()[doc], starts - offsets[doc], ends - starts
+        left, right = besides(data, starts, ends, at)
         order, least, _ = first_holders(names, hashes, places)
         again = places[order] > least
         known, order = np.sort(order[again]), np.sort(order[~again])
-        yield int(names[0] % ranges), *[None] * 5, packed(runs(places[known], within[known], (within + sizes)[known]).T)
+        yield int(names[0] % ranges), *[None] * 7, packed(runs(places[known], within[known], (within + sizes)[known]).T)
         short = (names // ranges).astype(np.uint32)  # with the range, enough to tell names apart
         ranged = names % ranges
         if len(common):
@@ -265,7 +318,7 @@ def compared(docs: DataFrame) -> DataFrame:
         order, of = order[by_range], of[by_range]
         for mine in np.split(order, np.flatnonzero(np.diff(of)) + 1):
             steps = np.diff(places[mine], prepend=0)
-            yield int(ranged[mine[0]]), packed(short[mine]), packed(hashes[mine]), packed(steps), packed(within[mine].astype(np.int32)), packed(sizes[mine].astype(np.int32)), None
+            yield int(ranged[mine[0]]), *(packed(x[mine]) for x in (short, hashes, left, right)), packed(steps), packed(within[mine].astype(np.int32)), packed(sizes[mine].astype(np.int32)), None
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         known = unpacked(group["settled"], np.int64).reshape(-1, 3).T
@@ -274,8 +327,11 @@ def compared(docs: DataFrame) -> DataFrame:
         if len(names):
             docs = np.concatenate([np.cumsum(unpacked([x], np.int64)) for x in group["docs"] if x])
             starts, sizes = (unpacked(group[c], np.int32).astype(np.int64) for c in ("starts", "sizes"))
+            left, right = (unpacked(group[c], np.uint32) for c in ("left", "right"))
             order, least, mixed = first_holders(names, hashes, docs)
             again = docs[order] > least
+            mixed &= ~again
+            mixed[mixed] = may_match(*(x[order[mixed]] for x in (names, hashes, docs, left, right)))
             name = names[order].astype(np.int64)
             of_many = name < len(common)
             of = np.where(of_many, SETTLED - 1 - name, name * int(ranges) + int(group["range"].iloc[0]))
@@ -294,7 +350,7 @@ def in_pieces(ranges: DataFrame) -> DataFrame:
     the pieces of about that size that their fragments are dealt to."""
     sizes = ranges.groupBy("name").agg(F.sum(F.col("end") - F.col("first")).alias("size")).where(F.col("size") > BLOCK_BYTES)
     count = F.ceil(F.col("size") / BLOCK_BYTES)
-    return ranges.join(F.broadcast(stored(sizes, "large_names")), "name", "left").select(
+    return ranges.join(stored(sizes, "large_names"), "name", "left").select(
         "place", "first", "end", "name", F.pmod(F.xxhash64("place", "first"), count).alias("piece")
     )
 
