@@ -6,8 +6,10 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,18 @@ Template = Callable[[list[tuple[str, str]]], str]
 #: Turns rendered as a whole. A longer conversation is formatted in parts of so many turns, each behind the
 #: part before it, so a task holds the texts of twice as many turns at most.
 PART = 512
-#: Stands in for a text to see where the template puts it.
-PROBE = "\ue000"
+#: Stand in for a text to see where the template puts it; the one is taken that the text doesn't start with.
+PROBES = "\ue000", "\ue001"
+#: Conversation parts that leave a task at a time.
+ROWS = 256
+FORMATTED = pa.schema({
+    "conv_id": pa.int64(), "part": pa.int64(), "n_turns": pa.int64(), "formatted": pa.string(),
+    "loss": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "rewritten": pa.int32(),
+})
+READ = pa.schema({
+    "conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+    "loss_sha256": pa.string(), "formatted_chars": pa.int64(),
+})
 _TURN = re.compile(r"<turn ([^<\n]*)>\n([^<]*)</turn>\n")
 
 
@@ -66,8 +78,8 @@ def render(messages: list[tuple[str, str]], template: Template, behind: int = 0)
 
     The first ``behind`` messages only come before: the result holds what the others add to them.
 
-    What a turn adds is its span. Its text lies where renderings with an empty text and with a probe
-    part. A template that rewrites history has no lasting spans, so none are given from there on.
+    What a turn adds is its span. Its text lies between what the rendering shares with one that has a
+    probe in its place. A template that rewrites history has no lasting spans, so none are given from there on.
     """
     before = template(messages[:behind])
     out = Rendered(before)
@@ -76,10 +88,10 @@ def render(messages: list[tuple[str, str]], template: Template, behind: int = 0)
         if out.rewritten < 0 and not now.startswith(out.text):
             out.rewritten, out.turns, out.contents = i - behind, [], []
         if out.rewritten < 0:
-            empty = template([*messages[:i], (role, "")])
-            start = same_start(empty, template([*messages[:i], (role, PROBE)]))
+            probed = template([*messages[:i], (role, PROBES[text.startswith(PROBES[0])])])
+            start = same_start(now, probed)
             out.turns.append((len(out.text), len(now)))
-            out.contents.append((start, start + len(now) - len(empty)))
+            out.contents.append((start, start + 1 + len(now) - len(probed)))
         out.text = now
     if behind:
         cut = same_start(before, out.text)
@@ -98,17 +110,14 @@ def formatted(turns: DataFrame, template: Template = turn_template, learned: str
     looks further back than that sees no more of a longer conversation.
     """
 
-    def rows(group: pd.DataFrame) -> Iterator[tuple]:
-        messages = list(zip(group["role"].fillna(""), group["text"].fillna("")))
-        behind = int((group["nth"] < group["part"] * part).sum())
-        made, own = render(messages, template, behind), messages[behind:]
-        loss = [{"start": a, "end": b} for (a, b), (role, _) in zip(made.contents, own) if role == learned]
-        yield (group["conv_id"].iloc[0], group["part"].iloc[0], len(own), made.text, loss, made.rewritten)
-
-    def all_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["conv_id", "part", "n_turns", "formatted", "loss", "rewritten"]
-        for group in runs(frames, ["conv_id", "part"]):
-            yield pd.DataFrame(list(rows(group)), columns=columns).astype({"conv_id": "Int64"})
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (conv_id, nth_part), turns in groupby(values(batches), itemgetter(0, 1)):
+            placed = [(nth, role or "", text or "") for _, _, nth, role, text in turns]
+            messages = [(role, text) for _, role, text in placed]
+            behind = sum(nth < nth_part * part for nth, _, _ in placed)
+            made, own = render(messages, template, behind), messages[behind:]
+            loss = [{"start": a, "end": b} for (a, b), (role, _) in zip(made.contents, own) if role == learned]
+            yield conv_id, nth_part, len(own), made.text, loss, made.rewritten
 
     told = Window.partitionBy("conv_id")
     placed = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").select(
@@ -120,21 +129,21 @@ def formatted(turns: DataFrame, template: Template = turn_template, learned: str
     # Turns also go to the next part, if there is one.
     parts = F.when((own + 1) * part < F.col("of"), F.array(own, own + 1)).otherwise(F.array(own))
     keyed = placed.select("conv_id", F.explode(parts).alias("part"), "nth", "role", "text")
-    return keyed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "nth").mapInPandas(
-        all_rows, "conv_id long, part long, n_turns long, formatted string, loss array<struct<start:long,end:long>>, rewritten int"
+    return keyed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "nth").mapInArrow(
+        lambda batches: tables(rendered(batches), FORMATTED), "conv_id long, part long, n_turns long, formatted string, loss array<struct<start:long,end:long>>, rewritten int"
     )
 
 
-def runs(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The rows of each key from frames sorted by it."""
-    held: pd.DataFrame | None = None
-    for frame in frames:
-        whole = frame if held is None else pd.concat([held, frame], ignore_index=True)
-        groups = [group for _, group in whole.groupby(keys, dropna=False, sort=False)]
-        yield from groups[:-1]
-        held = groups[-1] if groups else None
-    if held is not None:
-        yield held
+def values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches as plain values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def tables(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows as batches of ``ROWS``."""
+    while some := list(islice(rows, ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema=schema)
 
 
 def read_back(parts: DataFrame) -> DataFrame:
@@ -142,34 +151,22 @@ def read_back(parts: DataFrame) -> DataFrame:
     turns_sha256`` (of role, newline, text, newline per turn), ``loss_chars, loss_sha256`` (of all text
     under the loss spans) and ``formatted_chars``. Parts stream through, so digests take little memory."""
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, state, done = object(), None, []
-        finish = lambda: done.append((now, state[0], state[2].hexdigest(), state[1], state[3].hexdigest(), state[4]))
-        for frame in frames:
-            for conv_id, text, loss in zip(frame["conv_id"].astype("Int64"), frame["formatted"], frame["loss"]):
-                conv_id = None if conv_id is pd.NA else int(conv_id)
-                if state is None or conv_id != now:
-                    if state is not None:
-                        finish()
-                    now, state = conv_id, [0, 0, hashlib.sha256(), hashlib.sha256(), 0]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, own in groupby(values(batches), itemgetter(0)):
+            n_turns, loss_chars, chars, turns, learned = 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+            for _, text, loss in own:
                 for role, said in parsed(text):
-                    state[0] += 1
-                    state[2].update(f"{role}\n{said}\n".encode())
+                    n_turns += 1
+                    turns.update(f"{role}\n{said}\n".encode())
                 for span in loss:
                     said = unescape(text[span["start"] : span["end"]])
-                    state[1] += len(said)
-                    state[3].update(said.encode())
-                state[4] += len(text)
-            yield table(done)
-            done.clear()
-        if state is not None:
-            finish()
-            yield table(done)
-
-    def table(done: list[tuple]) -> pd.DataFrame:
-        columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-        return pd.DataFrame(done, columns=columns).astype({"conv_id": "Int64"})
-
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInPandas(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+                    loss_chars += len(said)
+                    learned.update(said.encode())
+                chars += len(text)
+            yield conv_id, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), chars
+
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").select("conv_id", "formatted", "loss")
+    return ordered.mapInArrow(
+        lambda batches: tables(read(batches), READ),
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
