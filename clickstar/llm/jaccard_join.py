@@ -183,8 +183,9 @@ def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int,
     ends = size_bands(percent)[0]
     band = F.size(F.filter(F.array(*(F.lit(int(e)) for e in ends)), lambda e: e <= F.col("n_shingles"))) - 1
     members = stored(
-        signed.join(clusters, "node").groupBy("node", "component")
+        signed.where("node is not null").groupBy("node")
         .agg(F.min(F.struct("text_key", "doc_id")).alias("of"), F.max("n_shingles").alias("n_shingles"))
+        .join(clusters, "node")
         .select("node", "component", "of.*", "n_shingles", band.alias("band")),
         "members",
     )
@@ -265,12 +266,14 @@ def near_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     signed = stored(fingerprinted(docs, n, percent), "signatures")
     groups = components(near_links(docs, signed, n, percent))
-    labelled = signed.join(groups, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("label")
-    )
-    least = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
-    return labelled.join(least, "label", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+    # Copies are made one row before any join, and the least ids are a table of their own, so that Spark can
+    # split a set or group of very many documents.
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("own"))
+    labelled = stored(nodes.join(groups, "node", "left").select("node", "own", F.coalesce("component", "node").alias("label")), "labelled")
+    least = stored(labelled.groupBy("label").agg(F.min("own").alias("component_id")), "least")
+    known = labelled.join(least, "label").select("node", "component_id")
+    return signed.join(known, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 

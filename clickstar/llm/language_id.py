@@ -23,6 +23,8 @@ SAMPLE = 1500
 CHAIN_CHARS = 100 * CHAIN
 #: Languages learned at most, the most frequent ones.
 MOST_LANGUAGES = 500
+#: Share of a text's words that its language must hold, for the text to count as written in it.
+LEAST_SCORE = 1 / 3
 #: Slots of the hashed features.
 SLOTS = 1 << 17
 #: UTF-8 bytes of text labelled at a time.
@@ -230,13 +232,14 @@ def with_language(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return packed.mapInArrow(label, packed.schema)
 
 
-def in_known_language(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The documents whose language can be told, as they are; texts without a letter go. Where no label
-    is there to learn from, all others stay."""
+def in_known_language(docs: DataFrame, sample: int = SAMPLE, least: float = LEAST_SCORE) -> DataFrame:
+    """The documents whose language can be told, as they are. Texts without a letter go, and those in which no
+    language has a score of ``least``, such as codes and word lists of many languages. Where no label is there
+    to learn from, all texts with a letter stay."""
     tagger = fit_tagger(docs, sample)
     if not tagger.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return with_language(docs, tagger).where("found.lang != 'und'").select("document.*")
+    return with_language(docs, tagger).where((F.col("found.lang") != "und") & (F.col("found.score") >= least)).select("document.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
