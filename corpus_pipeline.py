@@ -1,6 +1,6 @@
 """From raw documents to training shards, stage by stage.
 
-1. ``language``: documents in which no language can be told go.
+1. ``language``: documents in which no language can be told, or none leads clearly, go.
 2. ``near_copies``: of documents that share four fifths of their five-word shingles, one stays.
 3. ``benchmarks``: documents that repeat ten consecutive words of a benchmark item go.
 4. ``mix``: sources are taken to their target weights, in training order; a document stands as often
