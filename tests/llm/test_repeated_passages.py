@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clickstar.llm import repeated_passages as R
@@ -36,6 +37,23 @@ def test_passages_match_a_direct_search(spark, monkeypatch):
     assert all(r.n_bytes == r.n_removed + len(r.kept) for r in found)
 
 
+def test_equal_strings_of_the_least_length_get_a_closer_look():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        shared = rng.integers(97, 97 + rng.choice([2, 26]), R.LEAST).astype(np.uint8)
+        found = []
+        for doc in range(2):
+            before, after = (rng.integers(65, 91, rng.integers(0, 40)).astype(np.uint8) for _ in range(2))
+            text = np.concatenate([before, shared, after])
+            names, starts, ends, at = R.fragments(text, np.array([0, len(text)]))
+            holds = (starts <= len(before)) & (ends >= len(before) + R.LEAST)
+            assert holds.sum() == 1
+            found.append((names.astype(np.uint32), R.marks(text, starts, ends), np.full(len(names), doc), *R.besides(text, starts, ends, at), holds))
+        *columns, holds = (np.concatenate(c) for c in zip(*found))
+        whole = len(np.unique(columns[1][holds])) == 1  # equal fragments are told without a closer look
+        assert whole or R.may_match(*columns)[holds].all()
+
+
 def test_a_passage_of_many_documents_is_searched_in_pieces(spark, monkeypatch):
     for name, value in {"RANGE_BYTES": 2000, "BLOCK_BYTES": 1000, "MANY": 20, "SAMPLED": 2}.items():
         monkeypatch.setattr(R, name, value)
