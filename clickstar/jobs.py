@@ -17,6 +17,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "event_relay": relay.event_relay,
     "raw_event_archive": relay.raw_event_archive,
     "archive_rejects": events.archive_rejects,
+    "event_field_inventory": relay.event_field_inventory,
     "duplicate_event_ids": events.duplicate_event_ids,
     # Enrichment and lookups.
     "enriched_events": events.enriched_events,
@@ -71,6 +72,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "recommendation_performance": reports.recommendation_performance,
     "search_demand": reports.search_demand,
     "daily_sales": reports.daily_sales,
+    "order_attribution": reports.order_attribution,
+    "visitor_retention": reports.visitor_retention,
     "approx_distinct_devices_by_store": events.approx_distinct_devices_by_store,
     "approx_distinct_ips_by_country": events.approx_distinct_ips_by_country,
     "arrival_delay_quantiles": events.arrival_delay_quantiles,

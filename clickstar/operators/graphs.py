@@ -19,9 +19,23 @@ def with_totals(rows: DataFrame, key: str, **totals) -> DataFrame:
     """
     shared_root(rows.sparkSession)
     per_key = rows.groupBy(key).agg(F.count("*").alias("_rows"), *[c.alias(name) for name, c in totals.items()]).checkpoint()
+    return _with_keyed(rows, per_key, key, list(totals))
+
+
+def with_values(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the other columns of ``table``, which has each ``key`` once; rows without a match go.
+
+    Frequent keys are broadcast, as in ``with_totals``.
+    """
+    shared_root(rows.sparkSession)
+    per_key = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(table, key).checkpoint()
+    return _with_keyed(rows, per_key, key, [c for c in table.columns if c != key])
+
+
+def _with_keyed(rows: DataFrame, per_key: DataFrame, key: str, added: list[str]) -> DataFrame:
     every = per_key.agg(F.sum("_rows")).first()[0] or 0
     hot = F.col("_rows") > max(1000, every * HOT_SHARE)
-    wanted = [*rows.columns, *totals]
+    wanted = [*rows.columns, *added]
     if per_key.where(hot).isEmpty():
         return rows.join(per_key, key).select(*wanted)
     apart = F.broadcast(per_key.where(hot))

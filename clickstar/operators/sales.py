@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickstar.functions.columns import UNKNOWN
 from clickstar.functions.payload import text_value
+from clickstar.operators.identities import last_before
 from clickstar.operators.reports import ORDER_EVENT
 from clickstar.session import shared_root
 
@@ -17,6 +19,8 @@ LINE_FIELDS = ("product_id", "amount", "price", "currency")
 # Whole prices: plain; with points between thousands; with commas between thousands.
 PRICE = r"^(?:[0-9]{1,12}(?:[.,][0-9]{1,2})?|[0-9]{1,3}(?:\.[0-9]{3}){1,3}(?:,[0-9]{1,2})?|[0-9]{1,3}(?:,[0-9]{3}){1,3}(?:\.[0-9]{1,2})?)\z"
 CENTS = r"[.,]([0-9]{1,2})\z"
+# What utm_source says when no campaign brought the visitor.
+NO_CAMPAIGN = "false"
 
 
 @F.pandas_udf(T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("text", *LINE_FIELDS)])))
@@ -71,13 +75,33 @@ def sold_lines(facts: DataFrame) -> DataFrame:
         F.when(F.col("unread"), F.col("cart_products")).otherwise(F.col("of_line.text")).alias("text")).checkpoint()
 
 
+def revenue() -> Column:
+    return F.sum(F.col("units").cast("decimal(9,0)") * F.col("price")).cast("decimal(38,2)").alias("revenue")
+
+
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Orders, units and revenue per visitor-local day, store, product and currency."""
     return lines.where("reason IS NULL").groupBy("local_date", "store_id", "product_id", "currency").agg(
-        F.count_distinct("event_id").alias("orders"), F.sum("units").alias("units"),
-        F.sum(F.col("units").cast("decimal(9,0)") * F.col("price")).cast("decimal(38,2)").alias("revenue"))
+        F.count_distinct("event_id").alias("orders"), F.sum("units").alias("units"), revenue())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Carts and lines that can't be read: the order, the line's place in the cart, what is wrong and the text."""
     return lines.where("reason IS NOT NULL").select("event_id", "order_id", "line", "reason", "text")
+
+
+def order_attribution(facts: DataFrame, identities: DataFrame) -> DataFrame:
+    """Orders and revenue per campaign and currency.
+
+    An order belongs to the campaign that last brought its visitor to the shop, on any device and however
+    long ago. Orders without one, or without a visitor or an instant, belong to the unknown campaign.
+    """
+    shared_root(facts.sparkSession)
+    named = F.col("utm_source").isNotNull() & ~F.col("utm_source").isin("", NO_CAMPAIGN)
+    ordered = F.coalesce(F.col("collection") == ORDER_EVENT, F.lit(False))
+    facts = facts.where(named | ordered).checkpoint()
+    medium = F.when(F.col("utm_medium") != "", F.col("utm_medium")).otherwise(UNKNOWN)
+    touched = last_before(facts, identities, ordered, F.when(named, F.struct("utm_source", medium.alias("utm_medium"))))
+    lines = sold_lines(facts).where("reason IS NULL").join(touched, "event_id", "left")
+    part = lambda name: F.coalesce(F.col("found")[name], F.lit(UNKNOWN)).alias(name)
+    return lines.groupBy(part("utm_source"), part("utm_medium"), "currency").agg(F.count_distinct("event_id").alias("orders"), revenue())

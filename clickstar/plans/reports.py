@@ -13,6 +13,7 @@ from clickstar.operators import sales as SA
 from clickstar.operators import sessions as SE
 from clickstar.operators import star as S
 from clickstar.plans.events import first_copy_facts, shared_events
+from clickstar.session import shared_root
 from clickstar.sinks_io import write_table
 from clickstar.sources.tables import read_messages
 
@@ -191,3 +192,24 @@ def daily_sales(spark: SparkSession, folder: str, root: str | None = None) -> Da
     lines = SA.sold_lines(wide_facts(spark, folder, ("store", "time"), ("order_id", "cart_products")))
     write_table(spark, SA.rejected_lines(lines), "sales_rejects", root=root)
     return SA.daily_sales(lines)
+
+
+def facts_and_visitors(spark: SparkSession, folder: str, parts: tuple[str, ...], fields: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """All fact rows, as ``wide_facts`` gives them, and the visitors of their devices, from messages decoded once."""
+    fields = ("device_id", *fields)
+    wanted = list(dict.fromkeys([*E.fields_for(parts), *fields, *I.IDENTITY_FIELDS]))
+    shared_root(spark)
+    events = decode_messages(read_messages(spark, folder), keep=("timestamp",), fields=wanted).checkpoint()
+    facts = E.enrich(E.first_copies(events), None, parts, keep=("timestamp", "partition", "offset", *fields))
+    return facts, I.visitor_identities(events)
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's new visitors come back in later weeks, on any of their devices."""
+    return I.retention(*facts_and_visitors(spark, folder, ("event_time",)))
+
+
+def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per campaign that last brought the visitor to the shop."""
+    return SA.order_attribution(*facts_and_visitors(
+        spark, folder, ("store", "time", "event_time"), ("order_id", "cart_products", "utm_source", "utm_medium")))
