@@ -21,8 +21,6 @@ CHAIN = 64
 SAMPLE = 1500
 #: Characters of a labelled chain at most, for texts without white space.
 CHAIN_CHARS = 100 * CHAIN
-#: Languages learned at most, the most frequent ones.
-MOST_LANGUAGES = 500
 #: Share of a text's words that its language must hold, for the text to count as written in it.
 LEAST_SCORE = 1 / 3
 #: Slots of the hashed features.
@@ -191,9 +189,10 @@ def fit_tagger(docs: DataFrame, sample: int = SAMPLE) -> Tagger:
     """Learn from about ``sample`` chains per language: a run of words from anywhere in a text.
 
     The sample is drawn by hash of doc_id, so it is the same each time. It is all that reaches the driver.
+    Every language with a label is learned; the model takes half a megabyte for each.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & training_part(F.col("doc_id")))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return Tagger([], np.zeros((SLOTS, 0)), np.zeros((0, 0)))
     share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], sample / row["count"])))
