@@ -57,9 +57,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/clickstar/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it, so that any storage works."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, asked through Hadoop so any file system works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """True when ``path`` exists."""
+    files, found = file_system(spark, path)
+    return bool(files.exists(found))

@@ -3,8 +3,9 @@
 Each event id counts once: ``dropDuplicates`` on the id keeps the seen ids as streaming state
 (no watermark, since late events must still count; use the RocksDB state store at scale), and a
 stateful ``groupBy().count()`` keeps the counts. Every micro-batch writes a fresh snapshot of the
-report (top ten, or counts with shares) through ``foreachBatch``; a replayed batch rewrites the
-same snapshot.
+report (top ten, or counts with shares) through ``foreachBatch``. Snapshots are numbered folders, and
+``read_snapshot`` takes the last complete one: a reader never meets a half-written report, and a crash
+leaves the one before in place.
 """
 
 from __future__ import annotations
@@ -20,18 +21,44 @@ from clickstar.operators import geo
 from clickstar.operators.decode import decode_messages
 from clickstar.operators.enrich import Lookups
 from clickstar.operators.reports import with_share
-from clickstar.session import fresh_folder
+from clickstar.session import file_system, fresh_folder
 from clickstar.streaming.source import message_stream, with_trigger
 
 
+def snapshots(spark: SparkSession, path: str, complete: bool = True) -> list[str]:
+    """The snapshot folders under ``path`` in the order they were written."""
+    files, found = file_system(spark, f"{path}/[0-9]*" + ("/_SUCCESS" if complete else ""))
+    names = [f.getPath().getParent() if complete else f.getPath() for f in files.globStatus(found) or []]
+    return sorted(name.toString() for name in names)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The report as of the last batch that was written whole."""
+    found = snapshots(spark, path)
+    if not found:
+        raise FileNotFoundError(f"no report has been written to {path} yet")
+    return spark.read.parquet(found[-1])
+
+
 class SnapshotWriter:
-    """foreachBatch handler that overwrites ``path`` with ``shape(counts)``."""
+    """foreachBatch handler that adds ``shape(counts)`` to ``path`` as the next snapshot.
+
+    Of the snapshots it wrote itself it keeps the last two, so that a reader can finish with the older one.
+    """
 
     def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame]):
-        self.path, self.shape = path, shape
+        self.path, self.shape, self.written = path, shape, []
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
-        self.shape(counts).write.mode("overwrite").parquet(self.path)
+        spark = counts.sparkSession
+        before = snapshots(spark, self.path, complete=False)
+        number = int(before[-1].rsplit("/", 1)[-1]) + 1 if before else 0
+        made = f"{self.path}/{number:012d}"
+        self.shape(counts).write.parquet(made)
+        self.written.append(made)
+        while len(self.written) > 2:
+            files, old = file_system(spark, self.written.pop(0))
+            files.delete(old, True)
 
 
 def distinct_events(stream: DataFrame, fields: list[str]) -> DataFrame:
@@ -81,7 +108,7 @@ def store_shares(counts: DataFrame) -> DataFrame:
 def _run(spark: SparkSession, name: str, counts: DataFrame, shape) -> DataFrame:
     root = fresh_folder(spark, name)
     start_live(counts, f"{root}/snapshot", f"{root}/_checkpoint", shape, True).awaitTermination()
-    return spark.read.parquet(f"{root}/snapshot")
+    return read_snapshot(spark, f"{root}/snapshot")
 
 
 def live_top_products(spark: SparkSession, folder: str) -> DataFrame:
