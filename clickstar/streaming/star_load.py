@@ -15,12 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.functions.payload import with_decoded
 from clickstar.operators import enrich as E
 from clickstar.operators import star as S
 from clickstar.operators.decode import decode_messages
+from clickstar.operators.restatement import restate_places
 from clickstar.session import fresh_folder, path_exists
 from clickstar.sources.sinks import AUDIT_SCHEMA, WriteResult, insert_if_absent, jdbc_insert_if_absent
-from clickstar.sources.tables import spread
+from clickstar.sources.tables import read_messages, spread
+from clickstar.streaming.relay import archive_rows
 from clickstar.streaming.source import BATCH_FILES, message_stream, with_trigger
 
 REJECTS = "fact_event_rejects"
@@ -164,6 +167,18 @@ def star_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{AUDIT}")
 
 
+def location_restatement(spark: SparkSession, folder: str, old: E.Lookups, out: str | None = None) -> DataFrame:
+    """Load the star with an ``old`` edition of the geolocation data, then correct it by the one in ``folder``.
+
+    The corrected fact and location tables go to ``out`` (a new folder if None); the result lists the facts that moved.
+    """
+    star = fresh_folder(spark, "star")
+    start_star_load(spark, message_stream(spark, folder, max_files_per_trigger=BATCH_FILES), star, old, available_now=True).awaitTermination()
+    checked = with_decoded(read_messages(spark, folder), ["_id"])
+    archive = archive_rows(checked.where("reject_reason IS NULL"))
+    return restate_places(spark, star, out or fresh_folder(spark, "star"), archive, E.Lookups.load(spark, folder, agents=False))
+
+
 def export_star_jdbc(spark: SparkSession, root: str, url: str, properties: dict) -> list[WriteResult]:
     """Copy the star tables under ``root`` into a database, dimensions before the fact, inserting
     only keys each table lacks."""
