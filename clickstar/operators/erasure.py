@@ -23,7 +23,7 @@ def belongings(events: DataFrame, requests: DataFrame) -> DataFrame:
     shared_root(events.sparkSession)
     seen = events.select(*[compare(F.col(name)).alias(name) for name, compare in COMPARED.items()]).distinct().checkpoint()
     asked = requests.select("user_id_db").where("user_id_db != ''").distinct()
-    visitors = visitor_identities(events).select("device_id", "visitor_id").checkpoint()
+    visitors = visitor_identities(seen).select("device_id", "visitor_id").checkpoint()
     users = seen.join(small_side(asked), "user_id_db", "left_semi").select("device_id").distinct()
     gone = visitors.join(users, "device_id", "left_semi").select("visitor_id").distinct()
     devices = visitors.join(gone, "visitor_id", "left_semi").select("device_id").checkpoint()
