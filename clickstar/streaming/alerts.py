@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from clickstar.operators import monitors as M
 from clickstar.session import fresh_folder, path_exists, shared_root
 from clickstar.sources.tables import read_table
-from clickstar.streaming.source import with_trigger
+from clickstar.streaming.source import streamed_table, with_trigger
 
 TELEMETRY = ("monitor_polls", "end_offsets", "committed_offsets", "table_counts", "workers")
 # The series of broker totals among the marks; the others are named after their table.
@@ -36,8 +36,7 @@ def telemetry_stream(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]
     schemas = {name: read_table(spark, folder, name).schema for name in TELEMETRY}
     parts = []
     for name in TELEMETRY:
-        stream = (spark.readStream.schema(schemas[name]).option("pathGlobFilter", f"{name}.parquet")
-                  .parquet(folder))
+        stream = streamed_table(spark.readStream.schema(schemas[name]), spark, folder, name)
         parts.append(stream.select(F.lit(name).alias("table"), "cluster",
                                    F.to_json(F.struct(*schemas[name].fieldNames()), _JSON_OPTIONS).alias("row")))
     out = parts[0]

@@ -87,3 +87,10 @@ def test_a_restarted_stream_repeats_nothing(spark, sf0001):
     for _ in range(2):
         A.start_live_alerts(spark, sf0001, root, available_now=True).awaitTermination()
     assert alerts(A.current_alerts(spark, root)) == alerts(PM.health_alert_feed(spark, sf0001))
+
+
+def test_tables_that_are_folders_of_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="clickstar-telemetry-")
+    for name in A.TELEMETRY:
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert alerts(A.live_health_alerts(spark, folder)) == alerts(PM.health_alert_feed(spark, sf0001))
