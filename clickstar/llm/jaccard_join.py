@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from clickstar.llm.components import components
 from clickstar.llm.storage import stored
 from clickstar.llm.words import SPACED, hashed_words, mix
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, small_side
 
 #: Documents and shingles per tile, about.
 TILE_DOCS, TILE_SHINGLES = 4096, 1 << 20
-#: Bits of a set's bitmap.
+#: Least bits of a set's bitmap; a large set has twice as many as members, or more.
 BITS = 1024
 #: Documents and bytes handled at a time; 12 bits number the documents of a piece.
 PIECE_DOCS, PIECE_BYTES = 1 << 12, 8 << 20
@@ -109,9 +109,9 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.n
 
 
 def fingerprinted(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, node, signatures`` of each document; ``node`` is the key of its
-    set, null when it has no words."""
-    schema = "doc_id long, text_key long, n_shingles long, node long, signatures array<long>"
+    """``doc_id, text_key, n_shingles, node, bits, signatures`` of each document; ``node`` is the key of its
+    set, null when it has no words, and ``bits`` its bitmap."""
+    schema = "doc_id long, text_key long, n_shingles long, node long, bits binary, signatures array<long>"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -126,60 +126,108 @@ def fingerprinted(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     batch.column("text_key"),
                     pa.array(sizes),
                     pa.array(keys.view(np.int64), mask=sizes == 0),
+                    pa.array([bitmap(sets[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[order].view(np.int64))),
-                ], names=["doc_id", "text_key", "n_shingles", "node", "signatures"])
+                ], names=["doc_id", "text_key", "n_shingles", "node", "bits", "signatures"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(sign, schema)
 
 
-def bitmaps(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of bits for each set: the parity of its members per hashed place. Two bitmaps differ
-    in at most as many bits as their sets do in members."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    count = np.bincount(owner * BITS + (sets % np.uint64(BITS)).astype(np.int64), minlength=(len(bounds) - 1) * BITS)
-    return np.packbits((count & 1).astype(np.uint8).reshape(-1, BITS), axis=1).view(np.uint64)
+def bitmap(members: np.ndarray) -> bytes:
+    """The parity of a set's members per hashed place. Two bitmaps differ in at most as many bits as
+    their sets do in members."""
+    width = max(BITS, 1 << (2 * len(members) - 1).bit_length()) if len(members) else BITS
+    return np.packbits((np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
 
 
-def tile_links(nodes: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def aligned(bits: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of the least width among them; the halves of a wider one are laid over each other."""
+    width = min(map(len, bits))
+    rows = np.empty((len(bits), width // 8), np.uint64)
+    for i, row in enumerate(bits):
+        rows[i] = np.bitwise_xor.reduce(np.frombuffer(row, np.uint64).reshape(-1, width // 8), axis=0)
+    return rows
+
+
+def tile_links(nodes: np.ndarray, side: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int,
+               sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that connect the sets of a pair of tiles as all their links would.
 
     ``side`` is 0 for sets of the first tile, 1 for the second; equal tiles are all 0. Pairs that
-    links found so far connect aren't compared again.
+    links found so far connect aren't compared again. Without ``sets``, all pairs are linked that may match by
+    their sizes and bitmaps.
     """
-    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    bits, sizes, group = bitmaps(np.concatenate(sets), bounds), np.diff(bounds), np.arange(len(sets))
-    crossing, links = side.any(), []
-    for i in range(len(sets)):
-        later = np.arange(i + 1, len(sets))
+    group, crossing, links = np.arange(len(nodes)), side.any(), []
+    for i in range(len(nodes)):
+        later = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
         if crossing:
             later = later[side[later] != side[i]]
         apart = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1, dtype=np.int64)
         both = sizes[later] + sizes[i]
-        # overlap is at most (both - apart) / 2, and union is what is left of both
-        likely = later[(100 * (both - apart) >= percent * (both + apart)) & (group[later] != group[i])]
+        # overlap is at most (both - apart) / 2, and union is what is left of both; nor is it more than the smaller set
+        fits = 100 * np.minimum(sizes[later], sizes[i]) >= percent * np.maximum(sizes[later], sizes[i])
+        likely = later[fits & (100 * (both - apart) >= percent * (both + apart))]
         while len(likely):
             j, likely = likely[0], likely[1:]
-            a, b = sets[i], sets[j]
-            place = np.searchsorted(a, b)
-            shared = int((a[np.minimum(place, len(a) - 1)] == b).sum())
-            if 100 * shared >= percent * (len(a) + len(b) - shared):
-                links.append((int(nodes[i]), int(nodes[j])))
-                group[group == group[j]] = group[i]
-                likely = likely[group[likely] != group[i]]
+            if sets is not None:
+                a, b = sets[i], sets[j]
+                place = np.searchsorted(a, b)
+                shared = int((a[np.minimum(place, len(a) - 1)] == b).sum())
+                if 100 * shared < percent * (len(a) + len(b) - shared):
+                    continue
+            links.append((int(nodes[i]), int(nodes[j])))
+            group[group == group[j]] = group[i]
+            likely = likely[group[likely] != group[i]]
     return links
 
 
+def likely_links(signed: DataFrame, percent: int, most: int = TILE_DOCS) -> DataFrame:
+    """``a, b``: links that connect all different sets that agree in a signature and may match by their bitmaps.
+
+    Sets that share boilerplate agree in some signature too, and chains of them grow with the table until they span
+    much of it. So sets are compared only within a pool, those of one signature, and pools of the same
+    sets count once. A pool of more than ``most`` sets is split, each pair of its parts being a task of its own.
+    """
+    shown = signed.select("node", F.explode("signatures").alias("signature")).repartition("signature")
+    total = F.try_sum(F.shiftrightunsigned(F.xxhash64("node"), 24))
+    pools = shown.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"), total.alias("total")).where("least != most")
+    pools = shown.join(pools, "signature").select("node", F.xxhash64("least", "most", "total").alias("pool")).distinct()
+    pools = stored(pools, "pools")
+    parts = pools.groupBy("pool").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
+    known = signed.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    part, other = F.pmod("node", "parts"), F.col("other")
+    pairs = pools.join(parts, "pool").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
+        F.xxhash64("pool", F.least(part, other), F.greatest(part, other)).alias("pair"), (part > other).cast("int").alias("side"), "node"
+    ).join(known, "node").select("pair", "side", "node", "size", "bits")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for table in grouped(batches, "pair"):
+            node, side, size = (table.column(c).to_numpy() for c in ("node", "side", "size"))
+            found += tile_links(node, side, size, aligned(table.column("bits").to_pylist()), percent)
+            if len(found) >= 1 << 16:
+                yield linked(found)
+                found = []
+        if found:
+            yield linked(found)
+
+    return pairs.repartition("pair").sortWithinPartitions("pair").mapInArrow(link, "a long, b long")
+
+
+def linked(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found)
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
 def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int,
                tile: tuple[int, int] = (TILE_DOCS, TILE_SHINGLES)) -> DataFrame:
     """``a, b``: links between different sets, enough to connect all that are linked.
 
-    Sets that agree in a signature are gathered in clusters; every link lies within one. A cluster's
+    Sets that likely links connect are gathered in clusters; every link lies within one. A large cluster's
     sets are dealt by size band into tiles of about ``tile`` (sets, shingles), and each pair of tiles whose sizes can
-    match is a task of its own, however large the cluster.
+    match is a task of its own, however large the cluster. One that fits a tile isn't split.
     """
-    exploded = signed.select("node", F.explode("signatures").alias("signature"))
-    pivots = exploded.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a != most").drop("most")
-    clusters = components(exploded.join(pivots, "signature").select("a", F.col("node").alias("b")).distinct())
+    clusters = components(likely_links(signed, percent))
     ends = size_bands(percent)[0]
     band = F.size(F.filter(F.array(*(F.lit(int(e)) for e in ends)), lambda e: e <= F.col("n_shingles"))) - 1
     members = stored(
@@ -189,8 +237,10 @@ def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int,
         .select("node", "component", "of.*", "n_shingles", band.alias("band")),
         "members",
     )
-    slices = F.ceil(F.greatest(F.count("*") / tile[0], F.sum("n_shingles") / tile[1])).cast("int")
-    counts = members.groupBy("component", "band").agg(slices.alias("slices"))
+    tiled = F.greatest(F.count("*") / tile[0], F.sum("n_shingles") / tile[1])
+    small = members.groupBy("component").agg(tiled.alias("tiles")).where("tiles <= 1").select("component", F.lit(0).alias("one_band"))
+    members = stored(members.join(small, "component", "left").withColumn("band", F.coalesce("one_band", "band")).drop("one_band"), "banded")
+    counts = members.groupBy("component", "band").agg(F.ceil(tiled).cast("int").alias("slices"))
     tiles = counts.select("component", "band", "slices", F.explode(F.sequence(F.lit(1), "slices")).alias("slice"))
     one, two = tiles.alias("one"), tiles.alias("two")
     least = F.array(*(F.lit(int(e)) for e in ends))
@@ -211,7 +261,7 @@ def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int,
         F.collect_list(F.struct("pair", "side")).alias("pairs")
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
-    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    texts = texts.join(small_side(stored(wanted, "wanted")), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -228,11 +278,11 @@ def near_links(docs: DataFrame, signed: DataFrame, n: int, percent: int,
         for table in grouped(batches, "pair"):
             nodes, at = np.unique(table.column("node").to_numpy(), return_index=True)
             members = table.column("members")
-            found = tile_links(nodes, table.column("side").to_numpy()[at],
-                               [np.frombuffer(members[int(i)].as_py(), np.uint64) for i in at], percent)
+            sets = [np.frombuffer(members[int(i)].as_py(), np.uint64) for i in at]
+            found = tile_links(nodes, table.column("side").to_numpy()[at], np.array([len(s) for s in sets]),
+                               aligned([bitmap(s) for s in sets]), percent, sets)
             if found:
-                a, b = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                yield linked(found)
 
     return sets.repartition("pair").sortWithinPartitions("pair").mapInArrow(link, "a long, b long")
 
@@ -284,9 +334,11 @@ def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataF
     """
     kept = near_groups(docs, n, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    packed = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
-    joined = packed.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")))
-    return joined.dropDuplicates(["kept_id", "kept_key"]).select("document.*")
+    # Plain equality on the same columns lets one shuffle of the texts serve the join and the removal of copies.
+    keys = lambda doc_id, key: [F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id"), key.alias("key")]
+    packed = docs.select(F.struct("*").alias("document"), *keys(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    joined = packed.join(kept.select(*keys(F.col("kept_id"), F.col("kept_key"))), ["id", "no_id", "key"])
+    return joined.dropDuplicates(["id", "no_id", "key"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,15 @@ def test_long_paths_are_one_component(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in (100, 101, 102)}
+
+
+def test_boilerplate_brings_no_sets_together(spark, monkeypatch):
+    # made-up documents that each share three of four paragraphs with the next
+    paragraph = lambda i: " ".join(f"w{i}x{j}" for j in range(75))
+    rows = [(i, " ".join(paragraph(i + k) for k in range(4))) for i in range(60)]
+    tables = {}
+    keep = J.stored
+    monkeypatch.setattr(J, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    groups = J.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), n=5, percent=80)
+    assert groups.where("doc_id != component_id").count() == 0
+    assert tables["members"].count() == 0
