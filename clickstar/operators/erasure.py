@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.payload import with_decoded
+from clickstar.operators.decode import KEY_COLUMNS
 from clickstar.operators.identities import IDENTITY_FIELDS, address_key, known, visitor_identities
 from clickstar.session import shared_root
 from clickstar.sources.tables import small_side
@@ -22,7 +23,7 @@ def belongings(events: DataFrame, requests: DataFrame) -> DataFrame:
     """
     shared_root(events.sparkSession)
     seen = events.select(*[compare(F.col(name)).alias(name) for name, compare in COMPARED.items()]).distinct().checkpoint()
-    asked = requests.select("user_id_db").where("user_id_db != ''").distinct()
+    asked = requests.select("user_id_db").where("user_id_db != ''").distinct().checkpoint()
     visitors = visitor_identities(seen).select("device_id", "visitor_id").checkpoint()
     users = seen.join(small_side(asked), "user_id_db", "left_semi").select("device_id").distinct()
     gone = visitors.join(users, "device_id", "left_semi").select("visitor_id").distinct()
@@ -35,13 +36,18 @@ def _values():
     return F.inline(F.array(*[F.struct(F.lit(name).alias("field"), compare(F.col(name)).alias("value")) for name, compare in COMPARED.items()]))
 
 
-def without_covered(archive: DataFrame, covered: DataFrame) -> DataFrame:
+def without_covered(archive: DataFrame, covered: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """The documents of ``archive`` (doc_id, document, ...) that carry none of the ``covered`` values.
 
     Only ids and identity values are compared; the documents themselves take part in one join at most.
+    ``events`` holds the decoded identity fields of the archived messages by topic, partition and offset;
+    without it, the documents are decoded.
     """
     shared_root(archive.sparkSession)
-    decoded = with_decoded(archive.select("doc_id", F.col("document").cast("binary").alias("value")), IDENTITY_FIELDS)
+    if events is None:
+        decoded = with_decoded(archive.select("doc_id", F.col("document").cast("binary").alias("value")), IDENTITY_FIELDS)
+    else:
+        decoded = archive.select("doc_id", *KEY_COLUMNS).join(events, KEY_COLUMNS)
     values = decoded.select("doc_id", _values()).where("value IS NOT NULL")
     erased = values.join(small_side(covered.checkpoint()), ["field", "value"], "left_semi").select("doc_id").distinct().checkpoint()
     return archive.join(small_side(erased), "doc_id", "left_anti").select(*archive.columns)

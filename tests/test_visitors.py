@@ -126,3 +126,19 @@ def test_visitor_erasure(spark, folder, world):
     assert sorted(map(tuple, kept.collect())) == sorted(want) and 0 < len(want) < len(archived(world))
     events = relay.decode_messages(relay.read_messages(spark, folder), fields=identities.IDENTITY_FIELDS)
     assert erasure.without_covered(kept, erasure.belongings(events, asked)).count() == len(want)
+
+
+def test_requests_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up accounts and devices
+    events = spark.createDataFrame([("d1", "u7", None), ("d1", "u8", "a@b.c"), ("d2", "u9", None)], "device_id string, user_id_db string, email_address string")
+    requests = spark.createDataFrame([("u7",)], "user_id_db string").mapInArrow(counted, "user_id_db string")
+    covered = {tuple(r) for r in erasure.belongings(events, requests).collect()}
+    assert covered == {("device_id", "d1"), ("user_id_db", "u7"), ("user_id_db", "u8"), ("email_address", "a@b.c")}
+    assert read.value == 1
