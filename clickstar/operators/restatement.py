@@ -16,10 +16,12 @@ from clickstar.sources.tables import small_side
 def moved_facts(facts: DataFrame, archive: DataFrame, lookups: Lookups) -> DataFrame:
     """Facts whose place is another under ``lookups``: event_id, both location ids and the new place.
 
-    Facts hold no address, so it is read from the archived document (doc_id, document) of the event.
+    Facts hold no address, so it is read from the archived document (doc_id, document) of the event, unless
+    the archive comes with the decoded ``ip``.
     """
-    documents = archive.select(F.col("doc_id").alias("event_id"), F.col("document").cast("binary").alias("value"))
-    addresses = with_decoded(documents, ["ip"]).select("event_id", "ip")
+    if "ip" not in archive.columns:
+        archive = with_decoded(archive.select("doc_id", F.col("document").cast("binary").alias("value")), ["ip"])
+    addresses = archive.select(F.col("doc_id").alias("event_id"), "ip")
     placed = geo.with_places(addresses, "ip", lookups.buckets, lookups.broadcast_ranges, lookups.range_levels)
     placed = placed.select("event_id", F.col("location_id").alias("new_location_id"), "city", "region", "country")
     return facts.select("event_id", F.col("location_id").alias("old_location_id")).join(placed, "event_id").where("old_location_id != new_location_id")

@@ -4,7 +4,7 @@ import tempfile
 
 from clickstar.operators import geo
 from clickstar.operators.enrich import Lookups
-from clickstar.operators.restatement import restate_places
+from clickstar.operators.restatement import moved_facts, restate_places
 from clickstar.plans import events as PE
 from clickstar.streaming import relay, star_load
 
@@ -28,3 +28,11 @@ def test_places_follow_the_new_ranges(spark, sf0001):
     archive = relay.raw_event_archive(spark, sf0001)
     again = restate_places(spark, out, tempfile.mkdtemp(prefix="clickstar-restated-") + "/star", archive, Lookups.load(spark, sf0001, agents=False))
     assert again.isEmpty()
+
+
+def test_decoded_addresses_spare_the_documents(spark, sf0001):
+    # a made-up event from an address of the first range
+    address = spark.read.parquet(f"{sf0001}/ip_ranges.parquet").where("ip_from NOT LIKE '%:%'").first().ip_from
+    archive = spark.createDataFrame([("e1", address)], "doc_id string, ip string")
+    facts = spark.createDataFrame([("e1", "elsewhere")], "event_id string, location_id string")
+    assert [r.event_id for r in moved_facts(facts, archive, Lookups.load(spark, sf0001, agents=False)).collect()] == ["e1"]
