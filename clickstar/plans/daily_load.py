@@ -43,18 +43,25 @@ def batches(messages: DataFrame, limit: int) -> list[tuple[int, int]]:
     return [(begin, end) for begin, end, _ in out]
 
 
-def add_by_date(events: DataFrame, table: S.StarTable, path: str) -> dict[dt.date, int]:
-    """Add the rows of one table for all dates of ``events`` at once; the rows added per date.
+def dated_rows(events: DataFrame, table: S.StarTable) -> DataFrame:
+    """The rows of one table for all dates of ``events`` at once, each with its ``first_date``.
 
     Each row is what a load of its first date alone would have added: only the events of that date
     reach its builder. So many days take one pass, in the result of one load after another.
     """
+    if table is S.FACT:  # the earliest copy of an event is of its first date
+        return E.first_copies(events.select(*S.COPY_COLUMNS, F.col("load_date").alias("first_date")), id_col="event_id").select(*S.FACT_COLUMNS, "first_date")
     source = table.source_key or table.key
     firsts = events.groupBy(*source).agg(F.min("load_date").alias("first_date"))
     firsts = firsts.select(*[F.col(c).alias(f"first_{k}") for c, k in zip(source, table.key)], "first_date")
     same = lambda columns: [F.col(c).eqNullSafe(F.col(f"first_{k}")) for c, k in zip(columns, table.key)]
     on_first = events.join(firsts, [*same(source), F.col("load_date") == F.col("first_date")], "left_semi")
-    rows = table.build(on_first).join(firsts, same(table.key)).drop(*[f"first_{k}" for k in table.key]).persist()
+    return table.build(on_first).join(firsts, same(table.key)).drop(*[f"first_{k}" for k in table.key])
+
+
+def add_by_date(events: DataFrame, table: S.StarTable, path: str) -> dict[dt.date, int]:
+    """Add the ``dated_rows`` that the table at ``path`` lacks; the rows added per date."""
+    rows = dated_rows(events, table).persist()
     fresh = new_rows(events.sparkSession, rows, path, table.key).persist()
     try:
         added = {r.first_date: r["count"] for r in fresh.groupBy("first_date").count().collect()}
@@ -84,9 +91,8 @@ def load_days(messages: DataFrame, root: str, lookups: E.Lookups, limit: int = B
             for date in events.select("load_date").distinct().collect():
                 for table in tables:
                     added.setdefault((date.load_date, table.name), 0)
-            first = E.first_copies(events.drop("fields"), id_col="event_id")
             for table in tables:
-                for date, n in add_by_date(first if table is S.FACT else events, table, f"{root}/{table.name}").items():
+                for date, n in add_by_date(events, table, f"{root}/{table.name}").items():
                     added[date, table.name] += n
             rejects = events.where("event_id IS NULL").select("topic", "partition", "offset", *S.FACT_COLUMNS)
             insert_if_absent(spark, rejects, f"{root}/{REJECTS}", ("topic", "partition", "offset"))

@@ -31,12 +31,19 @@ AUDIT = "load_audit"
 
 
 def star_events(messages: DataFrame, lookups: E.Lookups, dimensions: tuple[S.StarTable, ...] = S.DIMENSIONS) -> DataFrame:
-    """Enriched events with their message's order and, as ``fields``, what ``dimensions`` read besides."""
+    """Enriched events with their message's order and, as ``fields``, what ``dimensions`` read besides.
+
+    Columns that neither the fact nor a dimension reads are left out.
+    """
     own = list(dict.fromkeys(f for table in dimensions for f in table.fields))
     decoded = decode_messages(messages, keep=("timestamp",), fields=list(dict.fromkeys([*E.fields_for(E.ALL_PARTS), *own])))
     if own:
         decoded = decoded.withColumn("fields", F.struct(*own))
-    return E.enrich(decoded, lookups, E.ALL_PARTS, keep=("topic", "partition", "offset", "timestamp", *["fields"] * bool(own)))
+    events = E.enrich(decoded, lookups, E.ALL_PARTS, keep=("topic", "partition", "offset", "timestamp", *["fields"] * bool(own)))
+    if any(table.reads is None for table in dimensions):
+        return events
+    read = {"topic", *S.COPY_COLUMNS, "fields"}.union(*(table.reads for table in dimensions))
+    return events.select(*[c for c in events.columns if c in read])
 
 
 @dataclass
@@ -83,7 +90,7 @@ class StarLoader:
         try:
             for table in self.dimensions:
                 results.append(self._write(spark, table.name, table.key, lambda t=table: t.build(enriched)))
-            first = E.first_copies(enriched.drop("fields"), id_col="event_id")
+            first = E.first_copies(enriched.select(*S.COPY_COLUMNS), id_col="event_id")
             results.append(self._write(spark, S.FACT.name, S.FACT.key, lambda: S.fact_event(first)))
             rejects = enriched.where(F.col("event_id").isNull()).select("topic", "partition", "offset", *S.FACT_COLUMNS)
             results.append(self._write(spark, REJECTS, ("topic", "partition", "offset"), lambda: rejects))
