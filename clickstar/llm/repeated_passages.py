@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.storage import stored
@@ -356,9 +356,11 @@ def in_pieces(ranges: DataFrame) -> DataFrame:
 
 
 def closer_look(texts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``place, first, end`` of what earlier documents hold of the ``ranges`` that share a name."""
+    """``place, first, end`` of what earlier documents hold of the ``ranges`` that share a name.
+
+    It belongs to the query that removes the passages, so that both take ``texts`` from one shuffle.
+    """
     dealt = stored(in_pieces(ranges), "dealt")
-    wanted = dealt.groupBy("place").agg(F.collect_list(F.struct("first", "end", "name", F.coalesce("piece", F.lit(-1)).alias("piece"))).alias("ranges"))
 
     def taken(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -373,14 +375,15 @@ def closer_look(texts: DataFrame, ranges: DataFrame) -> DataFrame:
         found = repeated(*(group[c].to_numpy() for c in ("name", "place", "start")), group["text"].tolist())
         return pd.DataFrame(np.concatenate(list(found), axis=1).T, columns=["place", "first", "end"])
 
-    groups = 1 + (dealt.where("piece is null").agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0) // BLOCK_BYTES
-    pieces = texts.join(wanted, "place").select("place", "text", "ranges.first", "ranges.end", "ranges.name", "ranges.piece")
-    pieces = pieces.mapInPandas(taken, "name long, piece long, place long, start long, text binary")
-    large = not dealt.where("piece is not null").isEmpty()
-    if large:
-        pieces = stored(pieces, "pieces")
-    found = pieces.where("piece < 0").groupBy(F.pmod(F.xxhash64("name"), F.lit(groups))).applyInPandas(indexed, "place long, first long, end long")
-    return found.union(across_pieces(pieces.where("piece >= 0"))) if large else found
+    def pieces(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("place").agg(F.collect_list(F.struct("first", "end", "name", F.coalesce("piece", F.lit(-1)).alias("piece"))).alias("ranges"))
+        held = texts.join(wanted, "place").select("place", "text", "ranges.first", "ranges.end", "ranges.name", "ranges.piece")
+        return held.mapInPandas(taken, "name long, piece long, place long, start long, text binary")
+
+    small, large = dealt.where("piece is null"), dealt.where("piece is not null")
+    groups = 1 + (small.agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0) // BLOCK_BYTES
+    found = pieces(small).groupBy(F.pmod(F.xxhash64("name"), F.lit(groups))).applyInPandas(indexed, "place long, first long, end long")
+    return found if large.isEmpty() else found.union(across_pieces(pieces(large)))
 
 
 def across_pieces(pieces: DataFrame) -> DataFrame:
@@ -415,9 +418,9 @@ def across_pieces(pieces: DataFrame) -> DataFrame:
             holder = np.where(mark[at] == marked, np.minimum(holder, least[at]), holder)
         return pd.DataFrame(hit_ranges(whole & (holder < owner), size, docs, group["start"].to_numpy()).T, columns=columns)
 
-    told = stored(pieces.groupBy("name", "piece").applyInPandas(strings, "name long, piece long, mark long, place long"), "strings")
-    least = told.groupBy("name", "mark").agg(F.min("place").alias("least"))
-    known = told.join(least, ["name", "mark"]).where("least < place").select("name", "piece", "mark", "least")
+    told = pieces.groupBy("name", "piece").applyInPandas(strings, "name long, piece long, mark long, place long")
+    least = F.min("place").over(Window.partitionBy("name", "mark"))
+    known = told.withColumn("least", least).where("least < place").select("name", "piece", "mark", "least")
     return pieces.groupBy("name", "piece").cogroup(known.groupBy("name", "piece")).applyInPandas(settled, "place long, first long, end long")
 
 

@@ -63,7 +63,10 @@ def test_a_passage_of_many_documents_is_searched_in_pieces(spark, monkeypatch):
     rows = [(i, text(rng.randrange(60)) + rng.choice(["", near]) + passage + text(rng.randrange(60))) for i in range(150)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert len(R.common_names(docs.withColumnRenamed("doc_id", "place")))
+    stored_tables, stored = [], R.stored
+    monkeypatch.setattr(R, "stored", lambda df, name: stored_tables.append(df.columns) or stored(df, name))
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in R.without_repeats(docs).collect()} == stripped(rows)
+    assert not any("text" in columns for columns in stored_tables)  # texts take no query of their own
     ranges = R.compared(docs.withColumnRenamed("doc_id", "place")).where(f"name != {R.SETTLED}")
     total = "sum(end - first) as size"
     assert ranges.groupBy("name").agg(F.expr(total)).agg(F.max("size")).first()[0] > 5000
