star_daily_load: build the dimensions of all dates without joining events

Symptom: star_daily_load scanned the cached events up to three times for each dimension and shuffled all of them to find the rows of each key's first date.
Evidence: on 440,000 messages it shuffled 109 MB and took 2500 task seconds a GB; the plans held 63 scans of cached tables, 85 exchanges and 8 sort-merge joins.
Fix: dimension builders can keep the rows of each date apart, so one aggregation gives every key and date, and only those few rows are compared to find the first date; tables of one's own with a plain builder load as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1716 -> 1651 s, shuffle 0.98 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 6.49 GB, longest task 79 -> 95 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 8533 -> 8178 s, shuffle 5.58 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 91.07 -> 48.24 GB, longest task 47 -> 56 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1710 -> 1565 s, shuffle 0.98 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 6.49 GB, longest task 81 -> 79 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -1,7 +1,8 @@
 """Star-schema builders: seven dimensions and the event fact from enriched events.
 
 Each dimension is deduplicated on its key first and derives its remaining columns afterwards,
-so the expensive work runs once per key instead of once per event.
+so the expensive work runs once per key instead of once per event. Given names of further columns
+(``by``), a dimension has the rows of each of their values apart, as if each had been built alone.
 """
 
 from __future__ import annotations
@@ -16,51 +17,51 @@ from clickstar.functions.columns import UNKNOWN, blank_to_unknown, hash_key, nul
 from clickstar.functions.times import calendar_columns, parse_local_time
 
 
-def dim_store(enriched: DataFrame) -> DataFrame:
+def dim_store(enriched: DataFrame, *by: str) -> DataFrame:
     """One row per non-NULL store id: store_id, store_name."""
-    ids = enriched.select("store_id").where(F.col("store_id").isNotNull()).distinct()
-    return ids.select("store_id", store_label("store_id").alias("store_name"))
+    ids = enriched.select("store_id", *by).where(F.col("store_id").isNotNull()).distinct()
+    return ids.select("store_id", store_label("store_id").alias("store_name"), *by)
 
 
-def dim_referrer(enriched: DataFrame) -> DataFrame:
+def dim_referrer(enriched: DataFrame, *by: str) -> DataFrame:
     """One row per referring origin, including a NULL-named row for events without one."""
-    names = enriched.select("referrer_name").distinct()
-    return names.select(nullable_hash_key("referrer_name").alias("referrer_id"), "referrer_name")
+    names = enriched.select("referrer_name", *by).distinct()
+    return names.select(nullable_hash_key("referrer_name").alias("referrer_id"), "referrer_name", *by)
 
 
-def dim_location(enriched: DataFrame) -> DataFrame:
+def dim_location(enriched: DataFrame, *by: str) -> DataFrame:
     """One row per location_id; places whose keys collide keep any one of them."""
-    return (enriched.select("location_id", "city", "region", "country")
-            .groupBy("location_id")
+    return (enriched.select("location_id", "city", "region", "country", *by)
+            .groupBy("location_id", *by)
             .agg(F.first(F.struct("city", "region", "country")).alias("p"))
-            .select("location_id", "p.city", "p.region", "p.country"))
+            .select("location_id", "p.city", "p.region", "p.country", *by))
 
 
-def time_rows(time_ids: DataFrame) -> DataFrame:
+def time_rows(time_ids: DataFrame, *by: str) -> DataFrame:
     """Calendar columns for rows of (time_id, timestamp)."""
-    parsed = time_ids.select("time_id", "timestamp", F.inline(F.array(F.struct(
+    parsed = time_ids.select("time_id", "timestamp", *by, F.inline(F.array(F.struct(
         parse_local_time("time_id").alias("local_ts")))))
     parts = calendar_columns("local_ts")
-    return parsed.select("time_id", "timestamp", *[c.alias(n) for n, c in parts.items()])
+    return parsed.select("time_id", "timestamp", *[c.alias(n) for n, c in parts.items()], *by)
 
 
-def dim_time(enriched: DataFrame) -> DataFrame:
+def dim_time(enriched: DataFrame, *by: str) -> DataFrame:
     """One row per raw local-time key with the earliest event instant and calendar parts."""
-    keys = enriched.groupBy("time_id").agg(F.min("event_ts").alias("timestamp"))
-    return time_rows(keys)
+    keys = enriched.groupBy("time_id", *by).agg(F.min("event_ts").alias("timestamp"))
+    return time_rows(keys, *by)
 
 
-def dim_os(enriched: DataFrame) -> DataFrame:
-    names = enriched.select("os_name").distinct()
-    return names.select(hash_key("os_name").alias("os_id"), "os_name")
+def dim_os(enriched: DataFrame, *by: str) -> DataFrame:
+    names = enriched.select("os_name", *by).distinct()
+    return names.select(hash_key("os_name").alias("os_id"), "os_name", *by)
 
 
-def dim_browser(enriched: DataFrame) -> DataFrame:
-    names = enriched.select("browser_name").distinct()
-    return names.select(hash_key("browser_name").alias("browser_id"), "browser_name")
+def dim_browser(enriched: DataFrame, *by: str) -> DataFrame:
+    names = enriched.select("browser_name", *by).distinct()
+    return names.select(hash_key("browser_name").alias("browser_id"), "browser_name", *by)
 
 
-def dim_product(enriched: DataFrame) -> DataFrame:
+def dim_product(enriched: DataFrame, *by: str) -> DataFrame:
     """One row per product id with a deterministic name.
 
     Only events whose raw product id is neither NULL nor empty count (``product_ref``). The name
@@ -70,17 +71,17 @@ def dim_product(enriched: DataFrame) -> DataFrame:
     """
     real = F.when(F.col("product_name") != UNKNOWN, F.col("product_name"))
     agg = (enriched.where(F.col("product_ref").isNotNull())
-           .groupBy(F.col("product_ref").alias("product_id"))
+           .groupBy(F.col("product_ref").alias("product_id"), *by)
            .agg(F.min(real).alias("_real"), F.max(F.col("product_name") == UNKNOWN).alias("_unknown")))
     name = F.coalesce("_real", F.when(F.col("_unknown"), F.lit(UNKNOWN)))
-    return agg.select("product_id", name.alias("product_name"))
+    return agg.select("product_id", name.alias("product_name"), *by)
 
 
-def dim_campaign(enriched: DataFrame) -> DataFrame:
+def dim_campaign(enriched: DataFrame, *by: str) -> DataFrame:
     """One row per campaign source and medium, 'Unknown' where an event names none; colliding ids keep any one."""
     named = lambda field: blank_to_unknown(F.col(f"fields.{field}")).alias(field)
-    pairs = enriched.select(named("utm_source"), named("utm_medium")).distinct()
-    return pairs.select(F.md5(F.concat_ws("_", "utm_source", "utm_medium")).alias("id"), "utm_source", "utm_medium").dropDuplicates(["id"])
+    pairs = enriched.select(named("utm_source"), named("utm_medium"), *by).distinct()
+    return pairs.select(F.md5(F.concat_ws("_", "utm_source", "utm_medium")).alias("id"), "utm_source", "utm_medium", *by).dropDuplicates(["id", *by])
 
 
 FACT_COLUMNS = ["event_id", "time_id", "product_id", "store_id", "location_id", "referrer_id",
@@ -101,28 +102,30 @@ class StarTable:
     ``fields`` names decoded event fields that the builder reads besides the enriched columns. They
     come in a column of their own, as ``fields.utm_source``. ``source_key`` names the enriched columns that
     become the key, where their names differ. ``reads`` names all enriched columns that the builder reads;
-    without it, it may read any.
+    without it, it may read any. ``takes_by`` says that the builder also takes names of further columns, as
+    the dimensions here do.
     """
 
     name: str
     key: tuple[str, ...]
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     fields: tuple[str, ...] = ()
     source_key: tuple[str, ...] | None = None
     reads: tuple[str, ...] | None = None
+    takes_by: bool = False
 
 
 # Tables in write order: dimensions before the fact.
 DIMENSIONS = (
-    StarTable("store", ("store_id",), dim_store, reads=("store_id",)),
-    StarTable("referrer", ("referrer_id",), dim_referrer, reads=("referrer_id", "referrer_name")),
-    StarTable("location", ("location_id",), dim_location, reads=("location_id", "city", "region", "country")),
-    StarTable("time", ("time_id",), dim_time, reads=("time_id", "event_ts")),
-    StarTable("os", ("os_id",), dim_os, reads=("os_id", "os_name")),
-    StarTable("browser", ("browser_id",), dim_browser, reads=("browser_id", "browser_name")),
-    StarTable("product", ("product_id",), dim_product, source_key=("product_ref",), reads=("product_ref", "product_name")),
+    StarTable("store", ("store_id",), dim_store, reads=("store_id",), takes_by=True),
+    StarTable("referrer", ("referrer_id",), dim_referrer, reads=("referrer_id", "referrer_name"), takes_by=True),
+    StarTable("location", ("location_id",), dim_location, reads=("location_id", "city", "region", "country"), takes_by=True),
+    StarTable("time", ("time_id",), dim_time, reads=("time_id", "event_ts"), takes_by=True),
+    StarTable("os", ("os_id",), dim_os, reads=("os_id", "os_name"), takes_by=True),
+    StarTable("browser", ("browser_id",), dim_browser, reads=("browser_id", "browser_name"), takes_by=True),
+    StarTable("product", ("product_id",), dim_product, source_key=("product_ref",), reads=("product_ref", "product_name"), takes_by=True),
 )
 FACT = StarTable("fact_event", ("event_id",), fact_event)
 STAR_TABLES = (*DIMENSIONS, FACT)
 # A further dimension that a star load may take along.
-CAMPAIGN = StarTable("campaign", ("id",), dim_campaign, fields=("utm_source", "utm_medium"), reads=())
+CAMPAIGN = StarTable("campaign", ("id",), dim_campaign, fields=("utm_source", "utm_medium"), reads=(), takes_by=True)

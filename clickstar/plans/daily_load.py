@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstar.operators import enrich as E
@@ -47,10 +47,14 @@ def dated_rows(events: DataFrame, table: S.StarTable) -> DataFrame:
     """The rows of one table for all dates of ``events`` at once, each with its ``first_date``.
 
     Each row is what a load of its first date alone would have added: only the events of that date
-    reach its builder. So many days take one pass, in the result of one load after another.
+    reach its builder. So many days take one pass, in the result of one load after another. Builders that
+    take columns to keep apart build all dates at once, and no event is joined; a key then has a row per date at most.
     """
     if table is S.FACT:  # the earliest copy of an event is of its first date
         return E.first_copies(events.select(*S.COPY_COLUMNS, F.col("load_date").alias("first_date")), id_col="event_id").select(*S.FACT_COLUMNS, "first_date")
+    if table.takes_by:
+        first = F.min("load_date").over(Window.partitionBy(*table.key))
+        return table.build(events, "load_date").withColumn("first_date", first).where("load_date = first_date").drop("load_date")
     source = table.source_key or table.key
     firsts = events.groupBy(*source).agg(F.min("load_date").alias("first_date"))
     firsts = firsts.select(*[F.col(c).alias(f"first_{k}") for c, k in zip(source, table.key)], "first_date")
