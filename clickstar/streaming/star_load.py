@@ -182,7 +182,7 @@ def location_restatement(spark: SparkSession, folder: str, old: E.Lookups, out:
     star = fresh_folder(spark, "star")
     start_star_load(spark, message_stream(spark, folder, max_files_per_trigger=BATCH_FILES), star, old, available_now=True).awaitTermination()
     checked = with_decoded(read_messages(spark, folder), ["_id", "ip"])
-    archive = archive_rows(checked.where("reject_reason IS NULL"), ("ip",))
+    archive = archive_rows(checked.where("reject_reason IS NULL").drop("value"), ("ip",))
     return restate_places(spark, star, out or fresh_folder(spark, "star"), archive, E.Lookups.load(spark, folder, agents=False))
 
 

@@ -1,5 +1,6 @@
 """Places of loaded facts after a change of the geolocation data."""
 
+import datetime as dt
 import tempfile
 
 from clickstar.operators import geo
@@ -36,3 +37,15 @@ def test_decoded_addresses_spare_the_documents(spark, sf0001):
     archive = spark.createDataFrame([("e1", address)], "doc_id string, ip string")
     facts = spark.createDataFrame([("e1", "elsewhere")], "event_id string, location_id string")
     assert [r.event_id for r in moved_facts(facts, archive, Lookups.load(spark, sf0001, agents=False)).collect()] == ["e1"]
+
+
+def test_addresses_of_first_copies_come_without_texts(spark):
+    # made-up messages: an id sent three times, one without an id, one without an address
+    columns = "_id string, topic string, partition int, offset bigint, timestamp timestamp, ip string, value binary"
+    at = lambda hour: dt.datetime(2024, 3, 1, hour)
+    messages = spark.createDataFrame([("a", "t", 0, 2, at(5), "1.1.1.1", b"{}"), ("a", "t", 0, 1, at(5), "2.2.2.2", b"{}"), ("a", "t", 0, 0, at(6), "3.3.3.3", b"{}"),
+                                      (None, "t", 1, 7, at(5), "4.4.4.4", b"{}"), ("b", "t", 1, 8, at(5), None, b"{}")], columns)
+    rows = relay.archive_rows(messages.drop("value"), ("ip",))
+    assert rows.columns == ["doc_id", "topic", "partition", "offset", "ip"]
+    assert {(r.doc_id, r.offset, r.ip) for r in rows.collect()} == {("a", 1, "2.2.2.2"), ("t/1/7", 7, "4.4.4.4"), ("b", 8, None)}
+    assert relay.archive_rows(messages, ("ip",)).drop("document").exceptAll(rows).isEmpty()
