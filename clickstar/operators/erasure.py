@@ -36,18 +36,26 @@ def _values():
     return F.inline(F.array(*[F.struct(F.lit(name).alias("field"), compare(F.col(name)).alias("value")) for name, compare in COMPARED.items()]))
 
 
+def covered_messages(events: DataFrame, covered: DataFrame) -> DataFrame:
+    """Topic, partition and offset of the ``events`` that carry any of the ``covered`` values."""
+    values = events.select(*KEY_COLUMNS, _values()).where("value IS NOT NULL")
+    return values.join(small_side(covered), ["field", "value"], "left_semi").select(*KEY_COLUMNS).distinct()
+
+
 def without_covered(archive: DataFrame, covered: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """The documents of ``archive`` (doc_id, document, ...) that carry none of the ``covered`` values.
 
     Only ids and identity values are compared; the documents themselves take part in one join at most.
     ``events`` holds the decoded identity fields of the archived messages by topic, partition and offset;
-    without it, the documents are decoded.
+    without it, the documents are decoded. Only the few events with a covered value are joined with the archive.
     """
     shared_root(archive.sparkSession)
+    covered = covered.checkpoint()
     if events is None:
         decoded = with_decoded(archive.select("doc_id", F.col("document").cast("binary").alias("value")), IDENTITY_FIELDS)
+        values = decoded.select("doc_id", _values()).where("value IS NOT NULL")
+        found = values.join(small_side(covered), ["field", "value"], "left_semi")
     else:
-        decoded = archive.select("doc_id", *KEY_COLUMNS).join(events, KEY_COLUMNS)
-    values = decoded.select("doc_id", _values()).where("value IS NOT NULL")
-    erased = values.join(small_side(covered.checkpoint()), ["field", "value"], "left_semi").select("doc_id").distinct().checkpoint()
+        found = archive.select("doc_id", *KEY_COLUMNS).join(small_side(covered_messages(events, covered).checkpoint()), KEY_COLUMNS)
+    erased = found.select("doc_id").distinct().checkpoint()
     return archive.join(small_side(erased), "doc_id", "left_anti").select(*archive.columns)

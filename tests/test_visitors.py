@@ -142,3 +142,17 @@ def test_requests_are_computed_once(spark):
     covered = {tuple(r) for r in erasure.belongings(events, requests).collect()}
     assert covered == {("device_id", "d1"), ("user_id_db", "u7"), ("user_id_db", "u8"), ("email_address", "a@b.c")}
     assert read.value == 1
+
+
+def test_only_messages_with_covered_values_meet_the_archive(spark):
+    # made-up visitors and documents: a repeated message, an id archived twice, missing and empty values, an event that is not archived
+    events = spark.createDataFrame([("t", 0, 1, "d1", "u7", " A@b.c "), ("t", 0, 1, "d1", "u7", " A@b.c "), ("t", 0, 2, "d2", "", "a@B.c"), ("t", 0, 3, None, None, None),
+                                    ("t", 0, 4, "d4", "u4", None), ("t", 0, 5, "d1", None, None)], "topic string, partition int, offset bigint, device_id string, user_id_db string, email_address string")
+    covered = spark.createDataFrame([("device_id", "d1"), ("email_address", "a@b.c")], "field string, value string")
+    assert sorted(r.offset for r in erasure.covered_messages(events, covered).collect()) == [1, 2, 5]
+    text = '{"device_id": "%s", "email_address": "%s"}'
+    archive = spark.createDataFrame([("a", text % ("d1", "a@b.c"), "t", 0, 1), ("a", "{}", "t", 0, 3), ("b", text % ("d2", "a@b.c"), "t", 0, 2), ("c", text % ("d4", ""), "t", 0, 4), (None, "{}", "t", 0, 3)],
+                                    "doc_id string, document string, topic string, partition int, offset bigint")
+    kept = [sorted(map(repr, erasure.without_covered(archive, covered, known).collect())) for known in (events, None)]
+    assert kept[0] == kept[1] and len(kept[0]) == 2
+    assert erasure.without_covered(archive, covered.limit(0), events).count() == 5
